@@ -33,3 +33,8 @@ def created_at_timestamp(created_at: Column) -> Column:
 def created_day(created_at: Column) -> Column:
     """The UTC creation date; null when absent or malformed."""
     return F.to_date(created_at_timestamp(created_at))
+
+
+def created_at_hour(created_at: Column) -> Column:
+    """The UTC creation time truncated to the hour; null when absent or malformed."""
+    return F.date_trunc("hour", created_at_timestamp(created_at)).cast("timestamp_ntz")

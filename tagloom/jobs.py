@@ -1,26 +1,49 @@
 """Ready-to-run jobs over a data folder holding the input tables.
 
 Each job takes a session and the folder that holds ``tweet_lines.parquet``
-(and, where needed, ``user_totals``, ``hashtag_totals`` and ``page_requests``)
-and returns the job's result as a DataFrame.
+(and, where a job needs them, ``user_totals.parquet``, ``hashtag_totals.parquet``
+and ``page_requests.parquet``) and returns its result as a DataFrame. Jobs that
+publish or keep versions write under the session's shared checkpoint folder
+(``spark.checkpoint.dir``), each run in a folder of its own.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
+from tagloom.operators import graph, lookups, merges, reports, sampling, sketches
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
+from tagloom.plans import cells, publish, requests, store
+from tagloom.schemas import TWEET_COLUMNS
+from tagloom.session import shared_dir
 from tagloom.sources.lines import read_line_table
 
+# The archive covers 1-21 March 2020; incremental jobs fold the last day into the others.
+FIRST_DAY = dt.date(2020, 3, 1)
+LAST_DAY = dt.date(2020, 3, 21)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run under the shared checkpoint folder."""
+    root = shared_dir(spark)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write tables")
+    return os.path.join(root, f"tagloom-{purpose}-{uuid.uuid4().hex}")
+
+
+# Inputs ----------------------------------------------------------------------
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_line_table(spark, table_path(data_dir, "tweet_lines"))
 
@@ -33,9 +56,387 @@ def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.hashtag_occurrences(tweets(spark, data_dir))
 
 
+def _user_activity(spark, data_dir):
+    return agg.user_activity(tweets(spark, data_dir))
+
+
+def _hashtag_counts(spark, data_dir):
+    return agg.hashtag_counts(occurrences(spark, data_dir))
+
+
+def _daily_counts(spark, data_dir):
+    return agg.daily_hashtag_counts(occurrences(spark, data_dir))
+
+
+def _tables(spark, data_dir) -> dict[str, DataFrame]:
+    t = tweets(spark, data_dir)
+    return {k: v for k, v in publish.result_tables(t).items() if k in store.PUBLISHED}
+
+
+# Ingest ----------------------------------------------------------------------
+
 def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tweets(spark, data_dir)
 
 
+def ingest_day_range(spark: SparkSession, data_dir: str, first_day=dt.date(2020, 3, 5), last_day=dt.date(2020, 3, 11)) -> DataFrame:
+    return ing.ingest_day_range(lines(spark, data_dir), first_day, last_day)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.quarantine_bad_lines(lines(spark, data_dir))
+
+
+def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.ingest_file_report(lines(spark, data_dir))
+
+
+# The six results -------------------------------------------------------------
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _user_activity(spark, data_dir)
+
+
+def language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.language_activity(tweets(spark, data_dir))
+
+
+def user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.user_hashtags(tweets(spark, data_dir))
+
+
+def hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.hashtag_users(tweets(spark, data_dir))
+
+
 def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.top_hashtags(agg.hashtag_counts(occurrences(spark, data_dir)))
+    return rk.top_hashtags(_hashtag_counts(spark, data_dir))
+
+
+def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rk.daily_top_hashtags(_daily_counts(spark, data_dir))
+
+
+# Publishing ------------------------------------------------------------------
+
+def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish.publish_all(spark, lines(spark, data_dir), work_dir(spark, "publish"))
+
+
+def publish_replace(spark: SparkSession, data_dir: str, first_day=FIRST_DAY, last_day=dt.date(2020, 3, 7)) -> DataFrame:
+    target = work_dir(spark, "publish")
+    all_lines = lines(spark, data_dir)
+    publish.publish_all(spark, all_lines, target)
+    from tagloom.sources.lines import day_range, require_days, select_days
+
+    days = day_range(first_day, last_day)
+    require_days(all_lines, days)
+    return publish.publish_all(spark, select_days(all_lines, days), target)
+
+
+def incremental_publish_day(spark: SparkSession, data_dir: str, new_day=LAST_DAY) -> DataFrame:
+    from tagloom.sources.lines import day_range, require_days, select_days
+
+    all_lines = lines(spark, data_dir)
+    earlier = day_range(FIRST_DAY, new_day - dt.timedelta(days=1))
+    require_days(all_lines, earlier + [new_day])
+    state0 = work_dir(spark, "state")
+    publish.publish_all(spark, select_days(all_lines, earlier), state0)
+    state1 = work_dir(spark, "state")
+    return publish.incremental_publish_day(spark, state0, select_days(all_lines, [new_day]), state1)
+
+
+# Lookups ---------------------------------------------------------------------
+
+def _most_active_user(ua: DataFrame) -> DataFrame:
+    return rk.top_k(ua.select("user_id", "n_tweets"), 1, "n_tweets", "user_id").select("user_id")
+
+
+def _most_used_hashtag(counts: DataFrame) -> DataFrame:
+    return rk.top_k(counts, 1, "n_uses", "hashtag").select("hashtag")
+
+
+def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most active user, and an id that cannot occur (a leading space), looked up."""
+    ua = _user_activity(spark, data_dir)
+    keys = _most_active_user(ua)
+    keys = keys.unionByName(keys.select(F.concat(F.lit(" "), "user_id").alias("user_id")))
+    return lookups.lookup_users(ua, keys)
+
+
+def lookup_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    uh = agg.user_hashtags(t)
+    key = _most_active_user(agg.user_activity(t))
+    rows = uh.join(key, "user_id", "left_semi")
+    return rows.select(F.posexplode(F.array_remove("hashtags", "")).alias("position", "hashtag")).select(
+        F.col("position").cast("bigint"), "hashtag"
+    )
+
+
+def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.language_ranking(agg.language_activity(tweets(spark, data_dir)))
+
+
+def lookup_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    hu = agg.hashtag_users(t)
+    key = _most_used_hashtag(hu.select("hashtag", "n_uses"))
+    rows = hu.join(key, "hashtag", "left_semi")
+    return rows.select(F.posexplode(F.array_remove("user_names", "")).alias("position", "user_name")).select(
+        F.col("position").cast("bigint"), "user_name"
+    )
+
+
+def lookup_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _hashtag_counts(spark, data_dir)
+    return counts.join(_most_used_hashtag(counts), "hashtag", "left_semi").select("hashtag", "n_uses")
+
+
+def lookup_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    return lookups.lookup_top(top_hashtags(spark, data_dir), k)
+
+
+def lookup_daily_top(spark: SparkSession, data_dir: str, day=FIRST_DAY, k: int = 20) -> DataFrame:
+    return lookups.lookup_daily_top(daily_top_hashtags(spark, data_dir), day, k)
+
+
+def _requests(spark, data_dir):
+    return spark.read.parquet(table_path(data_dir, "page_requests"))
+
+
+def lookup_users_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.lookup_users_batch(_requests(spark, data_dir), _user_activity(spark, data_dir))
+
+
+def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.request_validation(_requests(spark, data_dir))
+
+
+def answer_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = work_dir(spark, "publish")
+    publish.publish_all(spark, lines(spark, data_dir), target)
+    return requests.answer_page_requests(_requests(spark, data_dir), publish.read_published(spark, target))
+
+
+# Derived tables --------------------------------------------------------------
+
+def tweets_with_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.tweets_with_hashtags(tweets(spark, data_dir))
+
+
+def hashtag_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return occurrences(spark, data_dir)
+
+
+def hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _hashtag_counts(spark, data_dir)
+
+
+def daily_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _daily_counts(spark, data_dir)
+
+
+def user_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.user_hashtag_counts(occurrences(spark, data_dir))
+
+
+def hashtag_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.hashtag_user_counts(occurrences(spark, data_dir))
+
+
+def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.user_daily_activity(tweets(spark, data_dir))
+
+
+def language_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agg.language_daily_activity(tweets(spark, data_dir))
+
+
+# Merges ----------------------------------------------------------------------
+
+def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert March activity into the February totals, written as a new version."""
+    stored = spark.read.parquet(table_path(data_dir, "user_totals"))
+    merged = merges.merge_user_activity(stored, _user_activity(spark, data_dir))
+    out = work_dir(spark, "user_totals")
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.schema("user_id string, user_name string, last_day date, n_tweets bigint").parquet(out)
+
+
+def merge_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold March counts into the published hashtag totals, written as a new version."""
+    stored = spark.read.parquet(table_path(data_dir, "hashtag_totals"))
+    merged = merges.merge_hashtag_counts(stored, merges.hashtag_totals_from_daily(_daily_counts(spark, data_dir)))
+    out = work_dir(spark, "hashtag_totals")
+    merged.write.mode("errorifexists").parquet(out)
+    return spark.read.schema("hashtag string, n_uses bigint, last_day date").parquet(out)
+
+
+def rerank_merged_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = spark.read.parquet(table_path(data_dir, "hashtag_totals"))
+    merged = merges.merge_hashtag_counts(stored, merges.hashtag_totals_from_daily(_daily_counts(spark, data_dir)))
+    return rk.top_hashtags(merged.select("hashtag", "n_uses"))
+
+
+def _split(spark, data_dir, new_day=LAST_DAY):
+    all_lines = lines(spark, data_dir)
+    old = ing.ingest_day_range(all_lines, FIRST_DAY, new_day - dt.timedelta(days=1))
+    new = ing.ingest_day_range(all_lines, new_day, new_day)
+    return old, new
+
+
+def merge_language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    old, new = _split(spark, data_dir)
+    return merges.merge_language_activity(agg.language_activity(old), agg.language_activity(new))
+
+
+def merge_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    old, new = _split(spark, data_dir)
+    return merges.merge_user_hashtags(agg.user_hashtags(old), agg.user_hashtags(new))
+
+
+def merge_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    old, new = _split(spark, data_dir)
+    return merges.merge_hashtag_users(agg.hashtag_users(old), agg.hashtag_users(new))
+
+
+def cumulative_daily_hashtag_counts(spark: SparkSession, data_dir: str, end_day=LAST_DAY) -> DataFrame:
+    return reports.cumulative_daily_hashtag_counts(_daily_counts(spark, data_dir), end_day)
+
+
+# Export ----------------------------------------------------------------------
+
+def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cells.export_cells(_tables(spark, data_dir))
+
+
+def import_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip: export the six tables as cells, rebuild them, and report per
+    table the rows rebuilt and the original rows not rebuilt exactly
+    (``last_day``, absent from the cell layout, is left out of the comparison)."""
+    tables = _tables(spark, data_dir)
+    out = work_dir(spark, "cells")
+    cells.export_cells(tables).write.mode("errorifexists").parquet(out)
+    rebuilt = cells.import_cells(spark.read.parquet(out))
+    result = None
+    for name, df in rebuilt.items():
+        cols = [c for c in tables[name].columns if c != "last_day"]
+        n_rows = df.agg(F.count(F.lit(1)).alias("n_rows"))
+        missing = tables[name].select(*cols).exceptAll(df.select(*cols)).agg(F.count(F.lit(1)).alias("n_missing"))
+        # Both sides are single-row aggregates, joined on a constant key.
+        row = n_rows.withColumn("_k", F.lit(1)).join(missing.withColumn("_k", F.lit(1)), "_k").select(
+            F.lit(name).alias("table_name"), "n_rows", "n_missing"
+        )
+        result = row if result is None else result.unionByName(row)
+    return result
+
+
+# Reports ---------------------------------------------------------------------
+
+def dedup_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dedup_tweets(tweets(spark, data_dir))
+
+
+def duplicate_tweet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_tweet_report(tweets(spark, data_dir))
+
+
+def late_tweet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_tweet_report(ing.ingest_tweets_with_created_at(lines(spark, data_dir)))
+
+
+def hashtag_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_case_groups(_hashtag_counts(spark, data_dir))
+
+
+def hashtag_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_day_over_day(_daily_counts(spark, data_dir))
+
+
+def hashtag_first_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_first_day(_daily_counts(spark, data_dir))
+
+
+def top_hashtags_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_hashtags_by_language(occurrences(spark, data_dir))
+
+
+def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_cooccurrence(tweets(spark, data_dir))
+
+
+def hashtag_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_distinct_users(occurrences(spark, data_dir))
+
+
+def user_distinct_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_distinct_hashtags(occurrences(spark, data_dir))
+
+
+def user_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_name_history(tweets(spark, data_dir))
+
+
+def shared_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shared_display_names(tweets(spark, data_dir))
+
+
+def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_users(_user_activity(spark, data_dir))
+
+
+def top_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_users_per_hashtag(occurrences(spark, data_dir))
+
+
+def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ing.ingest_tweets_with_created_at(lines(spark, data_dir))
+    occ = t.select("created_at", F.explode("hashtags").alias("hashtag"))
+    return reports.hourly_hashtag_counts(occ)
+
+
+def hashtag_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_count_histogram(tweets(spark, data_dir))
+
+
+def user_activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_activity_histogram(_user_activity(spark, data_dir))
+
+
+# Graphs ----------------------------------------------------------------------
+
+def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    return graph.hashtag_communities(agg.hashtag_counts(agg.hashtag_occurrences(t)), reports.hashtag_cooccurrence(t))
+
+
+def user_communities_by_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.user_communities_by_hashtag(agg.user_hashtag_counts(occurrences(spark, data_dir)))
+
+
+def hashtag_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    return graph.hashtag_pagerank(agg.hashtag_counts(agg.hashtag_occurrences(t)), reports.hashtag_cooccurrence(t))
+
+
+# Approximate answers and sampling -------------------------------------------
+
+def approx_distinct_users_per_hashtag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users_per_hashtag(occurrences(spark, data_dir))
+
+
+def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_users_per_day(tweets(spark, data_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_hashtags(occurrences(spark, data_dir))
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_user_activity_quantiles(_user_activity(spark, data_dir))
+
+
+def sample_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_tweets(lines(spark, data_dir)).select(*TWEET_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC day boundaries, adaptive execution (partition
@@ -33,9 +35,22 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def shared_dir(spark: SparkSession) -> str | None:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster-wide folder for checkpoints and written intermediate tables.
+
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). Only a local-mode session without one gets a fresh folder of its
+    own; a cluster session without one is an error, since a folder local to
+    one machine would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if value:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(value)
         return value
-    return spark.sparkContext.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    value = tempfile.mkdtemp(prefix="tagloom-")
+    sc.setCheckpointDir(value)
+    return value

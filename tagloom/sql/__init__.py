@@ -2,37 +2,49 @@
 
 Each ``.sql`` file in this folder is named for what it computes and reads the
 input tables as views named after them (``tweet_lines``, ``user_totals``,
-``hashtag_totals``, ``page_requests``). Files may refer to ``tweets``,
-``parsed_lines`` or ``occurrences``; ``reference_sql`` prepends those as
-common table expressions. The test suite runs them with DuckDB and compares the
-Spark jobs with the result.
+``hashtag_totals``, ``page_requests``). A file may use the result of another
+file by its name; ``reference_sql`` adds those as common table expressions, in
+dependency order. The test suite runs them with DuckDB and compares the Spark
+jobs with the result.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
-_BASES = ["parsed_lines", "tweets", "occurrences"]
 
+@cache
+def available() -> tuple[str, ...]:
+    return tuple(sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")))
 
+
+@cache
 def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
 
 
+def _uses(name: str) -> list[str]:
+    body = re.sub(r"--[^\n]*", "", _text(name))
+    return [n for n in available() if n != name and re.search(rf"(?<![\w.]){n}(?![\w])", body)]
+
+
 def reference_sql(name: str) -> str:
-    """The full statement for ``name``, with the shared bases it uses."""
-    body = _text(name)
-    needed: list[str] = []
-    for base in reversed(_BASES):
-        if base != name and (re.search(rf"\b{base}\b", body) or any(re.search(rf"\b{base}\b", _text(n)) for n in needed)):
-            needed.insert(0, base)
-    needed = [b for b in _BASES if b in needed]
-    if not needed:
-        return body
-    ctes = ",\n".join(f"{b} AS (\n{_text(b)}\n)" for b in needed)
-    return f"WITH {ctes}\n{body}"
-
-
-def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """The full statement for ``name``, with the results it builds on."""
+    order: list[str] = []
+
+    def visit(n: str, trail: tuple[str, ...]) -> None:
+        if n in trail:
+            raise ValueError("circular reference: " + " -> ".join(trail + (n,)))
+        for dep in _uses(n):
+            visit(dep, trail + (n,))
+        if n not in order:
+            order.append(n)
+
+    visit(name, ())
+    deps = order[:-1]
+    if not deps:
+        return _text(name)
+    ctes = ",\n".join(f"{d} AS (\n{_text(d)}\n)" for d in deps)
+    return f"WITH {ctes}\n{_text(name)}"

@@ -1,5 +1,5 @@
 -- The canonical tweets: one row per valid line, texts of numbers as their digits.
-SELECT coalesce(json_extract_string(line, '$.id'), '') AS tweet_id,
+SELECT file_name, line_no, coalesce(json_extract_string(line, '$.id'), '') AS tweet_id,
        day,
        coalesce(json_extract_string(line, '$.lang'), '') AS lang,
        coalesce(json_extract_string(line, '$.user.id'), '') AS user_id,
