@@ -21,6 +21,7 @@ from tagloom.operators import graph, lookups, merges, reports, sampling, sketche
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
 from tagloom.plans import cells, publish, requests, store
+from tagloom.streaming import jobs as streams
 from tagloom.schemas import TWEET_COLUMNS
 from tagloom.session import shared_dir
 from tagloom.sources.lines import read_line_table
@@ -440,3 +441,51 @@ def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def sample_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_tweets(lines(spark, data_dir)).select(*TWEET_COLUMNS)
+
+
+# Streaming -------------------------------------------------------------------
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.line_stream(spark, os.path.join(data_dir, "tweet_lines*.parquet"))
+
+
+def _stream_dirs(spark: SparkSession) -> tuple[str, str]:
+    root = work_dir(spark, "stream")
+    return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def stream_ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_ingest(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_stream_tweets(spark, out)
+
+
+def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_hashtag_counts(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_hashtag_counts(spark, out)
+
+
+def stream_daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_daily_hashtag_counts(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_daily_top_hashtags(spark, out)
+
+
+def stream_user_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_user_activity(_line_stream(spark, data_dir), out, ckpt)
+    stored = spark.read.parquet(table_path(data_dir, "user_totals"))
+    return merges.merge_user_activity(stored, streams.read_user_activity(spark, out))
+
+
+def stream_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_language_counts(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_language_counts(spark, out)
+
+
+def stream_hourly_hashtag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ckpt = _stream_dirs(spark)
+    streams.stream_hourly_hashtag_windows(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_hourly_windows(spark, out)
