@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
-from tagloom.operators import graph, lookups, merges, reports, sampling, sketches
+from tagloom.operators import graph, learning, lookups, merges, reports, sampling, sketches
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
 from tagloom.plans import cells, publish, requests, store
@@ -443,6 +443,29 @@ def sample_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_tweets(lines(spark, data_dir)).select(*TWEET_COLUMNS)
 
 
+# Learned models ---------------------------------------------------------------
+
+def language_from_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.language_from_hashtags(tweets(spark, data_dir))
+
+
+def hashtag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    return learning.hashtag_embeddings(reports.hashtag_cooccurrence(t), agg.hashtag_counts(agg.hashtag_occurrences(t)))
+
+
+def hashtag_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = tweets(spark, data_dir)
+    occ = agg.hashtag_occurrences(t)
+    return learning.hashtag_topic_clusters(
+        reports.hashtag_cooccurrence(t), agg.hashtag_counts(occ), agg.user_hashtag_counts(occ)
+    )
+
+
+def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.hashtag_volume_forecast(_daily_counts(spark, data_dir), FIRST_DAY, LAST_DAY)
+
+
 # Streaming -------------------------------------------------------------------
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
