@@ -57,6 +57,13 @@ def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.hashtag_occurrences(tweets(spark, data_dir))
 
 
+def staged_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical tweets written once to the shared checkpoint folder, for
+    jobs that read them in several branches (each line is parsed once)."""
+    shared_dir(spark)
+    return tweets(spark, data_dir).checkpoint(eager=True)
+
+
 def _user_activity(spark, data_dir):
     return agg.user_activity(tweets(spark, data_dir))
 
@@ -70,7 +77,7 @@ def _daily_counts(spark, data_dir):
 
 
 def _tables(spark, data_dir) -> dict[str, DataFrame]:
-    t = tweets(spark, data_dir)
+    t = staged_tweets(spark, data_dir)
     return {k: v for k, v in publish.result_tables(t).items() if k in store.PUBLISHED}
 
 
@@ -149,30 +156,29 @@ def incremental_publish_day(spark: SparkSession, data_dir: str, new_day=LAST_DAY
 
 # Lookups ---------------------------------------------------------------------
 
-def _most_active_user(ua: DataFrame) -> DataFrame:
-    return rk.top_k(ua.select("user_id", "n_tweets"), 1, "n_tweets", "user_id").select("user_id")
+def _first_value(df: DataFrame, col: str):
+    row = df.select(col).first()
+    return None if row is None else row[col]
+
 
+def _most_active_user(ua: DataFrame) -> str | None:
+    return _first_value(rk.top_k(ua.select("user_id", "n_tweets"), 1, "n_tweets", "user_id"), "user_id")
 
-def _most_used_hashtag(counts: DataFrame) -> DataFrame:
-    return rk.top_k(counts, 1, "n_uses", "hashtag").select("hashtag")
+
+def _most_used_hashtag(counts: DataFrame) -> str | None:
+    return _first_value(rk.top_k(counts.select("hashtag", "n_uses"), 1, "n_uses", "hashtag"), "hashtag")
 
 
 def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most active user, and an id that cannot occur (a leading space), looked up."""
-    ua = _user_activity(spark, data_dir)
-    keys = _most_active_user(ua)
-    keys = keys.unionByName(keys.select(F.concat(F.lit(" "), "user_id").alias("user_id")))
-    return lookups.lookup_users(ua, keys)
+    ua = agg.user_activity(staged_tweets(spark, data_dir))
+    top = _most_active_user(ua) or ""
+    return lookups.lookup_user(ua, top).unionByName(lookups.lookup_user(ua, " " + top))
 
 
 def lookup_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tweets(spark, data_dir)
-    uh = agg.user_hashtags(t)
-    key = _most_active_user(agg.user_activity(t))
-    rows = uh.join(key, "user_id", "left_semi")
-    return rows.select(F.posexplode(F.array_remove("hashtags", "")).alias("position", "hashtag")).select(
-        F.col("position").cast("bigint"), "hashtag"
-    )
+    t = staged_tweets(spark, data_dir)
+    return lookups.lookup_user_hashtags(agg.user_hashtags(t), _most_active_user(agg.user_activity(t)) or "")
 
 
 def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,18 +186,13 @@ def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tweets(spark, data_dir)
-    hu = agg.hashtag_users(t)
-    key = _most_used_hashtag(hu.select("hashtag", "n_uses"))
-    rows = hu.join(key, "hashtag", "left_semi")
-    return rows.select(F.posexplode(F.array_remove("user_names", "")).alias("position", "user_name")).select(
-        F.col("position").cast("bigint"), "user_name"
-    )
+    hu = agg.hashtag_users(staged_tweets(spark, data_dir))
+    return lookups.lookup_hashtag_users(hu, _most_used_hashtag(hu) or "")
 
 
 def lookup_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _hashtag_counts(spark, data_dir)
-    return counts.join(_most_used_hashtag(counts), "hashtag", "left_semi").select("hashtag", "n_uses")
+    hu = agg.hashtag_users(staged_tweets(spark, data_dir))
+    return lookups.lookup_hashtag_count(hu, _most_used_hashtag(hu) or "")
 
 
 def lookup_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
@@ -303,13 +304,17 @@ def merge_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cumulative_daily_hashtag_counts(spark: SparkSession, data_dir: str, end_day=LAST_DAY) -> DataFrame:
-    return reports.cumulative_daily_hashtag_counts(_daily_counts(spark, data_dir), end_day)
+    shared_dir(spark)
+    return reports.cumulative_daily_hashtag_counts(_daily_counts(spark, data_dir).checkpoint(eager=True), end_day)
 
 
 # Export ----------------------------------------------------------------------
 
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cells.export_cells(_tables(spark, data_dir))
+    """Publish the six tables, then export the published tables as cells."""
+    target = work_dir(spark, "publish")
+    publish.publish_all(spark, lines(spark, data_dir), target)
+    return cells.export_cells(publish.read_published(spark, target))
 
 
 def import_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,7 +437,7 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_hashtags(occurrences(spark, data_dir))
+    return sketches.approx_top_hashtags(agg.hashtag_occurrences(staged_tweets(spark, data_dir)))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,24 +451,26 @@ def sample_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 # Learned models ---------------------------------------------------------------
 
 def language_from_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.language_from_hashtags(tweets(spark, data_dir))
+    return learning.language_from_hashtags(staged_tweets(spark, data_dir))
 
 
 def hashtag_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tweets(spark, data_dir)
-    return learning.hashtag_embeddings(reports.hashtag_cooccurrence(t), agg.hashtag_counts(agg.hashtag_occurrences(t)))
+    co = reports.hashtag_cooccurrence(tweets(spark, data_dir)).checkpoint(eager=True)
+    return learning.hashtag_embeddings(co)
 
 
 def hashtag_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = tweets(spark, data_dir)
+    t = staged_tweets(spark, data_dir)
     occ = agg.hashtag_occurrences(t)
     return learning.hashtag_topic_clusters(
-        reports.hashtag_cooccurrence(t), agg.hashtag_counts(occ), agg.user_hashtag_counts(occ)
+        reports.hashtag_cooccurrence(t).checkpoint(eager=True), agg.hashtag_counts(occ), agg.user_hashtag_counts(occ)
     )
 
 
 def hashtag_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return learning.hashtag_volume_forecast(_daily_counts(spark, data_dir), FIRST_DAY, LAST_DAY)
+    shared_dir(spark)
+    daily = _daily_counts(spark, data_dir).checkpoint(eager=True)
+    return learning.hashtag_volume_forecast(daily, FIRST_DAY, LAST_DAY)
 
 
 # Streaming -------------------------------------------------------------------

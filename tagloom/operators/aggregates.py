@@ -30,11 +30,14 @@ def user_activity(tweets: DataFrame) -> DataFrame:
 
     ``max(struct(day, user_name))`` picks the latest day and, within it, the
     greatest name in code-point order: a deterministic, mergeable choice.
+    Tweets are first counted per (user, day, name) with a hash aggregate, so
+    the sort-based maximum over a string only sees those few distinct triples.
     """
+    per_day_name = tweets.groupBy("user_id", "day", "user_name").agg(F.count(F.lit(1)).alias("n"))
     latest = F.max(F.struct("day", "user_name"))
     return (
-        tweets.groupBy("user_id")
-        .agg(latest.alias("latest"), F.count(F.lit(1)).alias("n_tweets"))
+        per_day_name.groupBy("user_id")
+        .agg(latest.alias("latest"), F.sum("n").cast("bigint").alias("n_tweets"))
         .select(
             "user_id",
             F.col("latest.user_name").alias("user_name"),

@@ -163,7 +163,7 @@ def _sum_vectors(weighted: DataFrame, key: str, dim: int) -> DataFrame:
     return vec.select(key, F.when(norm > 0, F.transform("vec", lambda x: x / norm)).otherwise(F.col("vec")).alias("vector"))
 
 
-def ppmi(cooccurrence: DataFrame, hashtag_counts: DataFrame) -> DataFrame:
+def ppmi(cooccurrence: DataFrame) -> DataFrame:
     """Positive pointwise mutual information of co-used tag pairs, both directions."""
     both = cooccurrence.select(F.col("tag_a").alias("tag"), F.col("tag_b").alias("ctx"), "n_tweets").unionByName(
         cooccurrence.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("ctx"), "n_tweets")
@@ -176,9 +176,9 @@ def ppmi(cooccurrence: DataFrame, hashtag_counts: DataFrame) -> DataFrame:
     return scored.select("tag", "ctx", pmi.alias("pmi")).where(F.col("pmi") > 0)
 
 
-def hashtag_embeddings(cooccurrence: DataFrame, hashtag_counts: DataFrame, dim: int = 64, seed: int = 17) -> DataFrame:
+def hashtag_embeddings(cooccurrence: DataFrame, dim: int = 64, seed: int = 17) -> DataFrame:
     """One unit vector per co-used hashtag: ``hashtag, vector array<double>``."""
-    weights = ppmi(cooccurrence, hashtag_counts)
+    weights = ppmi(cooccurrence)
     weighted = weights.select(
         F.col("tag").alias("hashtag"),
         F.transform(_sign_vector(F.col("ctx"), dim, seed), lambda s: s * F.col("pmi")).alias("vec"),
@@ -204,7 +204,7 @@ def hashtag_topic_clusters(
     from pyspark.ml.functions import array_to_vector
 
     frequent = hashtag_counts.where(F.col("n_uses") >= min_uses).select("hashtag")
-    co = hashtag_embeddings(cooccurrence, hashtag_counts).join(frequent, "hashtag")
+    co = hashtag_embeddings(cooccurrence).join(frequent, "hashtag")
     users = user_overlap_vectors(user_hashtag_counts).withColumnRenamed("vector", "uvec")
     feats = co.join(users, "hashtag").select("hashtag", array_to_vector(F.concat("vector", "uvec")).alias("features"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic").fit(feats)

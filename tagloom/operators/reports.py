@@ -19,15 +19,20 @@ def dedup_tweets(tweets: DataFrame) -> DataFrame:
     """One row per non-empty tweet id; rows without an id are kept as they are.
 
     The kept copy is the least by (day, lang, user_id, user_name, hashtags),
-    a deterministic choice computed as ``min(struct(...))`` per id, which
-    combines copies map-side even if one id were repeated very often.
+    computed as ``min(struct(...))`` per id, which combines copies map-side
+    even if one id were repeated very often. Rows without an id are grouped by
+    their whole content and re-expanded to their original number, so both
+    kinds of rows go through one aggregation over one scan.
     """
-    keyed = tweets.where(F.col("tweet_id") != F.lit(""))
-    best = keyed.groupBy("tweet_id").agg(
-        F.min(F.struct("day", "lang", "user_id", "user_name", "hashtags")).alias("best")
-    )
-    kept = best.select("tweet_id", "best.*").select(*TWEET_COLUMNS)
-    return kept.unionByName(tweets.where(F.col("tweet_id") == F.lit("")).select(*TWEET_COLUMNS))
+    row = F.struct("day", "lang", "user_id", "user_name", "hashtags")
+    no_id = F.col("tweet_id") == F.lit("")
+    grouped = tweets.groupBy("tweet_id", F.when(no_id, row).alias("_whole")).agg(
+        F.min(row).alias("best"), F.count(F.lit(1)).alias("_n")
+    )
+    copies = F.when(F.col("tweet_id") == F.lit(""), F.col("_n")).otherwise(F.lit(1)).cast("int")
+    return grouped.select(
+        "tweet_id", "best.*", F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")
+    ).select(*TWEET_COLUMNS)
 
 
 def duplicate_tweet_report(tweets: DataFrame) -> DataFrame:

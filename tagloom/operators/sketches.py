@@ -36,7 +36,8 @@ def approx_distinct_users_per_day(tweets: DataFrame) -> DataFrame:
 def approx_top_hashtags(occurrences: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Hashtags used at least ``support`` of the time, with estimated counts.
 
-    Each input partition keeps only the tags whose local count exceeds
+    The total N is counted first (one small action); then each input
+    partition keeps only the tags whose local count exceeds
     ``error`` times its local size (at most 1/error tags per partition); summing
     those local counts underestimates a tag by at most ``error * N``. Tags whose
     estimate reaches ``(support - error) * N`` are reported, which includes every
@@ -46,14 +47,12 @@ def approx_top_hashtags(occurrences: DataFrame, support: float = 0.001, error: f
         raise ValueError("need 0 < error < support")
     local = occurrences.select("hashtag", F.spark_partition_id().alias("_part"))
     local_counts = local.groupBy("_part", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    # One row per input partition: the partition's size and the grand total N.
-    part_sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("part_n"))
-    part_sizes = part_sizes.withColumn("total_n", F.sum("part_n").over(Window.partitionBy()))
-    kept = local_counts.join(part_sizes, "_part").where(F.col("n") > F.lit(error) * F.col("part_n"))
-    estimates = kept.groupBy("hashtag").agg(
-        F.sum("n").cast("bigint").alias("n_uses_estimate"), F.max("total_n").alias("total_n")
-    )
-    return estimates.where(F.col("n_uses_estimate") >= F.lit(support - error) * F.col("total_n")).select(
+    # Each input partition's size, from the same counts (one task per partition's tags).
+    sized = local_counts.withColumn("part_n", F.sum("n").over(Window.partitionBy("_part")))
+    kept = sized.where(F.col("n") > F.lit(error) * F.col("part_n"))
+    estimates = kept.groupBy("hashtag").agg(F.sum("n").cast("bigint").alias("n_uses_estimate"))
+    total = occurrences.count()
+    return estimates.where(F.col("n_uses_estimate") >= F.lit((support - error) * total)).select(
         "hashtag", "n_uses_estimate"
     )
 

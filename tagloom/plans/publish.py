@@ -44,12 +44,25 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
     }
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str) -> DataFrame:
-    counts = []
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, k: int) -> DataFrame:
+    """Write every table. The per-day hashtag counts are written first; the
+    totals, the overall ranking and (unless given) the per-day rankings are
+    derived from that written table instead of recounting the tweets."""
+    tables = dict(tables)
+    store.write_table(tables.pop("daily_hashtag_counts"), target, "daily_hashtag_counts")
+    daily = store.read_table(spark, target, "daily_hashtag_counts")
+    daily_ranking = tables.pop("daily_top_hashtags", None)
+    for name in ("hashtag_counts", "top_hashtags"):
+        tables.pop(name, None)
     for name, df in tables.items():
         store.write_table(df, target, name)
-        if name in PUBLISHED:
-            counts.append((name, store.read_table(spark, target, name).count()))
+    store.write_table(merges.hashtag_totals_from_daily(daily), target, "hashtag_counts")
+    totals = store.read_table(spark, target, "hashtag_counts")
+    store.write_table(top_hashtags(totals.select("hashtag", "n_uses"), k), target, "top_hashtags")
+    if daily_ranking is None:
+        daily_ranking = daily_top_hashtags(daily, k)
+    store.write_table(daily_ranking, target, "daily_top_hashtags")
+    counts = [(name, store.read_table(spark, target, name).count()) for name in PUBLISHED]
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
@@ -62,7 +75,9 @@ def publish_all(spark: SparkSession, lines: DataFrame, target: str, k: int = RAN
     try:
         ingest_tweets(lines).write.mode("overwrite").parquet(staging)
         tweets = spark.read.parquet(staging)
-        return _publish(spark, result_tables(tweets, k), target)
+        tables = result_tables(tweets, k)
+        tables.pop("daily_top_hashtags")
+        return _publish(spark, tables, target, k)
     finally:
         store.remove_own_dir(spark, staging)
 
@@ -87,19 +102,18 @@ def incremental_publish_day(
             raise ValueError("day(s) already included: " + ", ".join(str(d) for d in sorted(repeated)))
         fresh = result_tables(new, k)
         old = {name: store.read_table(spark, state, name) for name in fresh}
-        totals = merges.merge_hashtag_counts(old["hashtag_counts"], fresh["hashtag_counts"])
+        # Earlier days keep their rankings; only the new day is ranked. The
+        # overall ranking is recomputed from the merged full counts.
         tables = {
             "user_activity": merges.merge_user_activity(old["user_activity"], fresh["user_activity"]),
             "language_activity": merges.merge_language_activity(old["language_activity"], fresh["language_activity"]),
             "user_hashtags": merges.merge_user_hashtags(old["user_hashtags"], fresh["user_hashtags"]),
             "hashtag_users": merges.merge_hashtag_users(old["hashtag_users"], fresh["hashtag_users"]),
-            "top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k),
             "daily_top_hashtags": old["daily_top_hashtags"].unionByName(fresh["daily_top_hashtags"]),
-            "hashtag_counts": totals,
             "daily_hashtag_counts": old["daily_hashtag_counts"].unionByName(fresh["daily_hashtag_counts"]),
             "days": old["days"].unionByName(fresh["days"]),
         }
-        return _publish(spark, tables, target)
+        return _publish(spark, tables, target, k)
     finally:
         store.remove_own_dir(spark, staging)
 

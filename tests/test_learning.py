@@ -57,9 +57,9 @@ def test_held_out_accuracy_beats_majority(tweets):
 def test_embeddings_track_exact_ppmi_cosine(tweets):
     co = reports.hashtag_cooccurrence(tweets).cache()
     counts = agg.hashtag_counts(agg.hashtag_occurrences(tweets))
-    vec = {r["hashtag"]: np.array(r["vector"]) for r in learning.hashtag_embeddings(co, counts, dim=256).collect()}
+    vec = {r["hashtag"]: np.array(r["vector"]) for r in learning.hashtag_embeddings(co, dim=256).collect()}
     rows = defaultdict(dict)
-    for r in learning.ppmi(co, counts).collect():
+    for r in learning.ppmi(co).collect():
         rows[r["tag"]][r["ctx"]] = r["pmi"]
     tags = sorted(t for t in rows if len(rows[t]) >= 3)[:60]
     exact, approx = [], []
