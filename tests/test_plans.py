@@ -16,6 +16,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_plans(spark):
+    # Cached results of other tests would replace the plans under inspection.
+    spark.catalog.clearCache()
+
+
 @pytest.mark.parametrize("name", ["ingest_tweets", "user_activity", "hashtag_users", "daily_top_hashtags",
                                   "top_hashtags", "hashtag_cooccurrence", "dedup_tweets"])
 def test_one_parse_and_no_python(spark, sf_dir, name):
