@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Top-level and nested fields read from a record. Casting a variant object to a
-# struct picks fields by name and yields null when the value is not an object.
-_RECORD = "struct<id:variant,lang:variant,created_at:variant,user:variant,entities:variant>"
+# Casting a variant object to a struct picks fields by name and yields null when
+# the value is not an object; these casts double as "is an object" tests.
+_OBJECT = "struct<id:variant>"
 _USER = "struct<id:variant,name:variant>"
 _ENTITIES = "struct<hashtags:variant>"
 _HASHTAG = "struct<text:variant>"
@@ -66,28 +66,34 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
     ``tweet_id``, ``lang``, ``user_id``, ``user_name``, ``created_at`` (text,
     null when absent) and ``hashtags`` (texts in list order, null and empty
     texts removed). Text fields of dropped lines are null.
+
+    The parse runs in a step of its own, once per line; the fields are then
+    read from the parsed variant, each once, and checked.
     """
     raw = F.col(line)
     step = _once(df, _wrapped=F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))))
     wrapped = F.col("_wrapped")
+
+    def at(path: str, kind: str = "variant") -> Column:
+        return F.try_variant_get(wrapped, path, kind)
+
+    # Every piece is read from the variant once; later expressions refer to it.
     step = _once(
         step,
-        _single=wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull(),
-        _record=F.try_variant_get(wrapped, "$[0]", _RECORD),
-    )
-    record = F.col("_record")
-    step = _once(
-        step,
-        _user=F.try_variant_get(record["user"], "$", _USER),
-        _entities=F.try_variant_get(record["entities"], "$", _ENTITIES),
+        _single=wrapped.isNotNull() & at("$[0]").isNotNull() & at("$[1]").isNull(),
+        _is_object=at("$[0]", _OBJECT).isNotNull(),
+        _id=at("$[0].id"),
+        _lang=at("$[0].lang"),
+        _created=at("$[0].created_at"),
+        _user=at("$[0].user", _USER),
+        _entities_v=at("$[0].entities"),
+        _entities=at("$[0].entities", _ENTITIES),
     )
     user, entities = F.col("_user"), F.col("_entities")
     step = _once(step, _hashtags=F.try_variant_get(entities["hashtags"], "$", "array<variant>"))
     hashtags = F.col("_hashtags")
 
-    entities_ok = _is_null_or_missing(record["entities"]) | entities.isNotNull()
+    entities_ok = _is_null_or_missing(F.col("_entities_v")) | entities.isNotNull()
     hashtags_ok = _is_null_or_missing(entities["hashtags"]) | (
         hashtags.isNotNull()
         & F.forall(
@@ -96,9 +102,9 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
         )
     )
     kinds_ok = (
-        _text_or_number(record["id"])
-        & _text_or_number(record["lang"])
-        & _text_or_number(record["created_at"])
+        _text_or_number(F.col("_id"))
+        & _text_or_number(F.col("_lang"))
+        & _text_or_number(F.col("_created"))
         & _text_or_number(user["id"])
         & _text_or_number(user["name"])
         & entities_ok
@@ -107,23 +113,27 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
     reason = (
         F.when(F.regexp_like(raw, F.lit(BLANK_PATTERN)), F.lit(BLANK))
         .when(~F.col("_single"), F.lit(UNPARSED))
-        .when(record.isNull(), F.lit(NOT_OBJECT))
+        .when(~F.col("_is_object"), F.lit(NOT_OBJECT))
         .when(user.isNull(), F.lit(NO_USER))
         .when(~kinds_ok, F.lit(BAD_TYPE))
     )
-    step = _once(step, _reason=reason)
-    valid = F.col("_reason").isNull()
     texts = F.filter(
         F.transform(F.coalesce(hashtags, F.array()), lambda h: F.try_variant_get(h, "$.text", "string")),
         lambda t: t.isNotNull() & (t != F.lit("")),
     )
+    step = step.select(
+        *[F.col(c) for c in df.columns],
+        reason.alias("_reason"),
+        _as_text(F.col("_id")).alias("_tweet_id"),
+        _as_text(F.col("_lang")).alias("_lang"),
+        _as_text(user["id"]).alias("_user_id"),
+        _as_text(user["name"]).alias("_user_name"),
+        F.try_variant_get(F.col("_created"), "$", "string").alias("_created_at"),
+        texts.alias("_hashtags"),
+    )
+    valid = F.col("_reason").isNull()
     rec = F.struct(
         F.col("_reason").alias("reason"),
-        F.when(valid, _as_text(record["id"])).alias("tweet_id"),
-        F.when(valid, _as_text(record["lang"])).alias("lang"),
-        F.when(valid, _as_text(user["id"])).alias("user_id"),
-        F.when(valid, _as_text(user["name"])).alias("user_name"),
-        F.when(valid, F.try_variant_get(record["created_at"], "$", "string")).alias("created_at"),
-        F.when(valid, texts).alias("hashtags"),
+        *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("tweet_id", "lang", "user_id", "user_name", "created_at", "hashtags")],
     )
     return step.select(*[F.col(c) for c in df.columns], rec.alias("rec"))
