@@ -23,7 +23,6 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tagloom.operators.rankings import top_k
 
@@ -169,10 +168,10 @@ def ppmi(cooccurrence: DataFrame) -> DataFrame:
         cooccurrence.select(F.col("tag_b").alias("tag"), F.col("tag_a").alias("ctx"), "n_tweets")
     )
     row = both.groupBy("tag").agg(F.sum("n_tweets").alias("row_n"))
-    total = F.sum("row_n").over(Window.partitionBy())
-    row = row.withColumn("total", total)
+    # The grand total is one number: computed by a small aggregate, not a global window.
+    total = float(both.agg(F.sum("n_tweets")).first()[0] or 0)
     scored = both.join(row, "tag").join(row.select(F.col("tag").alias("ctx"), F.col("row_n").alias("ctx_n")), "ctx")
-    pmi = F.log(F.col("n_tweets") * F.col("total") / (F.col("row_n") * F.col("ctx_n")))
+    pmi = F.log(F.col("n_tweets") * F.lit(total) / (F.col("row_n") * F.col("ctx_n")))
     return scored.select("tag", "ctx", pmi.alias("pmi")).where(F.col("pmi") > 0)
 
 

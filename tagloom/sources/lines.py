@@ -8,6 +8,7 @@ files named ``tweet_DD_MM_YYYY.nljson``.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,16 @@ def read_daily_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_days(spark: SparkSession, folder: str, days: Iterable[dt.date]) -> DataFrame:
+    """Lines of the raw daily files of the given days in ``folder``.
+
+    Only the named files are listed and read; a missing day's file is an
+    error raised by the reader.
+    """
+    paths = [os.path.join(folder, file_name_for_day(d)) for d in sorted(set(days))]
+    return read_daily_files(spark, paths)
+
+
 def day_range(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
     """Every calendar day of a closed range."""
     if first_day > last_day:

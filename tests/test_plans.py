@@ -9,7 +9,7 @@ import pytest
 
 from tagloom import jobs
 from tagloom.operators import ingest as ing
-from tagloom.sources.lines import day_range, read_daily_files, select_days
+from tagloom.sources.lines import day_range, read_daily_files, read_days, select_days
 
 
 def _plan(df) -> str:
@@ -65,3 +65,8 @@ def test_raw_daily_files_give_the_same_tweets(spark, sf_dir, scratch):
     a = ing.ingest_tweets(raw)
     b = ing.ingest_tweets(lines)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    picked = read_days(spark, scratch, [dt.date(2020, 3, 2)])
+    assert {r["file_name"] for r in picked.select("file_name").distinct().collect()} == {"tweet_02_03_2020.nljson"}
+    with pytest.raises(Exception):
+        read_days(spark, scratch, [dt.date(2020, 3, 3)]).count()
