@@ -36,5 +36,15 @@ def created_day(created_at: Column) -> Column:
 
 
 def created_at_hour(created_at: Column) -> Column:
-    """The UTC creation time truncated to the hour; null when absent or malformed."""
-    return F.date_trunc("hour", created_at_timestamp(created_at)).cast("timestamp_ntz")
+    """The UTC creation time truncated to the hour; null when absent or malformed.
+
+    Built from its fields rather than with ``date_trunc``, which would pass
+    through the session time zone.
+    """
+    full = created_at_timestamp(created_at)
+    return F.when(
+        full.isNotNull(),
+        F.make_timestamp_ntz(
+            F.year(full), F.month(full), F.dayofmonth(full), F.hour(full), F.lit(0), F.lit(0).cast("decimal(8,6)")
+        ),
+    )

@@ -94,3 +94,18 @@ def test_depth_cut_and_count_lookup(spark):
     assert top.count() == 10000
     assert top.where(F.col("hashtag") == "t10000").count() == 0
     assert counts.where(F.col("hashtag") == "t10000").count() == 1
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf_dir):
+    def snapshot():
+        return (sorted(map(tuple, jobs.hourly_hashtag_counts(spark, sf_dir).collect())),
+                sorted(map(tuple, jobs.late_tweet_report(spark, sf_dir).collect())))
+
+    before = snapshot()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
