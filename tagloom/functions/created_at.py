@@ -48,3 +48,26 @@ def created_at_hour(created_at: Column) -> Column:
             F.year(full), F.month(full), F.dayofmonth(full), F.hour(full), F.lit(0), F.lit(0).cast("decimal(8,6)")
         ),
     )
+
+
+def utc_instant(wall_clock_utc: Column) -> Column:
+    """A zone-less UTC wall-clock time as an instant (``timestamp``), computed
+    from its fields so the session time zone plays no part."""
+    seconds = (
+        F.unix_date(F.to_date(wall_clock_utc)).cast("bigint") * 86400
+        + F.hour(wall_clock_utc) * 3600
+        + F.minute(wall_clock_utc) * 60
+        + F.second(wall_clock_utc)
+    )
+    return F.timestamp_seconds(seconds)
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """An instant as its zone-less UTC wall-clock time (whole seconds)."""
+    seconds = F.unix_seconds(instant)
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+    rest = F.pmod(seconds, F.lit(86400))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / 3600).cast("int"), (F.pmod(rest, F.lit(3600)) / 60).cast("int"), F.pmod(rest, F.lit(60)).cast("decimal(8,6)"),
+    )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
 from tagloom.operators.rankings import daily_top_hashtags
-from tagloom.functions.created_at import created_at_timestamp
+from tagloom.functions.created_at import created_at_timestamp, utc_instant, utc_wall_clock
 from tagloom.schemas import LINES, RANKING_DEPTH, TWEET_COLUMNS
 from tagloom.streaming import changelog
 
@@ -140,13 +140,13 @@ def stream_hourly_hashtag_windows(
     stream's event time has passed its end by ``lateness``. Occurrences that
     arrive after their window closed are left out, by design of the allowance."""
     tweets = ing.ingest_tweets_with_created_at(lines)
-    occ = tweets.select(created_at_timestamp(F.col("created_at")).cast("timestamp").alias("ts"),
+    occ = tweets.select(utc_instant(created_at_timestamp(F.col("created_at"))).alias("ts"),
                         F.explode("hashtags").alias("hashtag")).where(F.col("ts").isNotNull())
     windows = (
         occ.withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour"), "hashtag")
         .agg(F.count(F.lit(1)).alias("n_uses"))
-        .select(F.col("window.start").cast("timestamp_ntz").alias("hour"), "hashtag", "n_uses")
+        .select(utc_wall_clock(F.col("window.start")).alias("hour"), "hashtag", "n_uses")
     )
     _run(windows, checkpoint, lambda batch, batch_id: changelog.write_batch(batch, batch_id, out_dir), "append")
 
