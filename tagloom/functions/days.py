@@ -28,3 +28,8 @@ def as_date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
+
+
+def file_name_of_day(day: Column) -> Column:
+    """The daily file name of a date column."""
+    return F.concat(F.lit("tweet_"), F.date_format(day, "dd_MM_yyyy"), F.lit(".nljson"))

@@ -402,6 +402,14 @@ def hourly_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_hashtag_counts(occ)
 
 
+def user_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_top_hashtags(agg.user_hashtag_counts(occurrences(spark, data_dir)))
+
+
+def hashtag_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.hashtag_rank_history(daily_top_hashtags(spark, data_dir))
+
+
 def hashtag_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hashtag_count_histogram(tweets(spark, data_dir))
 

@@ -218,3 +218,21 @@ def hashtag_count_histogram(tweets: DataFrame) -> DataFrame:
 def user_activity_histogram(user_activity: DataFrame) -> DataFrame:
     """Users per tweet count."""
     return user_activity.groupBy("n_tweets").agg(F.count(F.lit(1)).alias("n_users"))
+
+
+def user_top_hashtags(user_hashtag_counts: DataFrame, k: int = 5) -> DataFrame:
+    """Per user, the k hashtags the user used most, ranked from 0; ties by tag."""
+    return top_k_per_group(user_hashtag_counts.select("user_id", "hashtag", "n_uses"), k, ["user_id"], "n_uses", "hashtag").select(
+        "user_id", "rank", "hashtag", "n_uses"
+    )
+
+
+def hashtag_rank_history(daily_top_hashtags: DataFrame) -> DataFrame:
+    """Per ranked hashtag, its rank on each day it was ranked, with the rank of
+    its previous ranked day (null on its first) and the change (positive when
+    it climbed). The window holds at most one row per day per tag."""
+    w = Window.partitionBy("hashtag").orderBy("day")
+    prev = F.lag("rank").over(w)
+    return daily_top_hashtags.select(
+        "hashtag", "day", "rank", "n_uses", prev.alias("prev_rank"), (prev - F.col("rank")).alias("climb")
+    )
