@@ -311,10 +311,12 @@ def cumulative_daily_hashtag_counts(spark: SparkSession, data_dir: str, end_day=
 # Export ----------------------------------------------------------------------
 
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the six tables, then export the published tables as cells."""
+    """Publish the six tables, export them as a cells table, and read it back."""
     target = work_dir(spark, "publish")
     publish.publish_all(spark, lines(spark, data_dir), target)
-    return cells.export_cells(publish.read_published(spark, target))
+    out = os.path.join(target, "cells")
+    cells.export_cells(publish.read_published(spark, target)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
 
 
 def import_cells(spark: SparkSession, data_dir: str) -> DataFrame:

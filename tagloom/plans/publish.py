@@ -1,7 +1,7 @@
 """Publishing the six result tables, in full or one new day at a time.
 
-``publish_all`` parses the input once: the canonical tweets are written to a
-staging folder of this run and every table is computed from that columnar copy.
+``publish_all`` parses the input once: the canonical tweets (and the quarantined
+lines) are written first, and every table is computed from that columnar copy.
 Only after ingest has finished are the published tables replaced, each with a
 static overwrite so nothing of an earlier run survives. Any failure propagates.
 
@@ -15,11 +15,13 @@ a day cannot be added twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
 from tagloom.operators import merges
+from tagloom.operators import ingest as ing
 from tagloom.operators.ingest import ingest_tweets
 from tagloom.operators.rankings import daily_top_hashtags, top_hashtags
 from tagloom.plans import store
@@ -66,20 +68,42 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, k:
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 
-def publish_all(spark: SparkSession, lines: DataFrame, target: str, k: int = RANKING_DEPTH) -> DataFrame:
-    """Ingest ``lines`` once and replace the six tables under ``target``.
+def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, int]:
+    """Parse ``lines`` once and replace the canonical ``tweets`` table
+    (partitioned by day) and the ``quarantine`` side table under ``target``.
 
-    Returns ``(table_name, n_rows)`` for the six published tables.
+    The parse result is persisted for the two writes; blocks lost with an
+    executor are recomputed from the lines. Returns the row counts written.
     """
-    staging = store.new_run_dir(target, "publish")
+    parsed = ing.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ingest_tweets(lines).write.mode("overwrite").parquet(staging)
-        tweets = spark.read.parquet(staging)
-        tables = result_tables(tweets, k)
-        tables.pop("daily_top_hashtags")
-        return _publish(spark, tables, target, k)
+        tweets = parsed.where(F.col("rec.reason").isNull()).select(
+            F.col("rec.tweet_id").alias("tweet_id"), "day", F.col("rec.lang").alias("lang"),
+            F.col("rec.user_id").alias("user_id"), F.col("rec.user_name").alias("user_name"),
+            F.col("rec.hashtags").alias("hashtags"),
+        )
+        bad = parsed.where(F.col("rec.reason").isNotNull()).select(
+            "file_name", "line_no", "line", F.col("rec.reason").alias("reason")
+        )
+        store.write_table(tweets, target, "tweets")
+        store.write_table(bad, target, "quarantine")
     finally:
-        store.remove_own_dir(spark, staging)
+        parsed.unpersist()
+    return {name: store.read_table(spark, target, name).count() for name in ("tweets", "quarantine")}
+
+
+def publish_all(spark: SparkSession, lines: DataFrame, target: str, k: int = RANKING_DEPTH) -> DataFrame:
+    """Ingest ``lines`` once and replace the six tables under ``target``.
+
+    Ingest writes the canonical ``tweets`` and the ``quarantine`` tables first;
+    only then are the six result tables replaced, each computed from the
+    written tweets. Returns ``(table_name, n_rows)`` for the six tables.
+    """
+    ingest_to_tables(spark, lines, target)
+    tweets = store.read_table(spark, target, "tweets")
+    tables = result_tables(tweets, k)
+    tables.pop("daily_top_hashtags")
+    return _publish(spark, tables, target, k)
 
 
 def incremental_publish_day(

@@ -22,6 +22,7 @@ LAYOUT = {
     "daily_hashtag_counts": {"sort": ["hashtag"], "partition": ["day"]},
     "days": {"sort": ["day"]},
     "tweets": {"partition": ["day"]},
+    "quarantine": {"sort": ["file_name", "line_no"]},
 }
 
 
@@ -51,6 +52,8 @@ SCHEMAS = {
     "hashtag_counts": "hashtag string, n_uses bigint, last_day date",
     "daily_hashtag_counts": "day date, hashtag string, n_uses bigint",
     "days": "day date, n_tweets bigint",
+    "tweets": "tweet_id string, day date, lang string, user_id string, user_name string, hashtags array<string>",
+    "quarantine": "file_name string, line_no bigint, line string, reason string",
 }
 
 

@@ -65,3 +65,15 @@ def test_published_daily_ranking_is_partitioned_by_day(spark, sf_dir, scratch):
     daily = publish.read_published(spark, scratch)["daily_top_hashtags"]
     plan = daily.where(F.col("day") == F.lit(dt.date(2020, 3, 1)))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan
+
+
+def test_publish_keeps_tweets_and_quarantine(spark, sf_dir, scratch):
+    lines = jobs.lines(spark, sf_dir)
+    publish.publish_all(spark, lines, scratch)
+    from tagloom.plans import store
+
+    tweets = store.read_table(spark, scratch, "tweets")
+    bad = store.read_table(spark, scratch, "quarantine")
+    assert tweets.count() + bad.count() == lines.count()
+    assert _same(tweets, ing.ingest_tweets(lines))
+    assert _same(bad, ing.quarantine_bad_lines(lines))
