@@ -1,6 +1,9 @@
 """Command line: ``python -m tagloom <command> ...``.
 
 Commands
+  ingest    --lines PATH --target DIR
+            parse the lines once into the canonical tweets table and the
+            quarantine side table under DIR
   publish   --lines PATH --target DIR [--days FIRST LAST]
             ingest the lines once and replace the six tables under DIR
   increment --state DIR --lines PATH --day DAY --target NEWDIR
@@ -36,6 +39,9 @@ def _lines(spark, path: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tagloom")
     sub = parser.add_subparsers(dest="command", required=True)
+    p = sub.add_parser("ingest")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--target", required=True)
     p = sub.add_parser("publish")
     p.add_argument("--lines", required=True)
     p.add_argument("--target", required=True)
@@ -55,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command == "publish":
+    if args.command == "ingest":
+        print(publish.ingest_to_tables(spark, _lines(spark, args.lines), args.target))
+    elif args.command == "publish":
         lines = _lines(spark, args.lines)
         if args.days:
             days = day_range(as_date(args.days[0]), as_date(args.days[1]))
