@@ -15,6 +15,8 @@ a day cannot be added twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ from tagloom.plans import store
 from tagloom.schemas import PUBLISHED, RANKING_DEPTH
 
 
+# Independent table writes submitted at once.
+_CONCURRENT_WRITES = 4
+
+
 def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFrame]:
     """The six published tables plus the state kept for incremental runs."""
     occ = agg.hashtag_occurrences(tweets)
@@ -46,26 +52,40 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
     }
 
 
+def _write_all(tables: dict[str, DataFrame], target: str) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets the scheduler
+    fill the cluster with the tasks of several small jobs at once instead of
+    waiting on each job's last task. The first failure is raised.
+    """
+    if not tables:
+        return
+    with ThreadPoolExecutor(max_workers=min(len(tables), _CONCURRENT_WRITES)) as pool:
+        futures = [pool.submit(store.write_table, df, target, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, k: int) -> DataFrame:
-    """Write every table. The per-day hashtag counts are written first; the
-    totals, the overall ranking and (unless given) the per-day rankings are
-    derived from that written table instead of recounting the tweets."""
+    """Write every table. The per-day hashtag counts are written with the
+    other independent tables; the totals, the overall ranking and (unless
+    given) the per-day rankings are then derived from that written table
+    instead of recounting the tweets."""
     tables = dict(tables)
-    store.write_table(tables.pop("daily_hashtag_counts"), target, "daily_hashtag_counts")
-    daily = store.read_table(spark, target, "daily_hashtag_counts")
     daily_ranking = tables.pop("daily_top_hashtags", None)
     for name in ("hashtag_counts", "top_hashtags"):
         tables.pop(name, None)
-    for name, df in tables.items():
-        store.write_table(df, target, name)
-    store.write_table(merges.hashtag_totals_from_daily(daily), target, "hashtag_counts")
+    _write_all(tables, target)
+    daily = store.read_table(spark, target, "daily_hashtag_counts")
+    second = {"hashtag_counts": merges.hashtag_totals_from_daily(daily)}
+    second["daily_top_hashtags"] = daily_ranking if daily_ranking is not None else daily_top_hashtags(daily, k)
+    _write_all(second, target)
     totals = store.read_table(spark, target, "hashtag_counts")
     store.write_table(top_hashtags(totals.select("hashtag", "n_uses"), k), target, "top_hashtags")
-    if daily_ranking is None:
-        daily_ranking = daily_top_hashtags(daily, k)
-    store.write_table(daily_ranking, target, "daily_top_hashtags")
-    counts = [(name, store.read_table(spark, target, name).count()) for name in PUBLISHED]
-    return spark.createDataFrame(counts, "table_name string, n_rows bigint")
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_WRITES) as pool:
+        sizes = list(pool.map(lambda name: store.read_table(spark, target, name).count(), PUBLISHED))
+    return spark.createDataFrame(list(zip(PUBLISHED, sizes)), "table_name string, n_rows bigint")
 
 
 def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, int]:

@@ -38,6 +38,11 @@ def write_table(df: DataFrame, root: str, name: str) -> None:
     """
     layout = LAYOUT.get(name, {})
     out = df
+    if layout.get("partition"):
+        # Adaptive rebalancing by the partition columns: a hot day is split into
+        # several tasks and small days are merged, so each folder gets files of
+        # the advisory size rather than one small file per task.
+        out = out.hint("rebalance", *layout["partition"])
     if layout.get("sort"):
         out = out.sortWithinPartitions(*layout.get("partition", []), *layout["sort"])
     writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
