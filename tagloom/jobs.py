@@ -23,6 +23,7 @@ from tagloom.operators import rankings as rk
 from tagloom.plans import cells, publish, requests, store
 from tagloom.streaming import jobs as streams
 from tagloom.schemas import TWEET_COLUMNS
+from tagloom.functions.days import as_date
 from tagloom.session import shared_dir
 from tagloom.sources.lines import read_line_table
 
@@ -200,7 +201,12 @@ def lookup_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 
 def lookup_daily_top(spark: SparkSession, data_dir: str, day=FIRST_DAY, k: int = 20) -> DataFrame:
-    return lookups.lookup_daily_top(daily_top_hashtags(spark, data_dir), day, k)
+    """A day's ranking depends on that day's file only, so only it is read."""
+    from tagloom.sources.lines import select_days
+
+    day_lines = select_days(lines(spark, data_dir), [as_date(day)])
+    daily = rk.daily_top_hashtags(agg.daily_hashtag_counts(agg.hashtag_occurrences(ing.ingest_tweets(day_lines))))
+    return lookups.lookup_daily_top(daily, day, k)
 
 
 def _requests(spark, data_dir):

@@ -39,8 +39,12 @@ def tag_list_text(tags: Column) -> Column:
     return F.array_join(F.transform(tags, lambda t: F.concat(t, F.lit(","))), "")
 
 
-def export_cells(tables: dict[str, DataFrame]) -> DataFrame:
-    """All six tables as ``(table_name, row_key, family, qualifier, value)`` cells."""
+def export_cells(tables: dict[str, DataFrame], as_bytes: bool = False) -> DataFrame:
+    """All six tables as ``(table_name, row_key, family, qualifier, value)`` cells.
+
+    With ``as_bytes`` the row key and value are UTF-8 encoded binary, as a
+    wide-column store client sends them.
+    """
     ua, la = tables["user_activity"], tables["language_activity"]
     uh, hu = tables["user_hashtags"], tables["hashtag_users"]
     th, dt = tables["top_hashtags"], tables["daily_top_hashtags"]
@@ -60,6 +64,11 @@ def export_cells(tables: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if as_bytes:
+        out = out.select(
+            "table_name", F.encode("row_key", "UTF-8").alias("row_key"), "family", "qualifier",
+            F.encode("value", "UTF-8").alias("value"),
+        )
     return out
 
 

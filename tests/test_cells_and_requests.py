@@ -76,3 +76,16 @@ def test_answers(spark, sf_dir, request_df):
     assert all(per.get(i) is None for i in (2, 3, 5, 6, 7, 9, 10, 11))
     day7 = tables["daily_top_hashtags"].where("day = DATE'2020-03-07' AND rank < 20").count()
     assert per.get(8) == day7
+
+
+def test_cells_as_bytes(spark):
+    la = spark.createDataFrame([("ja", 2)], "lang string, n_tweets bigint")
+    empty = {
+        "user_activity": spark.createDataFrame([], "user_id string, user_name string, last_day date, n_tweets bigint"),
+        "user_hashtags": spark.createDataFrame([], "user_id string, hashtags array<string>"),
+        "hashtag_users": spark.createDataFrame([], "hashtag string, n_uses bigint, user_names array<string>"),
+        "top_hashtags": spark.createDataFrame([], "rank bigint, hashtag string, n_uses bigint"),
+        "daily_top_hashtags": spark.createDataFrame([], "day date, rank bigint, hashtag string, n_uses bigint"),
+    }
+    (r,) = cells.export_cells({"language_activity": la, **empty}, as_bytes=True).collect()
+    assert bytes(r["row_key"]) == "ja".encode("utf-8") and bytes(r["value"]) == b"2"
