@@ -93,6 +93,15 @@ def ingest_file_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed_for_reuse(lines: DataFrame) -> DataFrame:
+    """The parse result in the compact form worth keeping for several outputs:
+    the raw text is kept only on dropped lines, which are the only ones whose
+    text any output needs."""
+    return parse_lines(lines).select(
+        "file_name", "line_no", "day", "rec", F.when(F.col("rec.reason").isNotNull(), F.col("line")).alias("line")
+    )
+
+
 def split_valid_and_quarantined(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both ingest outputs over one parse of the same lines."""
     parsed = parse_lines(lines)

@@ -92,10 +92,11 @@ def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> dict
     """Parse ``lines`` once and replace the canonical ``tweets`` table
     (partitioned by day) and the ``quarantine`` side table under ``target``.
 
-    The parse result is persisted for the two writes; blocks lost with an
-    executor are recomputed from the lines. Returns the row counts written.
+    The parse result is persisted for the two writes, without the raw text of
+    valid lines; blocks lost with an executor are recomputed from the lines.
+    Returns the row counts written.
     """
-    parsed = ing.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = ing.parsed_for_reuse(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tweets = parsed.where(F.col("rec.reason").isNull()).select(
             F.col("rec.tweet_id").alias("tweet_id"), "day", F.col("rec.lang").alias("lang"),

@@ -57,7 +57,7 @@ def stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     ``out_dir/quarantine``, one folder per micro-batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = ing.parse_lines(batch).persist()
+        parsed = ing.parsed_for_reuse(batch).persist()
         try:
             tweets = parsed.where(F.col("rec.reason").isNull()).select(
                 F.col("rec.tweet_id").alias("tweet_id"), "day", F.col("rec.lang").alias("lang"),
