@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 from tagloom.operators.ingest import parse_lines
 from tagloom.schemas import TWEET_COLUMNS
 
 _SCALE = 1 << 53
 
 
-def keep_with_probability(fraction: float, seed: int, *identity: str) -> F.Column:
+def keep_with_probability(fraction: float, seed: int, *identity: str) -> Column:
     """True for about ``fraction`` of rows, decided per row from a seeded hash
     of columns that identify it, so the decision does not depend on
     partitioning or order and equal-looking rows from different lines are
@@ -41,6 +40,3 @@ def sample_tweets(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> D
         F.col("rec.user_name").alias("user_name"),
         F.col("rec.hashtags").alias("hashtags"),
     ).select(*TWEET_COLUMNS)
-
-
-

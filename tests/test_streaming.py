@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom import jobs
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
