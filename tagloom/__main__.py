@@ -8,6 +8,10 @@ Commands
             ingest the lines once and replace the six tables under DIR
   increment --state DIR --lines PATH --day DAY --target NEWDIR
             fold one new day into a published state, writing a new state
+  lookup    WHAT --state DIR [--key KEY] [--day DAY] [--k K]
+            answer a read query from a published state; WHAT is one of
+            user, user-hashtags, languages, hashtag-users, hashtag-count,
+            top, daily-top
   export    --state DIR --out DIR
             write the six tables of a state as key-value cells
   job       NAME --data DIR --out DIR
@@ -25,6 +29,7 @@ import sys
 
 from tagloom import jobs
 from tagloom.functions.days import as_date
+from tagloom.operators import lookups
 from tagloom.plans import cells, publish
 from tagloom.session import build_session
 from tagloom.sources.lines import day_range, read_daily_files, read_line_table, require_days, select_days
@@ -36,6 +41,18 @@ def _lines(spark, path: str):
     return read_line_table(spark, path)
 
 
+# Read queries answered from the published tables.
+_LOOKUPS = {
+    "user": lambda t, a: lookups.lookup_user(t["user_activity"], a.key),
+    "user-hashtags": lambda t, a: lookups.lookup_user_hashtags(t["user_hashtags"], a.key),
+    "languages": lambda t, a: lookups.language_ranking(t["language_activity"]).orderBy("rank"),
+    "hashtag-users": lambda t, a: lookups.lookup_hashtag_users(t["hashtag_users"], a.key),
+    "hashtag-count": lambda t, a: lookups.lookup_hashtag_count(t["hashtag_users"], a.key),
+    "top": lambda t, a: lookups.lookup_top(t["top_hashtags"], a.k),
+    "daily-top": lambda t, a: lookups.lookup_daily_top(t["daily_top_hashtags"], a.day, a.k),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tagloom")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -51,6 +68,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--lines", required=True)
     p.add_argument("--day", required=True)
     p.add_argument("--target", required=True)
+    p = sub.add_parser("lookup")
+    p.add_argument("what", choices=sorted(_LOOKUPS))
+    p.add_argument("--state", required=True)
+    p.add_argument("--key")
+    p.add_argument("--day")
+    p.add_argument("--k", type=int, default=10)
     p = sub.add_parser("export")
     p.add_argument("--state", required=True)
     p.add_argument("--out", required=True)
@@ -75,6 +98,9 @@ def main(argv: list[str] | None = None) -> int:
         lines = _lines(spark, args.lines)
         require_days(lines, [day])
         publish.incremental_publish_day(spark, args.state, select_days(lines, [day]), args.target).show(truncate=False)
+    elif args.command == "lookup":
+        tables = publish.read_published(spark, args.state)
+        _LOOKUPS[args.what](tables, args).show(n=max(args.k, 20), truncate=False)
     elif args.command == "export":
         cells.export_cells(publish.read_published(spark, args.state)).write.mode("errorifexists").parquet(args.out)
     elif args.command == "job":
