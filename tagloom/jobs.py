@@ -514,8 +514,8 @@ def stream_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark)
-    streams.stream_daily_hashtag_counts(_line_stream(spark, data_dir), out, ckpt)
-    return streams.read_daily_top_hashtags(spark, out)
+    streams.stream_daily_rankings(_line_stream(spark, data_dir), out, ckpt)
+    return streams.read_daily_rankings(spark, out)
 
 
 def stream_user_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

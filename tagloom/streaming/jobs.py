@@ -20,6 +20,7 @@ from tagloom.operators import ingest as ing
 from tagloom.operators.rankings import daily_top_hashtags
 from tagloom.functions.created_at import created_at_timestamp, utc_instant, utc_wall_clock
 from tagloom.schemas import LINES, RANKING_DEPTH, TWEET_COLUMNS
+from tagloom.plans.store import exists
 from tagloom.streaming import changelog
 
 TWEETS_SCHEMA = "tweet_id string, day date, lang string, user_id string, user_name string, hashtags array<string>"
@@ -103,11 +104,58 @@ def stream_daily_hashtag_counts(lines: DataFrame, out_dir: str, checkpoint: str)
     _keyed_totals(occ.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_uses")), out_dir, checkpoint)
 
 
+_DAILY_COUNTS = "day date, hashtag string, n_uses bigint"
+_DAILY_RANKING = "day date, rank bigint, hashtag string, n_uses bigint"
+
+
 def read_daily_top_hashtags(spark: SparkSession, out_dir: str, k: int = RANKING_DEPTH) -> DataFrame:
-    counts = changelog.read_latest(spark, out_dir, "day date, hashtag string, n_uses bigint", ["day", "hashtag"])
+    """Per-day rankings computed from the running full per-day counts."""
+    counts = changelog.read_latest(spark, out_dir, _DAILY_COUNTS, ["day", "hashtag"])
     return daily_top_hashtags(counts, k)
 
 
+def stream_daily_rankings(lines: DataFrame, out_dir: str, checkpoint: str, k: int = RANKING_DEPTH) -> None:
+    """Keep full per-day counts in ``out_dir/counts`` and a per-day ranking
+    table in ``out_dir/ranking``, partitioned by day.
+
+    Each micro-batch records its changed counts, then re-ranks only the days it
+    touched, from their full counts, and replaces just those day partitions.
+    Replaying a batch after a restart recomputes the same partitions, so the
+    ranking table never holds a partial or doubled day.
+    """
+    counts_dir = os.path.join(out_dir, "counts")
+    ranking_dir = os.path.join(out_dir, "ranking")
+    occ = agg.hashtag_occurrences(ing.ingest_tweets(lines))
+    running = occ.groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("n_uses"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changelog.write_batch(batch, batch_id, counts_dir)
+        # The days of one batch are few (bounded by the days its files cover).
+        days = [r["day"] for r in changelog.read_appended(spark, os.path.join(counts_dir, f"batch_id={batch_id}"), _DAILY_COUNTS)
+                .select("day").distinct().collect()]
+        if not days:
+            return
+        current = changelog.read_latest(spark, counts_dir, _DAILY_COUNTS, ["day", "hashtag"]).where(F.col("day").isin(days))
+        (
+            daily_top_hashtags(current, k)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(ranking_dir)
+        )
+
+    _run(running, checkpoint, sink, "update")
+
+
+def read_daily_rankings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The maintained per-day ranking table."""
+    ranking_dir = os.path.join(out_dir, "ranking")
+    if not exists(spark, ranking_dir):
+        return spark.createDataFrame([], _DAILY_RANKING)
+    return spark.read.schema(_DAILY_RANKING).parquet(ranking_dir).select("day", "rank", "hashtag", "n_uses")
+
+
 def stream_language_counts(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Running tweet totals per language code."""
     tweets = ing.ingest_tweets(lines)

@@ -60,6 +60,7 @@ def test_ingest_and_daily_ranking_survive_restart(spark, landing):
     os.makedirs(src_dir, exist_ok=True)
     out, ckpt = os.path.join(root, "ingest"), os.path.join(root, "ckpt-ingest")
     dout, dckpt = os.path.join(root, "daily"), os.path.join(root, "ckpt-daily")
+    rout, rckpt = os.path.join(root, "ranked"), os.path.join(root, "ckpt-ranked")
     for upto in (2, 6):
         for p in range(upto):
             folder = os.path.join(root, "all", f"part{p}")
@@ -69,10 +70,12 @@ def test_ingest_and_daily_ranking_survive_restart(spark, landing):
                     os.link(os.path.join(folder, f), target)
         streams.stream_ingest(streams.line_stream(spark, src_dir, 1), out, ckpt)
         streams.stream_daily_hashtag_counts(streams.line_stream(spark, src_dir, 1), dout, dckpt)
+        streams.stream_daily_rankings(streams.line_stream(spark, src_dir, 1), rout, rckpt)
     assert _same(streams.read_stream_tweets(spark, out), ing.ingest_tweets(lines))
     assert _same(streams.read_stream_quarantine(spark, out), ing.quarantine_bad_lines(lines))
     expected = rk.daily_top_hashtags(agg.daily_hashtag_counts(agg.hashtag_occurrences(ing.ingest_tweets(lines))))
     assert _same(streams.read_daily_top_hashtags(spark, dout), expected)
+    assert _same(streams.read_daily_rankings(spark, rout), expected)
 
 
 def test_user_and_language_streams(spark, landing):
