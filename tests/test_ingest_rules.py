@@ -105,3 +105,13 @@ def test_file_report(spark):
     assert (r["n_lines"], r["n_valid"], r["n_dropped"]) == (len(CASES), n_valid, len(CASES) - n_valid)
     assert r["n_with_hashtags"] == 2
     assert r["n_distinct_tweet_ids"] == 3
+
+
+def test_same_rows_whichever_columns_are_selected(spark, sf_dir):
+    from tagloom import jobs
+
+    tweets = ing.ingest_tweets(jobs.lines(spark, sf_dir))
+    n = tweets.count()
+    for cols in (["user_id"], ["hashtags"], ["day"], ["tweet_id", "lang"]):
+        assert tweets.select(*cols).count() == n
+    assert tweets.where("user_id IS NULL OR lang IS NULL OR hashtags IS NULL").count() == 0
