@@ -25,7 +25,7 @@ from tagloom.streaming import jobs as streams
 from tagloom.schemas import TWEET_COLUMNS
 from tagloom.functions.days import as_date
 from tagloom.session import shared_dir
-from tagloom.sources.lines import read_line_table
+from tagloom.sources.lines import day_range, read_line_table, require_days, select_days
 
 # The archive covers 1-21 March 2020; incremental jobs fold the last day into the others.
 FIRST_DAY = dt.date(2020, 3, 1)
@@ -136,16 +136,12 @@ def publish_replace(spark: SparkSession, data_dir: str, first_day=FIRST_DAY, las
     target = work_dir(spark, "publish")
     all_lines = lines(spark, data_dir)
     publish.publish_all(spark, all_lines, target)
-    from tagloom.sources.lines import day_range, require_days, select_days
-
     days = day_range(first_day, last_day)
     require_days(all_lines, days)
     return publish.publish_all(spark, select_days(all_lines, days), target)
 
 
 def incremental_publish_day(spark: SparkSession, data_dir: str, new_day=LAST_DAY) -> DataFrame:
-    from tagloom.sources.lines import day_range, require_days, select_days
-
     all_lines = lines(spark, data_dir)
     earlier = day_range(FIRST_DAY, new_day - dt.timedelta(days=1))
     require_days(all_lines, earlier + [new_day])
@@ -202,8 +198,6 @@ def lookup_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
 
 def lookup_daily_top(spark: SparkSession, data_dir: str, day=FIRST_DAY, k: int = 20) -> DataFrame:
     """A day's ranking depends on that day's file only, so only it is read."""
-    from tagloom.sources.lines import select_days
-
     day_lines = select_days(lines(spark, data_dir), [as_date(day)])
     daily = rk.daily_top_hashtags(agg.daily_hashtag_counts(agg.hashtag_occurrences(ing.ingest_tweets(day_lines))))
     return lookups.lookup_daily_top(daily, day, k)
