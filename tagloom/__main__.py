@@ -30,7 +30,7 @@ import sys
 from tagloom import jobs
 from tagloom.functions.days import as_date
 from tagloom.operators import lookups
-from tagloom.plans import cells, publish
+from tagloom.plans import cells, publish, store
 from tagloom.session import build_session
 from tagloom.sources.lines import day_range, read_daily_files, read_line_table, require_days, select_days
 
@@ -85,7 +85,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.command == "ingest":
-        print(publish.ingest_to_tables(spark, _lines(spark, args.lines), args.target))
+        publish.ingest_to_tables(spark, _lines(spark, args.lines), args.target)
+        for name in ("tweets", "quarantine"):
+            print(name, store.read_table(spark, args.target, name).count())
     elif args.command == "publish":
         lines = _lines(spark, args.lines)
         if args.days:

@@ -88,13 +88,12 @@ def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, k:
     return spark.createDataFrame(list(zip(PUBLISHED, sizes)), "table_name string, n_rows bigint")
 
 
-def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> dict[str, int]:
+def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> None:
     """Parse ``lines`` once and replace the canonical ``tweets`` table
     (partitioned by day) and the ``quarantine`` side table under ``target``.
 
     The parse result is persisted for the two writes, without the raw text of
     valid lines; blocks lost with an executor are recomputed from the lines.
-    Returns the row counts written.
     """
     parsed = ing.parsed_for_reuse(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -110,7 +109,6 @@ def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> dict
         store.write_table(bad, target, "quarantine")
     finally:
         parsed.unpersist()
-    return {name: store.read_table(spark, target, name).count() for name in ("tweets", "quarantine")}
 
 
 def publish_all(spark: SparkSession, lines: DataFrame, target: str, k: int = RANKING_DEPTH) -> DataFrame:
