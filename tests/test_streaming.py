@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
+from tagloom.streaming import changelog
 from tagloom.streaming import jobs as streams
 
 
@@ -48,10 +49,15 @@ def test_counts_survive_restart(spark, landing):
     out, ckpt = os.path.join(root, "counts"), os.path.join(root, "ckpt-counts")
     src = _land(root, 3)
     streams.stream_hashtag_counts(streams.line_stream(spark, src, 1), out, ckpt)
+    first = changelog.compact(spark, out, "hashtag string, n_uses bigint", ["hashtag"])
+    assert first is not None
     src = _land(root, 6)
     streams.stream_hashtag_counts(streams.line_stream(spark, src, 2), out, ckpt)
     expected = agg.hashtag_counts(agg.hashtag_occurrences(ing.ingest_tweets(lines)))
     assert _same(streams.read_hashtag_counts(spark, out), expected)
+    # After a second compaction the snapshot alone holds the same totals.
+    assert changelog.compact(spark, out, "hashtag string, n_uses bigint", ["hashtag"]) > first
+    assert _same(streams.read_hashtag_counts(spark, out), expected)
 
 
 def test_ingest_and_daily_ranking_survive_restart(spark, landing):
