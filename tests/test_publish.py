@@ -77,3 +77,16 @@ def test_publish_keeps_tweets_and_quarantine(spark, sf_dir, scratch):
     assert tweets.count() + bad.count() == lines.count()
     assert _same(tweets, ing.ingest_tweets(lines))
     assert _same(bad, ing.quarantine_bad_lines(lines))
+
+
+def test_point_lookups_push_their_key_to_the_reader(spark, sf_dir, scratch):
+    from tagloom.operators import lookups
+
+    publish.publish_all(spark, jobs.lines(spark, sf_dir), scratch)
+    tables = publish.read_published(spark, scratch)
+    plan = lookups.lookup_user(tables["user_activity"], "48213")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(user_id), EqualTo(user_id,48213)]" in plan
+    plan = lookups.lookup_hashtag_count(tables["hashtag_users"], "x")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(hashtag,x)" in plan
+    # Only the needed columns are read.
+    assert "user_names" not in plan.split("ReadSchema:")[1].split("\n")[0]
