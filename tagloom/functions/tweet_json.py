@@ -59,38 +59,33 @@ def _once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
-def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add a ``rec`` struct describing each raw line of column ``line``.
-
-    Fields: ``reason`` (null for a valid record, else why it is dropped),
-    ``tweet_id``, ``lang``, ``user_id``, ``user_name``, ``created_at`` (text,
-    null when absent) and ``hashtags`` (texts in list order, null and empty
-    texts removed). Text fields of dropped lines are null.
+def _parse_steps(line: str) -> tuple[dict, dict, dict, list, Column]:
+    """The column expressions of each parse step for a line column.
 
-    The parse runs in a step of its own, once per line; the fields are then
-    read from the parsed variant, each once, and checked.
+    They refer to columns by name only, so one set serves every DataFrame of
+    the session; building them costs several hundred calls into the JVM, which
+    is why they are kept per session (see ``_steps_for``).
     """
     raw = F.col(line)
-    step = _once(df, _wrapped=F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]"))))
+    first = {"_wrapped": F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))}
     wrapped = F.col("_wrapped")
 
     def at(path: str, kind: str = "variant") -> Column:
         return F.try_variant_get(wrapped, path, kind)
 
     # Every piece is read from the variant once; later expressions refer to it.
-    step = _once(
-        step,
-        _single=wrapped.isNotNull() & at("$[0]").isNotNull() & at("$[1]").isNull(),
-        _is_object=at("$[0]", _OBJECT).isNotNull(),
-        _id=at("$[0].id"),
-        _lang=at("$[0].lang"),
-        _created=at("$[0].created_at"),
-        _user=at("$[0].user", _USER),
-        _entities_v=at("$[0].entities"),
-        _entities=at("$[0].entities", _ENTITIES),
-    )
+    pieces = {
+        "_single": wrapped.isNotNull() & at("$[0]").isNotNull() & at("$[1]").isNull(),
+        "_is_object": at("$[0]", _OBJECT).isNotNull(),
+        "_id": at("$[0].id"),
+        "_lang": at("$[0].lang"),
+        "_created": at("$[0].created_at"),
+        "_user": at("$[0].user", _USER),
+        "_entities_v": at("$[0].entities"),
+        "_entities": at("$[0].entities", _ENTITIES),
+    }
     user, entities = F.col("_user"), F.col("_entities")
-    step = _once(step, _hashtags=F.try_variant_get(entities["hashtags"], "$", "array<variant>"))
+    lists = {"_hashtags": F.try_variant_get(entities["hashtags"], "$", "array<variant>")}
     hashtags = F.col("_hashtags")
 
     entities_ok = _is_null_or_missing(F.col("_entities_v")) | entities.isNotNull()
@@ -121,8 +116,7 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
         F.transform(F.coalesce(hashtags, F.array()), lambda h: F.try_variant_get(h, "$.text", "string")),
         lambda t: t.isNotNull() & (t != F.lit("")),
     )
-    step = step.select(
-        *[F.col(c) for c in df.columns],
+    fields = [
         reason.alias("_reason"),
         _as_text(F.col("_id")).alias("_tweet_id"),
         _as_text(F.col("_lang")).alias("_lang"),
@@ -130,10 +124,40 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
         _as_text(user["name"]).alias("_user_name"),
         F.try_variant_get(F.col("_created"), "$", "string").alias("_created_at"),
         texts.alias("_hashtags"),
-    )
+    ]
     valid = F.col("_reason").isNull()
     rec = F.struct(
         F.col("_reason").alias("reason"),
         *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("tweet_id", "lang", "user_id", "user_name", "created_at", "hashtags")],
-    )
-    return step.select(*[F.col(c) for c in df.columns], rec.alias("rec"))
+    ).alias("rec")
+    return first, pieces, lists, fields, rec
+
+
+_STEPS: dict = {}
+
+
+def _steps_for(df: DataFrame, line: str):
+    key = (id(df.sparkSession.sparkContext._jsc), line)
+    if key not in _STEPS:
+        _STEPS.clear()
+        _STEPS[key] = _parse_steps(line)
+    return _STEPS[key]
+
+
+def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add a ``rec`` struct describing each raw line of column ``line``.
+
+    Fields: ``reason`` (null for a valid record, else why it is dropped),
+    ``tweet_id``, ``lang``, ``user_id``, ``user_name``, ``created_at`` (text,
+    null when absent) and ``hashtags`` (texts in list order, null and empty
+    texts removed). Text fields of dropped lines are null.
+
+    The parse runs in a step of its own, once per line; the fields are then
+    read from the parsed variant, each once, and checked.
+    """
+    first, pieces, lists, fields, rec = _steps_for(df, line)
+    step = _once(df, **first)
+    step = _once(step, **pieces)
+    step = _once(step, **lists)
+    step = step.select(*[F.col(c) for c in df.columns], *fields)
+    return step.select(*[F.col(c) for c in df.columns], rec)
