@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.rankings import top_k
+from tagloom.session import shared_dir
 
 # Language codes that mean "unknown" and are predicted rather than learned.
 UNKNOWN_LANGS = ["und", ""]
@@ -205,6 +206,10 @@ def hashtag_topic_clusters(
     co = hashtag_embeddings(cooccurrence).join(frequent, "hashtag")
     users = user_overlap_vectors(user_hashtag_counts).withColumnRenamed("vector", "uvec")
     feats = co.join(users, "hashtag").select("hashtag", array_to_vector(F.concat("vector", "uvec")).alias("features"))
+    # k-means passes over its input once per iteration: materialise the features
+    # once (reliably, in the shared checkpoint folder) instead of re-deriving them.
+    shared_dir(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="topic").fit(feats)
     return model.transform(feats).select("hashtag", F.col("topic").cast("bigint").alias("topic"))
 
