@@ -18,13 +18,30 @@ JOB_CONF = {
 }
 
 
+# Additional settings for a large cluster reading the whole archive (on the
+# order of 100 TB of lines and thousands of cores): 256 MB input splits, a wide
+# shuffle that adaptive execution coalesces to about 256 MB per partition and
+# splits further when one key is hot, a RocksDB state store for the streaming
+# aggregates, and output files written at the advisory size.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1024 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tagloom",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the job settings applied."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the job settings applied (and the
+    cluster profile with ``cluster=True``)."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**JOB_CONF, **(extra or {})}.items():
+    profile = {**JOB_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**profile, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
