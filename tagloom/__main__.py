@@ -19,7 +19,8 @@ Commands
             write its result as Parquet
 
 PATH may be a Parquet table of lines or a glob of raw ``tweet_DD_MM_YYYY.nljson``
-files. Spark settings come from ``spark-submit`` as usual.
+files. Spark settings come from ``spark-submit`` as usual; ``--cluster`` (before
+the command) adds the sizing profile for a large cluster.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ _LOOKUPS = {
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tagloom")
+    parser.add_argument("--cluster", action="store_true", help="apply the large-cluster session profile")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("--lines", required=True)
@@ -83,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session()
+    spark = build_session(cluster=args.cluster)
     if args.command == "ingest":
         publish.ingest_to_tables(spark, _lines(spark, args.lines), args.target)
         for name in ("tweets", "quarantine"):
