@@ -5,17 +5,84 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import simhash
+from tagloom.llm import backoff_lm, line_dedup, nearest, packing, secret_scan, simhash, source_mix, toxicity, winnowing
+
+TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def id_remainder(divisor: int) -> Column:
+    """A document's part of a fixed division of the corpus."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's text without the lines that recur on its host."""
+    pages = table(spark, data_dir, "pages").select(
+        "page_id", line_dedup.url_host(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
+    return line_dedup.drop_boilerplate(pages, "host", "text")
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document. Each document counts as a repository and its
+    source as the owner."""
+    documents = table(spark, data_dir, "documents")
+    found = F.col("found")
+    count = lambda kind: F.size(F.filter(found, lambda p: p["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    base = secret_scan.span_text(found, lambda p: p["kind"] != secret_scan.OPAQUE[0])
+    return secret_scan.scan_secrets(documents, "doc_id", "text", "doc_id", "source").select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(base, 256).alias("base_sha256"),
+        secret_scan.span_text(found).alias("spans"),
+        secret_scan.span_text(found, lambda p: ~p["shared"]).alias("live_spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in training sequences of at most 1024 tokens."""
+    return pack(table(spark, data_dir, "documents"))
+
+
+def pack(documents: DataFrame) -> DataFrame:
+    return packing.pack_documents(documents, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint beside those of an edited text and the next document."""
+    return winnowing.fingerprint_edits(table(spark, data_dir, "documents"), "doc_id", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from four fifths of the labels."""
+    documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    grammar = toxicity.learn_grammar(documents, labels.where(id_remainder(5) != 0))
+    return documents.select(
+        "doc_id", (id_remainder(5) == 0).alias("held_out"), toxicity.toxicity(F.col("text"), grammar).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from six sevenths of them."""
+    return backoff_lm.score_texts(table(spark, data_dir, "documents"), "doc_id", "text", id_remainder(7) == 2)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the least id of its group."""
     groups = simhash.near_duplicate_groups(table(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's slot in an order that holds the sources by weight throughout."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
+    return source_mix.mix_sources(documents, "source", "doc_id")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all vectors to each whose id is divisible by 50."""
+    return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
