@@ -6,68 +6,92 @@ own; any other takes the state's failure arc, which costs a fixed weight, to the
 root, where every word has an arc by its frequency and unknown words share one.
 
 The model grows with the corpus and is never held in one place. Documents are
-dealt into blocks of bounded size; each block asks for the counts of just the
-words and word pairs that it reads, and is scored with the part of the automaton
-that those make up.
+read once into blocks of bounded size. Each block asks for the counts of just the
+words and word pairs that it holds, and is scored with the part of the automaton
+that those make up. Counts are summed for ranges of hashes; a block sends one
+row to each range rather than one for each pair.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.session import shared_dir
+from tagloom.llm.staging import stored
 
 END = b"\n"  # cannot be a word
 PAIR_WEIGHT = 0.5
 BLOCK_BYTES = 16 << 20
-COUNTS = "block int, key bigint, seen bigint"
+KEY_BITS = 56
+BLOCKS = "block bigint, doc_ids array<bigint>, held_out array<boolean>, lengths array<int>, words binary, hashes binary"
+COUNTS = "part bigint, block bigint, keys binary, seen binary"
+TOTALS = "block bigint, keys binary, totals binary, n_distinct bigint, n_train bigint"
 SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
 
 
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """The numbers with all their first bytes before all their second ones, which
+    compresses well where most are small."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def keys_to_bytes(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them."""
+    return to_bytes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def keys_from_bytes(data: bytes) -> np.ndarray:
+    return np.cumsum(from_bytes(data, np.uint64), dtype=np.uint64)
+
+
 class Block:
     """The words and word pairs of some documents, with what training texts
-    among them count."""
-
-    def __init__(self, texts: list[str | None], held_out: np.ndarray):
-        ids: dict[bytes, int] = {END: 0}
-        docs = []
-        for text in texts:
-            words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-            docs.append(np.array([ids.setdefault(w, len(ids)) for w in words] + [0], dtype=np.int64))
-        self.lengths = np.array([len(d) for d in docs])
-        self.words = np.concatenate(docs)
-        self.starts = np.concatenate([[0], np.cumsum(self.lengths)[:-1]])
-        before = np.concatenate([[0], self.words[:-1]])  # a text begins after the end of another
-        training = np.repeat(~held_out, self.lengths)
-        self.word_counts = np.bincount(self.words[training], minlength=len(ids))
-        pairs, self.pairs = np.unique(before * len(ids) + self.words, return_inverse=True)
+    among them count. Words are numbers; number 0 is the end of a text."""
+
+    def __init__(self, row: dict):
+        self.row = row
+        self.lengths = np.array(row["lengths"], dtype=np.int64)
+        self.words = from_bytes(row["words"], np.int32).astype(np.int64)
+        hashes = from_bytes(row["hashes"], np.uint64)
+        training = np.repeat(~np.array(row["held_out"], dtype=bool), self.lengths)
+        self.word_counts = np.bincount(self.words[training], minlength=len(hashes))
+        self.before = np.concatenate([[0], self.words[:-1]])  # a text begins after the end of another
+        pairs, self.pairs = np.unique(self.before * len(hashes) + self.words, return_inverse=True)
         self.pair_counts = np.bincount(self.pairs[training], minlength=len(pairs))
-        self.before = before
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in ids), dtype=np.uint64, count=len(ids))
-        # The lowest bit tells pairs from words.
-        one = np.uint64(1)
-        self.word_keys = (hashes & ~one).view(np.int64)
-        first, second = hashes[pairs // len(ids)], hashes[pairs % len(ids)]
+        # Keys have 56 bits, of which the lowest tells pairs from words.
+        one, spare = np.uint64(1), np.uint64(64 - KEY_BITS)
+        self.word_keys = (hashes >> spare) & ~one
+        first, second = hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]
         mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second) * np.uint64(0xBF58476D1CE4E5B9)
-        self.pair_keys = ((mixed ^ (mixed >> np.uint64(31))) | one).view(np.int64)
+        self.pair_keys = (mixed >> spare) | one
+
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys in order, each with its count in the block's training texts."""
+        keys = np.concatenate([self.word_keys, self.pair_keys])
+        order = np.argsort(keys)
+        return keys[order], np.concatenate([self.word_counts, self.pair_counts])[order]
 
-    def learn(self, keys: np.ndarray, seen: np.ndarray) -> None:
+    def learn(self, keys: np.ndarray, totals: np.ndarray) -> None:
         """Takes over corpus counts where they differ from the block's own."""
         for own, counts in ((self.word_keys, self.word_counts), (self.pair_keys, self.pair_counts)):
             order = np.argsort(own)
             at = np.minimum(np.searchsorted(own, keys, sorter=order), len(own) - 1)
             hit = own[order[at]] == keys
-            counts[order[at[hit]]] = seen[hit]
+            counts[order[at[hit]]] = totals[hit]
 
     def scores(self, n_train: int, n_distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each document: known tokens, score by words alone, score."""
@@ -76,7 +100,8 @@ class Block:
         context = self.word_counts[self.before]
         arc = self.pair_counts[self.pairs] / np.maximum(context, 1)
         chance = np.where(context > 0, PAIR_WEIGHT * arc + (1 - PAIR_WEIGHT) * alone, alone)
-        total = lambda values: np.add.reduceat(values, self.starts)
+        starts = np.cumsum(self.lengths) - self.lengths
+        total = lambda values: np.add.reduceat(values, starts)
         return total((count > 0).astype(np.int64)), total(np.log10(alone)), total(np.log10(chance))
 
 
@@ -91,50 +116,98 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: Column, b
     whose arcs after a word weigh half pairs, half words. Repeated rows and null
     ids count and are scored like others. Other columns are not read.
 
-    Words and pairs are known by 64-bit hashes. A block reports counts already
-    summed, and gets back only those that other blocks add to.
+    Words and pairs are known by 56-bit hashes. Memory is bounded by a block of
+    ``block_bytes`` of text, or by the longest text.
     """
-    spark = docs.sparkSession
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_blocks = size // block_bytes + 1
-    spot = F.xxhash64(F.col(id_col), F.when(F.col(id_col).isNull(), text))
-    dealt = docs.select(
-        F.pmod(spot, F.lit(n_blocks)).cast("int").alias("block"), F.col(id_col).cast("bigint").alias("doc_id"),
-        text.alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-    )
-    counts = dealt.groupBy("block").applyInArrow(_count_block, COUNTS)
-    totals = counts.groupBy("key").agg(F.sum("seen").alias("total"), F.min("block").alias("teller"))
-    is_word = F.col("key").bitwiseAND(F.lit(1)) == 0
-    tells = is_word & (F.col("teller") == F.col("block")) & (F.col("total") > 0)
-    path = os.path.join(shared_dir(spark), f"word-counts-{uuid.uuid4().hex}")
-    (
-        counts.join(totals, "key")
-        .select("block", "key", "total", tells.alias("tells"), (F.col("total") != F.col("seen")).alias("news"))
-        .where("tells OR news").write.parquet(path)
-    )
-    answers = spark.read.parquet(path)
-    n_distinct, n_train = answers.where("tells").agg(F.count(F.lit(1)), F.coalesce(F.sum("total"), F.lit(0))).first()
-
-    def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        held = texts["held_out"].to_numpy()
-        block = Block(texts["text"].to_pylist(), held) if len(texts) else None
-        if block is None:
-            return pa.table({name: pa.array([], kind) for name, kind in zip(names, kinds)})
-        block.learn(answers["key"].to_numpy(), answers["total"].to_numpy())
-        known, base, score = block.scores(n_train, n_distinct)
-        columns = [texts["doc_id"], held, block.lengths, known, np.full(len(held), n_train), base, score]
-        return pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    names = [field.split()[0] for field in SCORES.split(", ")]
-    kinds = [pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-    news = answers.where("news").select("block", "key", "total")
-    return dealt.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(score_block, SCORES)
-
-
-def _count_block(texts: pa.Table) -> pa.Table:
-    block = Block(texts["text"].to_pylist(), texts["held_out"].to_numpy())
-    keys = np.concatenate([block.word_keys, block.pair_keys])
-    seen = np.concatenate([block.word_counts, block.pair_counts])
-    number = np.full(len(keys), texts["block"][0].as_py(), dtype=np.int32)
-    return pa.table({"block": number, "key": keys, "seen": seen})
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _read_blocks(batches, block_bytes)
+
+    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), F.coalesce(held_out, F.lit(False)))
+    blocks = stored(rows.mapInArrow(read, BLOCKS), "word-blocks")
+    n_parts = blocks.count()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys, seen = Block(row).counts()
+            edges = np.searchsorted(keys, [(i << KEY_BITS) // n_parts for i in range(1, n_parts)]).tolist() if n_parts > 1 else []
+            for part, (a, b) in enumerate(zip([0, *edges], [*edges, len(keys)])):
+                if a < b:
+                    yield _batch(COUNTS, [[part], [row["block"]], [keys_to_bytes(keys[a:b])], [to_bytes(seen[a:b])]])
+
+    totals = stored(blocks.mapInArrow(count, COUNTS).groupBy("part").applyInArrow(_add_up, TOTALS), "word-totals")
+    n_distinct, n_train = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_distinct", "n_train")]).first()
+
+    def score(block: pa.Table, news: pa.Table) -> pa.Table:
+        (row,) = block.to_pylist()
+        own = Block(row)
+        answers = news.select(["keys", "totals"]).to_pylist()
+        if answers:
+            own.learn(np.concatenate([keys_from_bytes(a["keys"]) for a in answers]),
+                      np.concatenate([from_bytes(a["totals"], np.int64) for a in answers]))
+        known, base, chance = own.scores(n_train, n_distinct)
+        columns = [row["doc_ids"], row["held_out"], own.lengths, known, np.full(len(known), n_train), base, chance]
+        return pa.Table.from_batches([_batch(SCORES, columns)])
+
+    news = totals.where("block IS NOT NULL").select("block", "keys", "totals")
+    return blocks.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(score, SCORES)
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    doc_ids, held, lengths, words, numbers, size = [], [], [], [], {END: 0}, 0
+
+    def block() -> pa.RecordBatch:
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in numbers), dtype=np.uint64, count=len(numbers))
+        return _batch(BLOCKS, [[number], [doc_ids], [held], [lengths], [to_bytes(np.concatenate(words))], [to_bytes(hashes)]])
+
+    for batch in batches:
+        for doc_id, text, is_held in zip(*(c.to_pylist() for c in batch.columns)):
+            data = (text or "").encode("utf-8", "surrogatepass").lower()
+            tokens = np.array([numbers.setdefault(w, len(numbers)) for w in data.split()] + [0], dtype=np.int32)
+            doc_ids.append(doc_id)
+            held.append(is_held)
+            lengths.append(len(tokens))
+            words.append(tokens)
+            size += len(data)
+            if size >= block_bytes:
+                yield block()
+                number += 1
+                doc_ids, held, lengths, words, numbers, size = [], [], [], [], {END: 0}, 0
+    if doc_ids:
+        yield block()
+
+
+def _add_up(part: pa.Table) -> pa.Table:
+    """Sums the counts of one range of keys over all blocks, and tells each block
+    those that others add to. One row without a block has the sums over words."""
+    rows = part.to_pylist()
+    keys = [keys_from_bytes(r["keys"]) for r in rows]
+    seen = np.concatenate([from_bytes(r["seen"], np.int64) for r in rows])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(at, weights=seen, minlength=len(distinct)).astype(np.int64)
+    of_words = totals[(distinct & np.uint64(1)) == 0]
+    out, start = [(None, None, None, int((of_words > 0).sum()), int(of_words.sum()))], 0
+    for row, own in zip(rows, keys):
+        total, local = totals[at[start:start + len(own)]], seen[start:start + len(own)]
+        start += len(own)
+        news = total != local
+        if news.any():
+            out.append((row["block"], keys_to_bytes(own[news]), to_bytes(total[news]), None, None))
+    return pa.Table.from_batches([_batch(TOTALS, list(zip(*out)))])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
+ARROW = {
+    "bigint": pa.int64(), "boolean": pa.bool_(), "double": pa.float64(), "binary": pa.binary(),
+    "array<bigint>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_()), "array<int>": pa.list_(pa.int32()),
+}
+
+
+def _batch(schema: str, columns: list) -> pa.RecordBatch:
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.record_batch([pa.array(c, ARROW[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])

@@ -1,0 +1,19 @@
+"""Intermediate tables that a job reads more than once."""
+
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame
+
+from tagloom.session import shared_dir
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """The table, written as Parquet to a new folder under the session's shared
+    checkpoint folder and read back, so that lost executors cost no more than
+    reading it again."""
+    path = os.path.join(shared_dir(table.sparkSession), f"{name}-{uuid.uuid4().hex}")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
