@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.llm.staging import stored
+
 
 def drop_boilerplate(
     pages: DataFrame, site_col: str, text_col: str,
@@ -33,8 +35,10 @@ def drop_boilerplate(
         F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
         F.col(site_col).alias("site"), F.col(text_col).alias("text"),
     )
+    # Stored on its own, the list leaves Spark free to split a large site in the join.
+    boilerplate = stored(boilerplate_lines(rows, ratio, min_pages), "boilerplate")
     return (
-        rows.join(boilerplate_lines(rows, ratio, min_pages), "site", "left")
+        rows.join(boilerplate, "site", "left")
         .withColumn("text", _without(F.col("text"), F.col("boilerplate"), max_share))
         .select(*[F.col("text").alias(c) if c == text_col else F.col("page")[c].alias(c) for c in pages.columns])
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm import backoff_lm, line_dedup, nearest, packing, secret_scan, simhash, source_mix, toxicity, winnowing
+from tagloom.llm.staging import stored
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -26,7 +27,7 @@ def page_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's text without the lines that recur on its host."""
     pages = table(spark, data_dir, "pages").select(
         "page_id", line_dedup.url_host(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text"))
-    return line_dedup.drop_boilerplate(pages, "host", "text")
+    return line_dedup.drop_boilerplate(stored(pages, "page-text"), "host", "text")  # the HTML is parsed once
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
