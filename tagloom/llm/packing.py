@@ -16,6 +16,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ ID_BYTES = 4
 # Between two visible characters, a single space always begins a new piece of a
 # byte-level tokenizer, so what lies between such spaces can be encoded apart.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-CACHED_WORDS, CACHED_CHARS = 400_000, 40
+CACHED_WORDS, CACHED_CHARS = 1_000_000, 40
 
 
 class WordIds(dict):
@@ -61,6 +62,14 @@ class WordIds(dict):
         return self.encode(first) + b"".join(map(self.__getitem__, rest)) + END
 
 
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words known to this process, which it keeps from one task to the next."""
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return WordIds(tokenizer)
+
+
 def pack_documents(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str,
     max_tokens: int = 1024, sequences_at_once: int = 1024,
@@ -82,9 +91,7 @@ def pack_documents(
         vocabulary = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
-        words = WordIds(tokenizer)
+        words = word_ids(vocabulary)
         packer = Packer(max_tokens, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
