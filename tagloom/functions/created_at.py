@@ -11,7 +11,7 @@ MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 CREATED_AT_PATTERN = (
     r"^(?:" + "|".join(WEEKDAYS) + r") (" + "|".join(MONTHS) + r") (\d{2}) "
-    r"(\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})$"
+    r"(\d{2}):(\d{2}):(\d{2}) \+0000 (\d{4})\z"
 )
 
 

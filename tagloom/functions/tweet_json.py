@@ -27,7 +27,7 @@ NO_USER = "no_user"
 BAD_TYPE = "bad_type"
 
 # A blank line is empty or only white space.
-BLANK_PATTERN = r"^[ \t\n\r\f\x0B]*$"
+BLANK_PATTERN = r"(?U)^\s*\z"
 
 
 def _kind(v: Column) -> Column:
@@ -67,7 +67,10 @@ def _parse_steps(line: str) -> tuple[dict, dict, dict, list, Column]:
     is why they are kept per session (see ``_steps_for``).
     """
     raw = F.col(line)
-    first = {"_wrapped": F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))}
+    # The line stands in a list of its own, followed by its hash: a line that closes
+    # the list itself cannot also place its hash where it belongs.
+    seal = F.xxhash64(raw)
+    first = {"_wrapped": F.try_parse_json(F.concat(F.lit("[["), raw, F.lit("],"), seal.cast("string"), F.lit("]")))}
     wrapped = F.col("_wrapped")
 
     def at(path: str, kind: str = "variant") -> Column:
@@ -75,14 +78,14 @@ def _parse_steps(line: str) -> tuple[dict, dict, dict, list, Column]:
 
     # Every piece is read from the variant once; later expressions refer to it.
     pieces = {
-        "_single": wrapped.isNotNull() & at("$[0]").isNotNull() & at("$[1]").isNull(),
-        "_is_object": at("$[0]", _OBJECT).isNotNull(),
-        "_id": at("$[0].id"),
-        "_lang": at("$[0].lang"),
-        "_created": at("$[0].created_at"),
-        "_user": at("$[0].user", _USER),
-        "_entities_v": at("$[0].entities"),
-        "_entities": at("$[0].entities", _ENTITIES),
+        "_single": F.coalesce(at("$[1]", "bigint") == seal, F.lit(False)) & at("$[0][0]").isNotNull() & at("$[0][1]").isNull() & at("$[2]").isNull(),
+        "_is_object": at("$[0][0]", _OBJECT).isNotNull(),
+        "_id": at("$[0][0].id"),
+        "_lang": at("$[0][0].lang"),
+        "_created": at("$[0][0].created_at"),
+        "_user": at("$[0][0].user", _USER),
+        "_entities_v": at("$[0][0].entities"),
+        "_entities": at("$[0][0].entities", _ENTITIES),
     }
     user, entities = F.col("_user"), F.col("_entities")
     lists = {"_hashtags": F.try_variant_get(entities["hashtags"], "$", "array<variant>")}
@@ -137,6 +140,8 @@ _STEPS: dict = {}
 
 
 def _steps_for(df: DataFrame, line: str):
+    # A repeated key is valid JSON; its last value holds.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     key = (id(df.sparkSession.sparkContext._jsc), line)
     if key not in _STEPS:
         _STEPS.clear()

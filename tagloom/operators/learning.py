@@ -198,14 +198,16 @@ def user_overlap_vectors(user_hashtag_counts: DataFrame, dim: int = 32, seed: in
 
 def hashtag_topic_clusters(
     cooccurrence: DataFrame, hashtag_counts: DataFrame, user_hashtag_counts: DataFrame,
-    k: int = 20, min_uses: int = 3, seed: int = 7,
+    k: int = 20, seed: int = 7, use_dim: int = 64, user_dim: int = 32,
 ) -> DataFrame:
-    """Topic number per hashtag (used at least ``min_uses`` times and co-used
-    with another tag), by k-means over co-use and user-overlap vectors."""
-    frequent = hashtag_counts.where(F.col("n_uses") >= min_uses).select("hashtag")
-    co = hashtag_embeddings(cooccurrence).join(frequent, "hashtag")
-    users = user_overlap_vectors(user_hashtag_counts).withColumnRenamed("vector", "uvec")
-    feats = co.join(users, "hashtag").select("hashtag", array_to_vector(F.concat("vector", "uvec")).alias("features"))
+    """Topic number of every hashtag, by k-means over co-use and user-overlap
+    vectors. A tag that is never used with another has zeros for co-use."""
+    none = lambda size: F.array_repeat(F.lit(0.0), size)
+    co = hashtag_embeddings(cooccurrence, dim=use_dim)
+    users = user_overlap_vectors(user_hashtag_counts, dim=user_dim).withColumnRenamed("vector", "uvec")
+    feats = hashtag_counts.select("hashtag").join(co, "hashtag", "left").join(users, "hashtag", "left").select(
+        "hashtag", array_to_vector(F.concat(F.coalesce("vector", none(use_dim)), F.coalesce("uvec", none(user_dim)))).alias("features")
+    )
     # k-means passes over its input once per iteration: materialise the features
     # once (reliably, in the shared checkpoint folder) instead of re-deriving them.
     shared_dir(feats.sparkSession)

@@ -109,6 +109,7 @@ def cumulative_daily_hashtag_counts(daily_counts: DataFrame, end_day) -> DataFra
     daily counts are joined on (hashtag, day) and summed with a running window
     partitioned by hashtag, whose partitions hold at most one row per day.
     """
+    daily_counts = daily_counts.where(F.col("day") <= F.lit(end_day).cast("date"))
     first = daily_counts.groupBy("hashtag").agg(F.min("day").alias("first_day"))
     calendar = first.select(
         "hashtag", F.explode(F.sequence("first_day", F.lit(end_day).cast("date"))).alias("day")

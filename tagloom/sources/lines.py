@@ -20,21 +20,9 @@ from tagloom.functions.days import day_from_file_name, file_name_for_day
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """Lines stored as a table with columns file_name, line_no, line.
 
-    Parsing a line is the most CPU-heavy step of every job. A large table is
-    read in many splits and parsed where it lands; a table that arrives in fewer
-    splits than the cluster has cores (a single row group, say) is spread round
-    robin first, so parsing never runs on one core.
+    Each line is parsed where its split is read.
     """
-    df = spark.read.parquet(path).select("file_name", F.col("line_no").cast("bigint"), "line")
-    return spread_small_scan(df)
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan with fewer partitions than the default parallelism."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(path).select("file_name", F.col("line_no").cast("bigint"), "line")
 
 
 def read_daily_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
