@@ -4,10 +4,12 @@ Commands
   ingest    --lines PATH --target DIR
             parse the lines once into the canonical tweets table and the
             quarantine side table under DIR
-  publish   --lines PATH --target DIR [--days FIRST LAST]
-            ingest the lines once and replace the six tables under DIR
-  increment --state DIR --lines PATH --day DAY --target NEWDIR
-            fold one new day into a published state, writing a new state
+  publish   --lines PATH --target DIR [--days FIRST LAST] [--table NAME ...]
+            ingest the lines once and replace the six tables under DIR, or
+            only the named ones
+  increment --state DIR --lines PATH --day DAY [--correct]
+            add one new day to the published tables, or replace a day that
+            was delivered wrongly
   lookup    WHAT --state DIR [--key KEY] [--day DAY] [--k K]
             answer a read query from a published state; WHAT is one of
             user, user-hashtags, languages, hashtag-users, hashtag-count,
@@ -31,7 +33,9 @@ import sys
 from tagloom import jobs
 from tagloom.functions.days import as_date
 from tagloom.operators import lookups
+from tagloom.operators.ingest import ingest_tweets
 from tagloom.plans import cells, publish, store
+from tagloom.schemas import PUBLISHED
 from tagloom.session import build_session
 from tagloom.sources.lines import day_range, read_daily_files, read_line_table, require_days, select_days
 
@@ -65,11 +69,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--lines", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--days", nargs=2, metavar=("FIRST", "LAST"))
+    p.add_argument("--table", action="append", choices=sorted(PUBLISHED))
     p = sub.add_parser("increment")
     p.add_argument("--state", required=True)
     p.add_argument("--lines", required=True)
     p.add_argument("--day", required=True)
-    p.add_argument("--target", required=True)
+    p.add_argument("--correct", action="store_true")
     p = sub.add_parser("lookup")
     p.add_argument("what", choices=sorted(_LOOKUPS))
     p.add_argument("--state", required=True)
@@ -96,12 +101,19 @@ def main(argv: list[str] | None = None) -> int:
             days = day_range(as_date(args.days[0]), as_date(args.days[1]))
             require_days(lines, days)
             lines = select_days(lines, days)
-        publish.publish_all(spark, lines, args.target).show(truncate=False)
+        if args.table:
+            publish.publish_tables(spark, ingest_tweets(lines), args.target, args.table)
+        else:
+            publish.publish_all(spark, lines, args.target).show(truncate=False)
     elif args.command == "increment":
         day = as_date(args.day)
         lines = _lines(spark, args.lines)
         require_days(lines, [day])
-        publish.incremental_publish_day(spark, args.state, select_days(lines, [day]), args.target).show(truncate=False)
+        lines = select_days(lines, [day])
+        if args.correct:
+            publish.republish_day(spark, args.state, day, lines).show(truncate=False)
+        else:
+            publish.incremental_publish_day(spark, args.state, lines).show(truncate=False)
     elif args.command == "lookup":
         tables = publish.read_published(spark, args.state)
         _LOOKUPS[args.what](tables, args).show(n=max(args.k, 20), truncate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Daily files are named tweet_DD_MM_YYYY.nljson.
-FILE_NAME_PATTERN = r"^tweet_(\d{2}_\d{2}_\d{4})\.nljson$"
+FILE_NAME_PATTERN = r"^tweet_(\d{2}_\d{2}_\d{4})\.nljson\z"
 FILE_NAME_FORMAT = "tweet_%d_%m_%Y.nljson"
 
 

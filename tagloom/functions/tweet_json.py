@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 # Casting a variant object to a struct picks fields by name and yields null when
 # the value is not an object; these casts double as "is an object" tests.
 _OBJECT = "struct<id:variant>"
-_USER = "struct<id:variant,name:variant>"
+_USER = "struct<id:variant,name:variant,followers_count:variant>"
 _ENTITIES = "struct<hashtags:variant>"
 _HASHTAG = "struct<text:variant>"
+# The fields whose numbers become text with every digit kept.
+_AS_WRITTEN = "struct<id:string,lang:string,user:struct<id:string,name:string>>"
 
 # Reasons for dropping a line, in the order they are tested.
 BLANK = "blank"
@@ -34,7 +36,7 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _text_or_number(v: Column) -> Column:
+def is_text_or_number(v: Column) -> Column:
     """True when a field is absent, JSON null, a string or a number."""
     k = _kind(v)
     return v.isNull() | ~(
@@ -46,9 +48,21 @@ def _is_null_or_missing(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def _as_text(v: Column) -> Column:
-    """A scalar field as text: strings unchanged, numbers as their digits, else ''."""
-    return F.coalesce(F.try_variant_get(v, "$", "string"), F.lit(""))
+def _as_text(v: Column, written: Column) -> Column:
+    """A scalar field as text: strings unchanged, numbers as their digits, else ''.
+
+    A variant rounds numbers that are very long or hold a decimal point, so
+    those are taken as ``written`` in the line.
+    """
+    kind = _kind(v)
+    inexact = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return F.coalesce(F.when(inexact, written).otherwise(F.try_variant_get(v, "$", "string")), F.lit(""))
+
+
+def _count(v: Column) -> Column:
+    """A JSON integer from 0 to 2147483647, else null."""
+    number = F.when(_kind(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "bigint"))
+    return F.when(number.between(0, 2**31 - 1), number)
 
 
 def _once(df: DataFrame, **cols: Column) -> DataFrame:
@@ -100,11 +114,11 @@ def _parse_steps(line: str) -> tuple[dict, dict, dict, list, Column]:
         )
     )
     kinds_ok = (
-        _text_or_number(F.col("_id"))
-        & _text_or_number(F.col("_lang"))
-        & _text_or_number(F.col("_created"))
-        & _text_or_number(user["id"])
-        & _text_or_number(user["name"])
+        is_text_or_number(F.col("_id"))
+        & is_text_or_number(F.col("_lang"))
+        & is_text_or_number(F.col("_created"))
+        & is_text_or_number(user["id"])
+        & is_text_or_number(user["name"])
         & entities_ok
         & hashtags_ok
     )
@@ -119,19 +133,21 @@ def _parse_steps(line: str) -> tuple[dict, dict, dict, list, Column]:
         F.transform(F.coalesce(hashtags, F.array()), lambda h: F.try_variant_get(h, "$.text", "string")),
         lambda t: t.isNotNull() & (t != F.lit("")),
     )
+    written = F.from_json(raw, _AS_WRITTEN)
     fields = [
         reason.alias("_reason"),
-        _as_text(F.col("_id")).alias("_tweet_id"),
-        _as_text(F.col("_lang")).alias("_lang"),
-        _as_text(user["id"]).alias("_user_id"),
-        _as_text(user["name"]).alias("_user_name"),
+        _as_text(F.col("_id"), written["id"]).alias("_tweet_id"),
+        _as_text(F.col("_lang"), written["lang"]).alias("_lang"),
+        _as_text(user["id"], written["user"]["id"]).alias("_user_id"),
+        _as_text(user["name"], written["user"]["name"]).alias("_user_name"),
+        _count(user["followers_count"]).alias("_followers"),
         F.try_variant_get(F.col("_created"), "$", "string").alias("_created_at"),
         texts.alias("_hashtags"),
     ]
     valid = F.col("_reason").isNull()
     rec = F.struct(
         F.col("_reason").alias("reason"),
-        *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("tweet_id", "lang", "user_id", "user_name", "created_at", "hashtags")],
+        *[F.when(valid, F.col(f"_{c}")).alias(c) for c in ("tweet_id", "lang", "user_id", "user_name", "followers", "created_at", "hashtags")],
     ).alias("rec")
     return first, pieces, lists, fields, rec
 
@@ -153,8 +169,8 @@ def parse_records(df: DataFrame, line: str = "line") -> DataFrame:
     """Add a ``rec`` struct describing each raw line of column ``line``.
 
     Fields: ``reason`` (null for a valid record, else why it is dropped),
-    ``tweet_id``, ``lang``, ``user_id``, ``user_name``, ``created_at`` (text,
-    null when absent) and ``hashtags`` (texts in list order, null and empty
+    ``tweet_id``, ``lang``, ``user_id``, ``user_name``, ``followers`` (null when
+    unknown), ``created_at`` (text, null when absent) and ``hashtags`` (texts in list order, null and empty
     texts removed). Text fields of dropped lines are null.
 
     The parse runs in a step of its own, once per line; the fields are then

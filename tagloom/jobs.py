@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a data folder holding the input tables.
 
-Each job takes a session and the folder that holds ``tweet_lines.parquet``
-(and, where a job needs them, ``user_totals.parquet``, ``hashtag_totals.parquet``
+Each job takes a session and the folder that holds ``tweet_lines.parquet``, raw
+daily files, or the tables an earlier run published (and, where a job needs them, ``user_totals.parquet``, ``hashtag_totals.parquet``
 and ``page_requests.parquet``) and returns its result as a DataFrame. Jobs that
 publish or keep versions write under the session's shared checkpoint folder
 (``spark.checkpoint.dir``), each run in a folder of its own.
@@ -22,10 +22,10 @@ from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
 from tagloom.plans import cells, publish, requests, store
 from tagloom.streaming import jobs as streams
-from tagloom.schemas import TWEET_COLUMNS
+from tagloom.schemas import PUBLISHED, TWEET_COLUMNS
 from tagloom.functions.days import as_date
 from tagloom.session import shared_dir
-from tagloom.sources.lines import day_range, read_line_table, require_days, select_days
+from tagloom.sources.lines import day_range, read_daily_files, read_line_table, require_days, select_days
 
 # The archive covers 1-21 March 2020; incremental jobs fold the last day into the others.
 FIRST_DAY = dt.date(2020, 3, 1)
@@ -47,13 +47,26 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 # Inputs ----------------------------------------------------------------------
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_line_table(spark, table_path(data_dir, "tweet_lines"))
+    """The raw lines of a folder, from its table of lines or else its daily files."""
+    table = table_path(data_dir, "tweet_lines")
+    if store.exists(spark, table):
+        return read_line_table(spark, table)
+    return read_daily_files(spark, os.path.join(data_dir, "tweet_*.nljson"))
 
 
 def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tweets of a folder; those that an earlier run stored there are not parsed again."""
+    if store.exists(spark, os.path.join(data_dir, "versions")):
+        return store.read_table(spark, data_dir, "tweets")
     return ing.ingest_tweets(lines(spark, data_dir))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """A small result stored once, for jobs that read it several times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.hashtag_occurrences(tweets(spark, data_dir))
 
@@ -79,21 +92,28 @@ def _daily_counts(spark, data_dir):
 
 def _tables(spark, data_dir) -> dict[str, DataFrame]:
     t = staged_tweets(spark, data_dir)
-    return {k: v for k, v in publish.result_tables(t).items() if k in store.PUBLISHED}
+    return {k: v for k, v in publish.result_tables(t).items() if k in PUBLISHED}
 
 
 # Ingest ----------------------------------------------------------------------
 
-def ingest_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tweets(spark, data_dir)
+def _ingested(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
+    target = target or work_dir(spark, "publish")
+    publish.ingest_to_tables(spark, lines(spark, data_dir), target)
+    return store.read_table(spark, target, name)
+
+
+def ingest_tweets(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the canonical tweets under ``target`` (a new folder by default) and read them back."""
+    return _ingested(spark, data_dir, "tweets", target)
 
 
 def ingest_day_range(spark: SparkSession, data_dir: str, first_day=dt.date(2020, 3, 5), last_day=dt.date(2020, 3, 11)) -> DataFrame:
     return ing.ingest_day_range(lines(spark, data_dir), first_day, last_day)
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ing.quarantine_bad_lines(lines(spark, data_dir))
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _ingested(spark, data_dir, "quarantine", target)
 
 
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,28 +122,35 @@ def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The six results -------------------------------------------------------------
 
-def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _user_activity(spark, data_dir)
+def _replaced(spark: SparkSession, data_dir: str, name: str, target: str | None) -> DataFrame:
+    """Replace one published table under ``target`` (a new folder by default) and read it back."""
+    target = target or work_dir(spark, "publish")
+    publish.publish_tables(spark, tweets(spark, data_dir), target, [name])
+    return store.read_table(spark, target, name)
+
 
+def user_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "user_activity", target)
 
-def language_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.language_activity(tweets(spark, data_dir))
 
+def language_activity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "language_activity", target)
 
-def user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.user_hashtags(tweets(spark, data_dir))
 
+def user_hashtags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "user_hashtags", target)
 
-def hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return agg.hashtag_users(tweets(spark, data_dir))
 
+def hashtag_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "hashtag_users", target)
 
-def top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.top_hashtags(_hashtag_counts(spark, data_dir))
 
+def top_hashtags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "top_hashtags", target)
 
-def daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.daily_top_hashtags(_daily_counts(spark, data_dir))
+
+def daily_top_hashtags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    return _replaced(spark, data_dir, "daily_top_hashtags", target)
 
 
 # Publishing ------------------------------------------------------------------
@@ -141,14 +168,22 @@ def publish_replace(spark: SparkSession, data_dir: str, first_day=FIRST_DAY, las
     return publish.publish_all(spark, select_days(all_lines, days), target)
 
 
+def publish_one_table(spark: SparkSession, data_dir: str, name: str = "user_activity", last_day=LAST_DAY) -> DataFrame:
+    """Publish all days but the last, then one table over all of them, and report all six."""
+    target = work_dir(spark, "publish")
+    all_lines = lines(spark, data_dir)
+    publish.publish_all(spark, select_days(all_lines, day_range(FIRST_DAY, last_day - dt.timedelta(days=1))), target)
+    publish.publish_tables(spark, ing.ingest_tweets(all_lines), target, [name])
+    return publish.published_report(spark, target)
+
+
 def incremental_publish_day(spark: SparkSession, data_dir: str, new_day=LAST_DAY) -> DataFrame:
     all_lines = lines(spark, data_dir)
     earlier = day_range(FIRST_DAY, new_day - dt.timedelta(days=1))
     require_days(all_lines, earlier + [new_day])
-    state0 = work_dir(spark, "state")
-    publish.publish_all(spark, select_days(all_lines, earlier), state0)
-    state1 = work_dir(spark, "state")
-    return publish.incremental_publish_day(spark, state0, select_days(all_lines, [new_day]), state1)
+    target = work_dir(spark, "publish")
+    publish.publish_all(spark, select_days(all_lines, earlier), target)
+    return publish.incremental_publish_day(spark, target, select_days(all_lines, [new_day]))
 
 
 # Lookups ---------------------------------------------------------------------
@@ -168,14 +203,15 @@ def _most_used_hashtag(counts: DataFrame) -> str | None:
 
 def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most active user, and an id that cannot occur (a leading space), looked up."""
-    ua = agg.user_activity(staged_tweets(spark, data_dir))
+    ua = user_activity(spark, data_dir)
     top = _most_active_user(ua) or ""
     return lookups.lookup_user(ua, top).unionByName(lookups.lookup_user(ua, " " + top))
 
 
 def lookup_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = staged_tweets(spark, data_dir)
-    return lookups.lookup_user_hashtags(agg.user_hashtags(t), _most_active_user(agg.user_activity(t)) or "")
+    """Only the one user's tweets reach the list: the key is filtered before grouping."""
+    top = _most_active_user(_user_activity(spark, data_dir)) or ""
+    return lookups.lookup_user_hashtags(agg.user_hashtags(tweets(spark, data_dir)), top)
 
 
 def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,17 +219,17 @@ def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    hu = agg.hashtag_users(staged_tweets(spark, data_dir))
-    return lookups.lookup_hashtag_users(hu, _most_used_hashtag(hu) or "")
+    top = _most_used_hashtag(_hashtag_counts(spark, data_dir)) or ""
+    return lookups.lookup_hashtag_users(agg.hashtag_users(tweets(spark, data_dir)), top)
 
 
 def lookup_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    hu = agg.hashtag_users(staged_tweets(spark, data_dir))
-    return lookups.lookup_hashtag_count(hu, _most_used_hashtag(hu) or "")
+    counts = _kept(_hashtag_counts(spark, data_dir))
+    return lookups.lookup_hashtag_count(counts, _most_used_hashtag(counts) or "")
 
 
 def lookup_top(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return lookups.lookup_top(top_hashtags(spark, data_dir), k)
+    return lookups.lookup_top(rk.top_hashtags(_hashtag_counts(spark, data_dir)), k)
 
 
 def lookup_daily_top(spark: SparkSession, data_dir: str, day=FIRST_DAY, k: int = 20) -> DataFrame:
@@ -221,6 +257,10 @@ def answer_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_page_requests(_requests(spark, data_dir), publish.read_published(spark, target))
 
 
+def hashtag_request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.hashtag_request_suggestions(_requests(spark, data_dir), _kept(_hashtag_counts(spark, data_dir)))
+
+
 # Derived tables --------------------------------------------------------------
 
 def tweets_with_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,7 +449,22 @@ def user_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hashtag_rank_history(daily_top_hashtags(spark, data_dir))
+    return reports.hashtag_rank_history(rk.daily_top_hashtags(_daily_counts(spark, data_dir)))
+
+
+def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.trending_hashtags(_daily_counts(spark, data_dir), FIRST_DAY)
+
+
+def hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    followers = reports.user_hashtag_followers(ing.ingest_tweets_with_followers(lines(spark, data_dir)))
+    return reports.hashtag_reach(_kept(followers))
+
+
+def influencers(spark: SparkSession, data_dir: str) -> DataFrame:
+    known = spark.read.parquet(table_path(data_dir, "hashtag_totals"))
+    first_uses = reports.first_uses(ing.ingest_tweets_with_created_at(lines(spark, data_dir)), known)
+    return reports.influencers(_kept(first_uses), _user_activity(spark, data_dir))
 
 
 def hashtag_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

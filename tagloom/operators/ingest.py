@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.days import as_date
-from tagloom.functions.tweet_json import parse_records
+from tagloom.functions.tweet_json import BAD_TYPE, NO_USER, is_text_or_number, parse_records
 from tagloom.schemas import TWEET_COLUMNS
 from tagloom.sources.lines import day_range, file_day, require_days, select_days
 
@@ -54,6 +54,22 @@ def ingest_tweets_with_created_at(lines: DataFrame) -> DataFrame:
     return _tweet_row(parse_lines(lines), extra=["created_at"])
 
 
+def ingest_tweets_with_followers(lines: DataFrame) -> DataFrame:
+    """``ingest_tweets`` plus the author's follower count (null when unknown)."""
+    return _tweet_row(parse_lines(lines), extra=["followers"])
+
+
+def deleted_tweet_ids(lines: DataFrame) -> DataFrame:
+    """The ids named by deletion notices, objects with a text or number at ``delete.status.id``."""
+    reason = F.col("rec.reason")
+    objects = parse_lines(lines).where(reason.isNull() | reason.isin(NO_USER, BAD_TYPE))
+    named = F.try_variant_get(F.try_parse_json("line"), "$.delete.status.id", "variant")
+    written = F.from_json("line", "delete struct<status:struct<id:string>>")["delete"]["status"]["id"]
+    return objects.where(named.isNotNull() & is_text_or_number(named)).select(written.alias("tweet_id")).where(
+        "tweet_id IS NOT NULL"
+    )
+
+
 def ingest_day_range(lines: DataFrame, first_day: dt.date | str, last_day: dt.date | str) -> DataFrame:
     """``ingest_tweets`` over the files of a closed range of days only.
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tagloom.functions.created_at import created_at_hour, created_day
+from tagloom.functions.created_at import created_at_hour, created_at_timestamp, created_day
 from tagloom.operators.rankings import top_k, top_k_per_group
-from tagloom.schemas import TWEET_COLUMNS
+from tagloom.schemas import RANKING_DEPTH, TWEET_COLUMNS
 
 
 def dedup_tweets(tweets: DataFrame) -> DataFrame:
@@ -172,8 +172,9 @@ def user_name_history(tweets: DataFrame) -> DataFrame:
     per_name = tweets.groupBy("user_id", "user_name").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_tweets")
     )
-    n_names = F.count(F.lit(1)).over(Window.partitionBy("user_id"))
-    return per_name.withColumn("_n_names", n_names).where(F.col("_n_names") >= 2).drop("_n_names")
+    # Names are counted apart, so one user with very many of them does not fill a single task.
+    renamed = per_name.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_names")).where(F.col("n_names") >= 2)
+    return per_name.join(renamed, "user_id", "left_semi")
 
 
 def shared_display_names(tweets: DataFrame) -> DataFrame:
@@ -237,3 +238,82 @@ def hashtag_rank_history(daily_top_hashtags: DataFrame) -> DataFrame:
     return daily_top_hashtags.select(
         "hashtag", "day", "rank", "n_uses", prev.alias("prev_rank"), (prev - F.col("rank")).alias("climb")
     )
+
+
+def trending_hashtags(daily_counts: DataFrame, first_day, k: int = RANKING_DEPTH) -> DataFrame:
+    """Per day, the k hashtags whose use rose most against their own past week.
+
+    ``growth`` is the day's count over the past daily mean plus one. The first
+    seven days, which have no full week behind them, are not ranked. The window
+    over a hashtag holds at most one row per day.
+    """
+    past_week = Window.partitionBy("hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    counts = daily_counts.withColumn("prev_week_uses", F.coalesce(F.sum("n_uses").over(past_week), F.lit(0)))
+    # Different fractions stay apart in a decimal where a double could round them together.
+    exact = (F.col("n_uses") * 7).cast("decimal(38,25)") / (F.col("prev_week_uses") + 7).cast("decimal(12,0)")
+    ranked = top_k_per_group(
+        counts.where(F.col("day") >= F.date_add(F.lit(first_day).cast("date"), 7)).withColumn("_exact", exact),
+        k, ["day"], "_exact", "hashtag",
+    )
+    growth = F.col("n_uses") / (F.col("prev_week_uses") / F.lit(7.0) + F.lit(1.0))
+    return ranked.select("day", "rank", "hashtag", "n_uses", "prev_week_uses", growth.alias("growth"))
+
+
+def user_hashtag_followers(tweets_with_followers: DataFrame) -> DataFrame:
+    """Per user and hashtag (null for tweets without one), the latest known
+    follower count as one sortable number: the day, then the count."""
+    known = F.unix_date("day").cast("bigint") * F.lit(2**31) + F.col("followers")
+    return (
+        tweets_with_followers.select("user_id", known.alias("latest"), F.explode_outer("hashtags").alias("hashtag"))
+        .groupBy("user_id", "hashtag")
+        .agg(F.max("latest").alias("latest"))
+    )
+
+
+def hashtag_reach(user_hashtag_followers: DataFrame) -> DataFrame:
+    """Per hashtag, its users and the sum of their followers, each user once.
+
+    A user's followers are the known count of the latest day, over all the
+    user's tweets; 0 if none is known.
+    """
+    followers = user_hashtag_followers.groupBy("user_id").agg(
+        F.coalesce(F.pmod(F.max("latest"), F.lit(2**31)), F.lit(0)).alias("followers")
+    )
+    return (
+        user_hashtag_followers.where(F.col("hashtag").isNotNull())
+        .join(followers, "user_id")
+        .groupBy("hashtag")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.sum("followers").cast("bigint").alias("reach"))
+    )
+
+
+def first_uses(tweets_with_created_at: DataFrame, known_hashtags: DataFrame) -> DataFrame:
+    """When each user first used each hashtag that ``known_hashtags`` does not hold."""
+    used = tweets_with_created_at.where(F.col("user_id") != F.lit("")).select(
+        "user_id", created_at_timestamp(F.col("created_at")).alias("first_use"), F.explode("hashtags").alias("hashtag")
+    )
+    return (
+        used.where(F.col("first_use").isNotNull())
+        .groupBy("hashtag", "user_id")
+        .agg(F.min("first_use").alias("first_use"))
+        .join(known_hashtags.select("hashtag"), "hashtag", "left_anti")
+    )
+
+
+def influencers(first_uses: DataFrame, user_activity: DataFrame) -> DataFrame:
+    """Users who introduced hashtags, with how many others took these up.
+
+    A hashtag's introducers used it in the first second of its use; all its
+    other users adopted it.
+    """
+    per_second = first_uses.groupBy("hashtag", "first_use").agg(F.count(F.lit(1)).alias("n"))
+    origin = per_second.groupBy("hashtag").agg(
+        F.min("first_use").alias("first_use"), (F.sum("n") - F.min_by("n", "first_use")).alias("n_adopters")
+    )
+    return (
+        first_uses.join(origin, ["hashtag", "first_use"])
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n_hashtags"), F.sum("n_adopters").cast("bigint").alias("n_adoptions"))
+        .join(user_activity.select("user_id", "user_name"), "user_id")
+        .select("user_id", "user_name", "n_hashtags", "n_adoptions")
+    )

@@ -1,43 +1,44 @@
-"""Publishing the six result tables, in full or one new day at a time.
+"""Publishing the six result tables: in full, one by one, or a day at a time.
 
-``publish_all`` parses the input once: the canonical tweets (and the quarantined
-lines) are written first, and every table is computed from that columnar copy.
-Only after ingest has finished are the published tables replaced, each with a
-static overwrite so nothing of an earlier run survives. Any failure propagates.
+Lines are parsed once, into a columnar copy that holds the canonical tweets and
+the quarantined lines; every table is computed from the tweets in it. A run's
+tables become visible together, once all of them are written (see ``store``).
 
-``incremental_publish_day`` folds one new daily file into a published state and
-writes the result as a new state folder; it never writes into the folder it
-reads. Besides the six tables a state keeps the full per-day hashtag counts
+Besides the six tables a published state keeps the full per-day hashtag counts
 (``daily_hashtag_counts``), the full totals (``hashtag_counts``) and the list of
-included ``days``, so the overall ranking is recomputed from complete counts and
-a day cannot be added twice.
+included ``days``, so a new day can be added from complete counts, and only once.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
-from tagloom.operators import merges
 from tagloom.operators import ingest as ing
-from tagloom.operators.ingest import ingest_tweets
+from tagloom.operators import merges
 from tagloom.operators.rankings import daily_top_hashtags, top_hashtags
 from tagloom.plans import store
 from tagloom.schemas import PUBLISHED, RANKING_DEPTH
 
-
 # Independent table writes submitted at once.
 _CONCURRENT_WRITES = 4
 
+# The column that holds or implies how many tweets or uses a row stands for.
+_COUNTED = {
+    "user_activity": "n_tweets", "language_activity": "n_tweets", "user_hashtags": "size(hashtags)",
+    "hashtag_users": "n_uses", "top_hashtags": "n_uses", "daily_top_hashtags": "n_uses",
+}
+
 
 def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFrame]:
-    """The six published tables plus the state kept for incremental runs."""
-    occ = agg.hashtag_occurrences(tweets)
-    daily = agg.daily_hashtag_counts(occ)
+    """The six published tables plus the state kept for adding days."""
+    daily = agg.daily_hashtag_counts(agg.hashtag_occurrences(tweets))
     totals = merges.hashtag_totals_from_daily(daily)
     return {
         "user_activity": agg.user_activity(tweets),
@@ -52,115 +53,179 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
     }
 
 
-def _write_all(tables: dict[str, DataFrame], target: str) -> None:
-    """Write independent tables as concurrent Spark jobs.
-
-    Each write is its own job; submitting them together lets the scheduler
-    fill the cluster with the tasks of several small jobs at once instead of
-    waiting on each job's last task. The first failure is raised.
-    """
-    if not tables:
-        return
-    with ThreadPoolExecutor(max_workers=min(len(tables), _CONCURRENT_WRITES)) as pool:
-        futures = [pool.submit(store.write_table, df, target, name) for name, df in tables.items()]
-        for f in futures:
-            f.result()
-
-
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], target: str, k: int) -> DataFrame:
-    """Write every table. The per-day hashtag counts are written with the
-    other independent tables; the totals, the overall ranking and (unless
-    given) the per-day rankings are then derived from that written table
-    instead of recounting the tweets."""
-    tables = dict(tables)
-    daily_ranking = tables.pop("daily_top_hashtags", None)
-    for name in ("hashtag_counts", "top_hashtags"):
-        tables.pop(name, None)
-    _write_all(tables, target)
-    daily = store.read_table(spark, target, "daily_hashtag_counts")
-    second = {"hashtag_counts": merges.hashtag_totals_from_daily(daily)}
-    second["daily_top_hashtags"] = daily_ranking if daily_ranking is not None else daily_top_hashtags(daily, k)
-    _write_all(second, target)
-    totals = store.read_table(spark, target, "hashtag_counts")
-    store.write_table(top_hashtags(totals.select("hashtag", "n_uses"), k), target, "top_hashtags")
+def _stage(tables: dict[str, DataFrame], root: str) -> dict[str, list[str]]:
+    """Write independent tables as concurrent Spark jobs, so that the tasks of
+    several small jobs fill the cluster together. The first failure is raised."""
     with ThreadPoolExecutor(max_workers=_CONCURRENT_WRITES) as pool:
-        sizes = list(pool.map(lambda name: store.read_table(spark, target, name).count(), PUBLISHED))
-    return spark.createDataFrame(list(zip(PUBLISHED, sizes)), "table_name string, n_rows bigint")
+        staged = {name: pool.submit(store.stage_table, df, root, name) for name, df in tables.items()}
+        return {name: folders.result() for name, folders in staged.items()}
 
 
-def ingest_to_tables(spark: SparkSession, lines: DataFrame, target: str) -> None:
-    """Parse ``lines`` once and replace the canonical ``tweets`` table
-    (partitioned by day) and the ``quarantine`` side table under ``target``.
+def _stage_results(spark: SparkSession, tweets: DataFrame, root: str, k: int) -> dict[str, list[str]]:
+    """Write all result tables. Hashtag totals and rankings are derived from the
+    written per-day counts instead of counting the tweets again."""
+    tables = result_tables(tweets, k)
+    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags"):
+        del tables[name]
+    staged = _stage(tables, root)
+    daily = store.read_folders(spark, root, "daily_hashtag_counts", staged["daily_hashtag_counts"])
+    staged |= _stage(
+        {"hashtag_counts": merges.hashtag_totals_from_daily(daily), "daily_top_hashtags": daily_top_hashtags(daily, k)}, root
+    )
+    return staged | _stage_overall_ranking(spark, root, staged["hashtag_counts"], k)
+
+
+def _stage_overall_ranking(spark: SparkSession, root: str, counts: list[str], k: int) -> dict[str, list[str]]:
+    totals = store.read_folders(spark, root, "hashtag_counts", counts)
+    return _stage({"top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k)}, root)
+
+
+def _stage_lines(spark: SparkSession, lines: DataFrame, root: str) -> dict[str, list[str]]:
+    """Parse ``lines`` once and write the result where it is parsed, without a
+    shuffle. Tweets and dropped lines get folders of their own for each day."""
+    folder = store.new_folder("ingest")
+    path = os.path.join(root, folder)
+    parsed = ing.parsed_for_reuse(lines)
+    kept = ["tweet_id", "lang", "user_id", "user_name", "hashtags"]
+    parsed.select(
+        *[F.col(f"rec.{c}").alias(c) for c in kept], "file_name", "line_no", "line",
+        F.col("rec.reason").alias("reason"), F.col("rec.reason").isNull().alias("valid"), "day",
+    ).write.partitionBy("valid", "day").parquet(path)
+    written = spark.read.schema("valid boolean, day date").parquet(path)
+    return {
+        "tweets": store.day_folders(written.where("valid"), f"{folder}/valid=true"),
+        "quarantine": store.day_folders(written.where("NOT valid"), f"{folder}/valid=false"),
+    }
+
+
+def ingest_to_tables(spark: SparkSession, lines: DataFrame, root: str) -> None:
+    """Replace the canonical ``tweets`` and the ``quarantine`` table under ``root``."""
+    store.publish_folders(spark, root, _stage_lines(spark, lines, root), dropped=("days",))
 
-    The parse result is persisted for the two writes, without the raw text of
-    valid lines; blocks lost with an executor are recomputed from the lines.
+
+def publish_all(spark: SparkSession, lines: DataFrame, root: str, k: int = RANKING_DEPTH) -> DataFrame:
+    """Ingest ``lines`` once and replace all tables under ``root`` together.
+
+    Returns ``(table_name, n_rows)`` for the six tables.
     """
-    parsed = ing.parsed_for_reuse(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tweets = parsed.where(F.col("rec.reason").isNull()).select(
-            F.col("rec.tweet_id").alias("tweet_id"), "day", F.col("rec.lang").alias("lang"),
-            F.col("rec.user_id").alias("user_id"), F.col("rec.user_name").alias("user_name"),
-            F.col("rec.hashtags").alias("hashtags"),
-        )
-        bad = parsed.where(F.col("rec.reason").isNotNull()).select(
-            "file_name", "line_no", "line", F.col("rec.reason").alias("reason")
-        )
-        store.write_table(tweets, target, "tweets")
-        store.write_table(bad, target, "quarantine")
-    finally:
-        parsed.unpersist()
+    staged = _stage_lines(spark, lines, root)
+    tweets = store.read_folders(spark, root, "tweets", staged["tweets"])
+    store.publish_folders(spark, root, staged | _stage_results(spark, tweets, root, k))
+    return published_sizes(spark, root)
 
 
-def publish_all(spark: SparkSession, lines: DataFrame, target: str, k: int = RANKING_DEPTH) -> DataFrame:
-    """Ingest ``lines`` once and replace the six tables under ``target``.
+def publish_tables(
+    spark: SparkSession, tweets: DataFrame, root: str, names: Iterable[str] = tuple(PUBLISHED), k: int = RANKING_DEPTH
+) -> None:
+    """Recompute the named result tables from ``tweets`` and replace only those.
 
-    Ingest writes the canonical ``tweets`` and the ``quarantine`` tables first;
-    only then are the six result tables replaced, each computed from the
-    written tweets. Returns ``(table_name, n_rows)`` for the six tables.
+    Raises ``ValueError`` for an unknown name before anything is written. The
+    tables may then cover different days, so no day can be added to them until
+    ``publish_all`` has run again.
     """
-    ingest_to_tables(spark, lines, target)
-    tweets = store.read_table(spark, target, "tweets")
+    names = list(names)
+    unknown = sorted(set(names) - set(PUBLISHED))
+    if unknown:
+        raise ValueError("unknown table(s): " + ", ".join(unknown))
     tables = result_tables(tweets, k)
-    tables.pop("daily_top_hashtags")
-    return _publish(spark, tables, target, k)
+    store.publish_folders(spark, root, _stage({name: tables[name] for name in names}, root), dropped=("days",))
+
+
+def _included_days(spark: SparkSession, root: str) -> set[dt.date]:
+    return {r["day"] for r in store.read_table(spark, root, "days").select("day").collect()}
+
+
+def incremental_publish_day(spark: SparkSession, root: str, new_lines: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
+    """Add newly arrived day(s) to the tables published under ``root``.
+
+    Stored totals and new counts are merged; per-day tables only gain the new
+    days' folders. All tables change together. Raises ``ValueError`` if a day
+    is already included.
+    """
+    _, current = store.current_folders(spark, root)
+    included = _included_days(spark, root)
+    staged = _stage_lines(spark, new_lines, root)
+    new = store.read_folders(spark, root, "tweets", staged["tweets"])
+    repeated = sorted(included & {r["day"] for r in new.select("day").distinct().collect()})
+    if repeated:
+        raise ValueError("day(s) already included: " + ", ".join(str(d) for d in repeated))
+    fresh = result_tables(new, k)
+    old = store.read_tables(spark, root, fresh)
+    merged = {
+        "user_activity": merges.merge_user_activity,
+        "language_activity": merges.merge_language_activity,
+        "user_hashtags": merges.merge_user_hashtags,
+        "hashtag_users": merges.merge_hashtag_users,
+        "hashtag_counts": merges.merge_hashtag_counts,
+        "days": DataFrame.unionByName,
+    }
+    written = _stage({name: merge(old[name], fresh[name]) for name, merge in merged.items()}, root)
+    added = staged | _stage({name: fresh[name] for name in store.BY_DAY}, root)
+    written |= {name: current[name] + folders for name, folders in added.items()}
+    store.publish_folders(spark, root, written | _stage_overall_ranking(spark, root, written["hashtag_counts"], k))
+    return published_sizes(spark, root)
 
 
-def incremental_publish_day(
-    spark: SparkSession, state: str, new_lines: DataFrame, target: str, k: int = RANKING_DEPTH
-) -> DataFrame:
-    """Fold the lines of newly arrived day(s) into the state at ``state`` and
-    write the new state, all tables together, to ``target``.
+def republish_day(spark: SparkSession, root: str, day: dt.date, lines: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
+    """Replace one published day by the lines of its corrected file.
 
-    Raises ``ValueError`` if ``target`` is ``state`` or a day is already included.
+    Names, last days and lists cannot be subtracted, so the tables are computed
+    again from the stored tweets, with the other days' raw files left unread.
+    Applying a correction twice changes nothing. Raises ``ValueError`` for a day
+    never published or lines of another day.
+    """
+    if day not in _included_days(spark, root):
+        raise ValueError(f"day {day} was never published")
+    _, current = store.current_folders(spark, root)
+    staged = _stage_lines(spark, lines, root)
+    suffix = f"/day={day}"
+    if any(not folder.endswith(suffix) for folders in staged.values() for folder in folders):
+        raise ValueError(f"the corrected file holds lines of other days than {day}")
+    for name, folders in staged.items():
+        staged[name] = [folder for folder in current[name] if not folder.endswith(suffix)] + folders
+    tweets = store.read_folders(spark, root, "tweets", staged["tweets"])
+    store.publish_folders(spark, root, staged | _stage_results(spark, tweets, root, k))
+    return published_sizes(spark, root)
+
+
+def remove_tweets(spark: SparkSession, root: str, tweet_ids: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
+    """Remove every copy of the tweets named in ``tweet_ids`` from the stored
+    tweets and from all result tables; returns the tweets that stay.
+
+    Tweets without an id always stay.
     """
-    if target.rstrip("/") == state.rstrip("/"):
-        raise ValueError("the new state must be written to a different folder than the one read")
-    staging = store.new_run_dir(target, "increment")
-    try:
-        ingest_tweets(new_lines).write.mode("overwrite").parquet(staging)
-        new = spark.read.parquet(staging)
-        old_days = store.read_table(spark, state, "days")
-        repeated = [r["day"] for r in new.select("day").distinct().join(old_days, "day", "left_semi").collect()]
-        if repeated:
-            raise ValueError("day(s) already included: " + ", ".join(str(d) for d in sorted(repeated)))
-        fresh = result_tables(new, k)
-        old = {name: store.read_table(spark, state, name) for name in fresh}
-        # Earlier days keep their rankings; only the new day is ranked. The
-        # overall ranking is recomputed from the merged full counts.
-        tables = {
-            "user_activity": merges.merge_user_activity(old["user_activity"], fresh["user_activity"]),
-            "language_activity": merges.merge_language_activity(old["language_activity"], fresh["language_activity"]),
-            "user_hashtags": merges.merge_user_hashtags(old["user_hashtags"], fresh["user_hashtags"]),
-            "hashtag_users": merges.merge_hashtag_users(old["hashtag_users"], fresh["hashtag_users"]),
-            "daily_top_hashtags": old["daily_top_hashtags"].unionByName(fresh["daily_top_hashtags"]),
-            "daily_hashtag_counts": old["daily_hashtag_counts"].unionByName(fresh["daily_hashtag_counts"]),
-            "days": old["days"].unionByName(fresh["days"]),
-        }
-        return _publish(spark, tables, target, k)
-    finally:
-        store.remove_own_dir(spark, staging)
-
-
-def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    """The six published tables under ``target``."""
-    return {name: store.read_table(spark, target, name) for name in PUBLISHED}
+    named = tweet_ids.select("tweet_id").where(F.col("tweet_id") != F.lit("")).distinct()
+    folder = store.new_folder("ingest") + "/valid=true"
+    path = os.path.join(root, folder)
+    store.read_table(spark, root, "tweets").join(named, "tweet_id", "left_anti").hint("rebalance", "day").write.partitionBy(
+        "day"
+    ).parquet(path)
+    folders = store.day_folders(spark.read.schema("day date").parquet(path), folder)
+    tweets = store.read_folders(spark, root, "tweets", folders)
+    store.publish_folders(spark, root, {"tweets": folders} | _stage_results(spark, tweets, root, k))
+    return store.read_table(spark, root, "tweets")
+
+
+def read_published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six published tables under ``root``."""
+    return store.read_tables(spark, root, PUBLISHED)
+
+
+def published_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """``(table_name, n_rows)`` of the six published tables."""
+    tables = read_published(spark, root)
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_WRITES) as pool:
+        sizes = list(pool.map(lambda name: tables[name].count(), PUBLISHED))
+    return spark.createDataFrame(list(zip(PUBLISHED, sizes)), "table_name string, n_rows bigint")
+
+
+def published_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per published table its rows and the tweets or hashtag uses they stand for."""
+    report = None
+    for name, df in read_published(spark, root).items():
+        row = df.agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),
+            F.coalesce(F.sum(F.expr(_COUNTED[name])), F.lit(0)).cast("bigint").alias("n_counted"),
+        )
+        report = row if report is None else report.unionByName(row)
+    return report

@@ -1,4 +1,11 @@
-"""Typed Parquet tables in a folder: writing, reading back and replacing."""
+"""Typed Parquet tables in a folder, published as whole versions.
+
+Every write goes to a folder of its own. A small ``versions`` table, written
+last, says which folders make up each table, so readers see either all tables
+of a publishing run or none of them, and a stopped run changes nothing. Folders
+of superseded versions stay until the store's own retention removes them. One
+publisher at a time may write to a root.
+"""
 
 from __future__ import annotations
 
@@ -6,51 +13,10 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.schemas import PUBLISHED
 
-# How each stored table is laid out: per-day tables are partitioned by day so a
-# day lookup reads one folder, and every file is sorted by its key.
-LAYOUT = {
-    "user_activity": {"sort": ["user_id"]},
-    "language_activity": {"sort": ["lang"]},
-    "user_hashtags": {"sort": ["user_id"]},
-    "hashtag_users": {"sort": ["hashtag"]},
-    "top_hashtags": {"sort": ["rank"]},
-    "daily_top_hashtags": {"sort": ["rank"], "partition": ["day"]},
-    "hashtag_counts": {"sort": ["hashtag"]},
-    "daily_hashtag_counts": {"sort": ["hashtag"], "partition": ["day"]},
-    "days": {"sort": ["day"]},
-    "tweets": {"partition": ["day"]},
-    "quarantine": {"sort": ["file_name", "line_no"]},
-}
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
-def write_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace the table ``name`` under ``root`` entirely with ``df``.
-
-    Static overwrite removes every earlier partition, so days absent from the
-    new contents leave nothing behind.
-    """
-    layout = LAYOUT.get(name, {})
-    out = df
-    if layout.get("partition"):
-        # Adaptive rebalancing by the partition columns: a hot day is split into
-        # several tasks and small days are merged, so each folder gets files of
-        # the advisory size rather than one small file per task.
-        out = out.hint("rebalance", *layout["partition"])
-    if layout.get("sort"):
-        out = out.sortWithinPartitions(*layout.get("partition", []), *layout["sort"])
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if layout.get("partition"):
-        writer = writer.partitionBy(*layout["partition"])
-    writer.parquet(table_dir(root, name))
-
-
 # Column layouts of stored tables, so empty tables read back with their schema.
 SCHEMAS = {
     **PUBLISHED,
@@ -61,34 +27,90 @@ SCHEMAS = {
     "quarantine": "file_name string, line_no bigint, line string, reason string",
 }
 
+# Tables are written in the order of their key, so each file covers a range of
+# keys and a lookup skips the others. Per-day tables have a folder for each day.
+SORT = {
+    "user_activity": ["user_id"],
+    "language_activity": ["lang"],
+    "user_hashtags": ["user_id"],
+    "hashtag_users": ["hashtag"],
+    "top_hashtags": ["rank"],
+    "daily_top_hashtags": ["day", "rank"],
+    "hashtag_counts": ["hashtag"],
+    "daily_hashtag_counts": ["day", "hashtag"],
+    "days": ["day"],
+}
+BY_DAY = {"daily_top_hashtags", "daily_hashtag_counts"}
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table with its declared column order and types."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.parquet(table_dir(root, name))
-    if schema:
-        df = df.select(*[f.name for f in df.schema.fields if f.name in _names(schema)])
-        df = df.select(*_names(schema))
-    return df
+_VERSIONS = "version bigint, table_name string, folder string"
 
 
-def _names(ddl: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+def new_folder(kind: str) -> str:
+    """A fresh folder, relative to a root, for one write of ``kind``."""
+    return f"{kind}/run={uuid.uuid4()}"
 
 
-def new_run_dir(root: str, prefix: str) -> str:
-    """A fresh folder name under ``root`` for one run's intermediate files."""
-    return os.path.join(root, "_staging", f"{prefix}-{uuid.uuid4().hex}")
+def day_folders(written: DataFrame, folder: str) -> list[str]:
+    """The day folders under ``folder``; days are few, and only they are collected."""
+    return [f"{folder}/day={r['day']}" for r in written.select("day").distinct().orderBy("day").collect()]
 
 
-def remove_own_dir(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created (recursively), through the cluster's
-    file system so it works on any shared store."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
+def stage_table(df: DataFrame, root: str, name: str) -> list[str]:
+    """Write ``df`` as the table ``name`` without publishing it; returns its folders."""
+    folder = new_folder(name)
+    writer = df.orderBy(*SORT[name]).write.mode("errorifexists")
+    if name not in BY_DAY:
+        writer.parquet(os.path.join(root, folder))
+        return [folder]
+    writer.partitionBy("day").parquet(os.path.join(root, folder))
+    written = df.sparkSession.read.schema(SCHEMAS[name]).parquet(os.path.join(root, folder))
+    return day_folders(written, folder)
+
+
+def read_folders(spark: SparkSession, root: str, name: str, folders: list[str]) -> DataFrame:
+    """The rows of some folders of a table, with its declared columns."""
+    schema = spark.createDataFrame([], SCHEMAS[name])
+    if not folders:
+        return schema
+    base = os.path.join(root, folders[0].split("/")[0])
+    paths = [os.path.join(root, folder) for folder in folders]
+    return spark.read.schema(schema.schema).option("basePath", base).parquet(*paths).select(*schema.columns)
+
+
+def current_folders(spark: SparkSession, root: str) -> tuple[int, dict[str, list[str]]]:
+    """The newest complete version under ``root`` and each table's folders; version 0 is empty."""
+    path = os.path.join(root, "versions")
+    if not exists(spark, path):
+        return 0, {}
+    versions = spark.read.schema(_VERSIONS).parquet(path)
+    newest = versions.agg(F.max("version")).first()[0] or 0
+    tables: dict[str, list[str]] = {}
+    for row in versions.where(F.col("version") == newest).collect():
+        tables.setdefault(row["table_name"], []).extend([row["folder"]] if row["folder"] else [])
+    return newest, {name: sorted(folders) for name, folders in tables.items()}
+
+
+def publish_folders(spark: SparkSession, root: str, changed: dict[str, list[str]], dropped: tuple[str, ...] = ()) -> None:
+    """Make ``changed`` the current folders of its tables, all at once; other tables stay."""
+    version, tables = current_folders(spark, root)
+    tables = {name: folders for name, folders in tables.items() if name not in dropped} | changed
+    rows = [(version + 1, name, folder) for name, folders in tables.items() for folder in folders or [None]]
+    # A single file, so a version appears whole.
+    spark.createDataFrame(rows, _VERSIONS).coalesce(1).write.mode("append").parquet(os.path.join(root, "versions"))
+
+
+def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    """Tables of the newest version. Raises ``ValueError`` for one never published."""
+    _, tables = current_folders(spark, root)
+    missing = [name for name in names if name not in tables]
+    if missing:
+        raise ValueError(f"not published under {root}: {', '.join(missing)}")
+    return {name: read_folders(spark, root, name, tables[name]) for name in names}
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the newest version."""
+    return read_tables(spark, root, [name])[name]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

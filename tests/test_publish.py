@@ -36,14 +36,14 @@ def test_incremental_day_equals_full_run(spark, sf_dir, scratch):
     lines = jobs.lines(spark, sf_dir)
     earlier = select_days(lines, day_range(dt.date(2020, 3, 1), dt.date(2020, 3, 20)))
     last = select_days(lines, [dt.date(2020, 3, 21)])
-    publish.publish_all(spark, earlier, scratch + "/v1")
-    publish.incremental_publish_day(spark, scratch + "/v1", last, scratch + "/v2")
+    publish.publish_all(spark, earlier, scratch)
+    publish.incremental_publish_day(spark, scratch, last)
     full = publish.result_tables(ing.ingest_tweets(lines))
-    stored = publish.read_published(spark, scratch + "/v2")
+    stored = publish.read_published(spark, scratch)
     for name in PUBLISHED:
         assert _same(stored[name], full[name]), name
     try:
-        publish.incremental_publish_day(spark, scratch + "/v2", last, scratch + "/v3")
+        publish.incremental_publish_day(spark, scratch, last)
         raise AssertionError("adding a day twice must fail")
     except ValueError:
         pass
