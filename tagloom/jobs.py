@@ -502,7 +502,7 @@ def approx_distinct_users_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.approx_top_hashtags(agg.hashtag_occurrences(staged_tweets(spark, data_dir)))
+    return sketches.approx_top_hashtags(occurrences(spark, data_dir))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,9 +569,9 @@ def stream_daily_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark)
-    streams.stream_user_activity(_line_stream(spark, data_dir), out, ckpt)
     stored = spark.read.parquet(table_path(data_dir, "user_totals"))
-    return merges.merge_user_activity(stored, streams.read_user_activity(spark, out))
+    streams.stream_user_totals(_line_stream(spark, data_dir), stored, out, ckpt)
+    return streams.read_user_totals(stored, out)
 
 
 def stream_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:

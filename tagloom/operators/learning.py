@@ -2,8 +2,8 @@
 
 - ``language_from_hashtags``: independent-evidence classifier from hashtags
   (and the writing systems they use) to language codes, with m-estimate
-  smoothing; the per-language priors form a table with one row per code,
-  checked to be small before it is inlined into the scoring expression.
+  smoothing; only languages with evidence for a row, and the two most common
+  ones, are scored.
 - ``hashtag_embeddings``: random-indexing vectors. Each hashtag's vector is the
   sum of fixed pseudo-random sign vectors of the tags it co-occurs with,
   weighted by positive pointwise mutual information, then normalised. Cosine
@@ -31,13 +31,6 @@ from tagloom.session import shared_dir
 
 # Language codes that mean "unknown" and are predicted rather than learned.
 UNKNOWN_LANGS = ["und", ""]
-# Above this many distinct language codes the per-language table is not inlined.
-MAX_LANGUAGES = 2000
-
-
-def _row_id(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
 
 # Writing systems recognised in hashtags, as extra evidence beside the tag itself.
 SCRIPTS = {
@@ -95,55 +88,47 @@ def fit_language_model(known: DataFrame, shrinkage: float = 5.0, use_author: boo
     ``score(l) = log P(l) + sum over features of log(1 + c(l, f) / (m P(l)))``
     up to a term equal for every language; unseen pairs contribute nothing.
     """
-    per_lang = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_tweets"))
-    if per_lang.limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} language codes; the per-language table is not inlined")
-    stats = per_lang.collect()
-    total = sum(r["n_tweets"] for r in stats) or 1
-    langs = [(r["lang"], r["n_tweets"] / total) for r in sorted(stats, key=lambda r: r["lang"])]
-    priors = known.sparkSession.createDataFrame(langs, "lang string, prior double")
+    shared_dir(known.sparkSession)
+    per_lang = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n_tweets")).checkpoint()
+    total = per_lang.agg(F.sum("n_tweets")).first()[0] or 1
+    priors = per_lang.select("lang", (F.col("n_tweets") / F.lit(total)).alias("prior"))
     author = F.col("user_id") if use_author else None
     occ = known.select("lang", F.explode(_features(F.col("hashtags"), author)).alias("feature"))
     pair = occ.groupBy("feature", "lang").agg(F.count(F.lit(1)).alias("c"))
-    weights = pair.join(F.broadcast(priors), "lang").select(
-        "feature", "lang", F.log1p(F.col("c") / (F.lit(shrinkage) * F.col("prior"))).alias("w")
+    weights = pair.join(priors, "lang").select(
+        "feature", "lang", F.log("prior").alias("log_prior"),
+        F.log1p(F.col("c") / (F.lit(shrinkage) * F.col("prior"))).alias("w"),
     )
-    return {"langs": langs, "weights": weights, "use_author": use_author}
+    common = priors.orderBy(F.desc("prior"), F.desc("lang")).limit(2).collect()
+    return {"common": [(math.log(r["prior"]), r["lang"]) for r in common], "weights": weights, "use_author": use_author}
 
 
 def predict_language(model: dict, rows: DataFrame) -> DataFrame:
-    """Most likely language per row under the fitted model."""
-    langs = model["langs"]
-    if not langs:
-        return rows.select("tweet_id", "day", "user_id", "hashtags", F.lit(None).cast("string").alias("predicted_lang"),
-                           F.lit(None).cast("double").alias("log_odds"))
-    keyed = rows.withColumn("_row", _row_id(rows))
-    author = F.col("user_id") if model.get("use_author") else None
-    seen = (
-        keyed.select("_row", "hashtags", "user_id").dropDuplicates(["_row"])
-        .select("_row", F.explode(_features(F.col("hashtags"), author)).alias("feature"))
+    """Most likely language per row under the fitted model.
+
+    Evidence never counts against a language, so the best two are among those
+    with evidence for the row and the two most common overall.
+    """
+    author = F.col("user_id") if model["use_author"] else None
+    evidence = (
+        rows.select("user_id", "hashtags").distinct()
+        .select("user_id", "hashtags", F.explode(_features(F.col("hashtags"), author)).alias("feature"))
         .join(model["weights"], "feature")
-        .groupBy("_row", "lang")
-        .agg(F.sum("w").alias("w"))
-        .groupBy("_row")
-        .agg(F.map_from_entries(F.collect_list(F.struct("lang", "w"))).alias("seen"))
-    )
-    scored = keyed.join(seen, "_row", "left")
-    table = F.array(*[F.struct(F.lit(code).alias("lang"), F.lit(math.log(p)).alias("log_prior")) for code, p in langs])
-    scores = F.transform(
-        table,
-        lambda l: F.struct(
-            (l["log_prior"] + F.coalesce(F.col("seen")[l["lang"]], F.lit(0.0))).alias("score"),
-            l["lang"].alias("lang"),
-        ),
+        .groupBy("user_id", "hashtags", "lang")
+        .agg((F.first("log_prior") + F.sum("w")).alias("score"))
+        .groupBy("user_id", "hashtags")
+        .agg(F.sort_array(F.collect_list(F.struct("score", "lang")), asc=False).alias("seen"))
     )
-    ranked = F.sort_array(scores, asc=False)
-    best = ranked[0]
-    second = F.when(F.size(ranked) > 1, ranked[1]["score"])
-    return scored.select(
+    kind = "array<struct<score:double,lang:string>>"
+    common = F.array(*[F.struct(F.lit(p).alias("score"), F.lit(code).alias("lang")) for p, code in model["common"]]).cast(kind)
+    seen = F.coalesce("seen", F.array().cast(kind))
+    unseen = F.filter(common, lambda c: ~F.exists(seen, lambda e: e["lang"] == c["lang"]))
+    ranked = F.sort_array(F.concat(seen, unseen), asc=False)
+    best, second = F.get(ranked, F.lit(0)), F.get(ranked, F.lit(1))
+    return rows.join(evidence, ["user_id", "hashtags"], "left").select(
         "tweet_id", "day", "user_id", "hashtags",
         best["lang"].alias("predicted_lang"),
-        F.coalesce(best["score"] - second, F.lit(0.0)).alias("log_odds"),
+        F.when(best.isNotNull(), F.coalesce(best["score"] - second["score"], F.lit(0.0))).alias("log_odds"),
     )
 
 

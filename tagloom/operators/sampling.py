@@ -26,11 +26,12 @@ def keep_with_probability(fraction: float, seed: int, *identity: str) -> Column:
 def sample_tweets(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each valid tweet kept independently with probability ``fraction``.
 
-    The sample is drawn on the raw lines' identity (file and line number)
-    before parsing, so only the sampled lines are parsed, a repeated line is
-    two independent draws and reruns give the same rows.
+    The sample is drawn before parsing from a line's file, number and text, so
+    only the sampled lines are parsed and reruns give the same rows. A repeated
+    line is two independent draws where lines are numbered; raw daily files have
+    no numbers, so there its copies are kept or left together.
     """
-    chosen = lines.where(keep_with_probability(fraction, seed, "file_name", "line_no"))
+    chosen = lines.where(keep_with_probability(fraction, seed, "file_name", "line_no", "line"))
     parsed = parse_lines(chosen).where(F.col("rec.reason").isNull())
     return parsed.select(
         F.col("rec.tweet_id").alias("tweet_id"),

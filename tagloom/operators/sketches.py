@@ -2,15 +2,16 @@
 
 Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which combine
 per task before the shuffle and can be unioned across runs. Quantiles use the
-Greenwald-Khanna summary of ``percentile_approx``. Heavy hitters use mergeable
-per-partition frequency summaries with a proven error bound.
+Greenwald-Khanna summary of ``percentile_approx``. Heavy hitters use Spark's
+frequent-items sketch with a proven error bound.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 # log2 of the HLL bucket count: 2^14 buckets give about 0.8% standard error.
 HLL_LG_K = 14
@@ -36,24 +37,24 @@ def approx_distinct_users_per_day(tweets: DataFrame) -> DataFrame:
 def approx_top_hashtags(occurrences: DataFrame, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Hashtags used at least ``support`` of the time, with estimated counts.
 
-    The total N is counted first (one small action); then each input
-    partition keeps only the tags whose local count exceeds
-    ``error`` times its local size (at most 1/error tags per partition); summing
-    those local counts underestimates a tag by at most ``error * N``. Tags whose
-    estimate reaches ``(support - error) * N`` are reported, which includes every
-    tag at or above ``support`` and none below ``support - error``.
+    One frequent-items sketch is merged from the tasks' sketches, each of a size
+    set by ``error`` alone. Its estimates exceed a true count by at most
+    ``error / 2`` of all occurrences and are never below it. Tags estimated at
+    ``support - error / 2`` or more are reported, which includes every tag at or
+    above ``support`` and none below ``support - error``.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    local = occurrences.select("hashtag", F.spark_partition_id().alias("_part"))
-    local_counts = local.groupBy("_part", "hashtag").agg(F.count(F.lit(1)).alias("n"))
-    # Each input partition's size, from the same counts (one task per partition's tags).
-    sized = local_counts.withColumn("part_n", F.sum("n").over(Window.partitionBy("_part")))
-    kept = sized.where(F.col("n") > F.lit(error) * F.col("part_n"))
-    estimates = kept.groupBy("hashtag").agg(F.sum("n").cast("bigint").alias("n_uses_estimate"))
-    total = occurrences.count()
-    return estimates.where(F.col("n_uses_estimate") >= F.lit((support - error) * total)).select(
-        "hashtag", "n_uses_estimate"
+    # The sketch's error is 3.5 over its table size, a power of two filled to three quarters.
+    tracked = 3 * 2 ** math.ceil(math.log2(7 / error)) // 4
+    most = math.ceil(1 / (support - error))
+    summary = occurrences.agg(
+        F.expr(f"approx_top_k(hashtag, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    return (
+        summary.select("total", F.inline("top").alias("hashtag", "n_uses_estimate"))
+        .where(F.col("n_uses_estimate") >= F.lit(support - error / 2) * F.col("total"))
+        .select("hashtag", "n_uses_estimate")
     )
 
 

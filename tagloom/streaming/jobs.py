@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
+from tagloom.operators.merges import merge_user_activity
 from tagloom.operators.rankings import daily_top_hashtags
-from tagloom.functions.created_at import created_at_timestamp, utc_instant, utc_wall_clock
+from tagloom.functions.created_at import created_at_hour, created_at_timestamp, utc_instant
 from tagloom.schemas import LINES, RANKING_DEPTH, TWEET_COLUMNS
 from tagloom.plans.store import exists
 from tagloom.streaming import changelog
@@ -166,13 +167,33 @@ def read_language_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return changelog.read_latest(spark, out_dir, "lang string, n_tweets bigint", ["lang"])
 
 
-def stream_user_activity(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Running per-user counts with the latest day's greatest name."""
-    tweets = ing.ingest_tweets(lines)
-    running = tweets.groupBy("user_id").agg(
+def _running_user_activity(lines: DataFrame) -> DataFrame:
+    return ing.ingest_tweets(lines).groupBy("user_id").agg(
         F.max(F.struct("day", "user_name")).alias("latest"), F.count(F.lit(1)).alias("n_tweets")
     ).select("user_id", F.col("latest.user_name").alias("user_name"), F.col("latest.day").alias("last_day"), "n_tweets")
-    _keyed_totals(running, out_dir, checkpoint)
+
+
+def stream_user_activity(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Running per-user counts with the latest day's greatest name."""
+    _keyed_totals(_running_user_activity(lines), out_dir, checkpoint)
+
+
+def stream_user_totals(lines: DataFrame, stored: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Upsert the stored user totals: each micro-batch saves the new totals of
+    the users it changed. They are built from the unchanged ``stored`` totals and
+    the stream's own running counts, so a replayed batch adds nothing twice."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = stored.join(batch.select("user_id"), "user_id", "left_semi")
+        changelog.write_batch(merge_user_activity(before, batch), batch_id, out_dir)
+
+    _run(_running_user_activity(lines), checkpoint, sink, "update")
+
+
+def read_user_totals(stored: DataFrame, out_dir: str) -> DataFrame:
+    """The current totals of every user, changed by the stream or not."""
+    changed = read_user_activity(stored.sparkSession, out_dir)
+    return changed.unionByName(stored.join(changed, "user_id", "left_anti").select(*changed.columns))
 
 
 def read_user_activity(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -184,20 +205,30 @@ def read_user_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_hourly_hashtag_windows(
     lines: DataFrame, out_dir: str, checkpoint: str, lateness: str = "2 hours"
 ) -> None:
-    """Hourly hashtag counts by creation time; a window is written once the
-    stream's event time has passed its end by ``lateness``. Occurrences that
-    arrive after their window closed are left out, by design of the allowance."""
+    """Hourly hashtag counts by creation time, written once the stream has passed
+    the end of their file's day by ``lateness``.
+
+    Event time is the creation time kept within the file's day, so a wrong date
+    in a tweet neither closes the windows of later files nor loses the tweet.
+    Files that arrive after their day closed are left out, by design of the
+    allowance."""
     tweets = ing.ingest_tweets_with_created_at(lines)
-    occ = tweets.select(utc_instant(created_at_timestamp(F.col("created_at"))).alias("ts"),
-                        F.explode("hashtags").alias("hashtag")).where(F.col("ts").isNotNull())
+    created = created_at_timestamp(F.col("created_at"))
+    midnight = F.unix_date("day").cast("bigint") * 86400
+    seen = F.greatest(F.least(utc_instant(created), F.timestamp_seconds(midnight + 86399)), F.timestamp_seconds(midnight))
+    occ = tweets.where(created.isNotNull()).select(
+        seen.alias("seen"), created_at_hour(F.col("created_at")).alias("hour"), F.explode("hashtags").alias("hashtag")
+    )
     windows = (
-        occ.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "1 hour"), "hashtag")
+        occ.withWatermark("seen", lateness)
+        .groupBy(F.window("seen", "1 day"), "hour", "hashtag")
         .agg(F.count(F.lit(1)).alias("n_uses"))
-        .select(utc_wall_clock(F.col("window.start")).alias("hour"), "hashtag", "n_uses")
+        .select("hour", "hashtag", "n_uses")
     )
     _run(windows, checkpoint, lambda batch, batch_id: changelog.write_batch(batch, batch_id, out_dir), "append")
 
 
 def read_hourly_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.read_appended(spark, out_dir, "hour timestamp_ntz, hashtag string, n_uses bigint")
+    """Counts per hour over all closed days; an hour's late tweets come with later days."""
+    closed = changelog.read_appended(spark, out_dir, "hour timestamp_ntz, hashtag string, n_uses bigint")
+    return closed.groupBy("hour", "hashtag").agg(F.sum("n_uses").cast("bigint").alias("n_uses"))

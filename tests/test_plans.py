@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom import jobs
 from tagloom.operators import ingest as ing
+from tagloom.plans import publish, store
 from tagloom.sources.lines import day_range, read_daily_files, read_days, select_days
 
 
@@ -16,6 +18,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _computed(spark, sf_dir, name):
+    """A job's result as computed from the lines, before it is stored."""
+    tweets = jobs.tweets(spark, sf_dir)
+    tables = {"ingest_tweets": tweets} | publish.result_tables(tweets)
+    return tables[name] if name in tables else getattr(jobs, name)(spark, sf_dir)
+
+
 @pytest.fixture(autouse=True)
 def no_cached_plans(spark):
     # Cached results of other tests would replace the plans under inspection.
@@ -25,7 +34,7 @@ def no_cached_plans(spark):
 @pytest.mark.parametrize("name", ["ingest_tweets", "user_activity", "hashtag_users", "daily_top_hashtags",
                                   "top_hashtags", "hashtag_cooccurrence", "dedup_tweets"])
 def test_one_parse_and_no_python(spark, sf_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, sf_dir))
+    plan = _plan(_computed(spark, sf_dir, name))
     assert plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
@@ -33,16 +42,16 @@ def test_one_parse_and_no_python(spark, sf_dir, name):
 def test_partial_aggregation_before_shuffle(spark, sf_dir):
     plan = _plan(jobs.hashtag_counts(spark, sf_dir))
     assert "partial_count" in plan
-    plan = _plan(jobs.user_activity(spark, sf_dir))
+    plan = _plan(_computed(spark, sf_dir, "user_activity"))
     assert "HashAggregate" in plan and "partial_count" in plan
 
 
 def test_bounded_top_k(spark, sf_dir):
-    assert "TakeOrderedAndProject" in _plan(jobs.top_hashtags(spark, sf_dir))
+    assert "TakeOrderedAndProject" in _plan(_computed(spark, sf_dir, "top_hashtags"))
 
 
 def test_group_limit_on_both_sides(spark, sf_dir):
-    plan = _plan(jobs.daily_top_hashtags(spark, sf_dir))
+    plan = _plan(_computed(spark, sf_dir, "daily_top_hashtags"))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
 
 
@@ -70,3 +79,17 @@ def test_raw_daily_files_give_the_same_tweets(spark, sf_dir, scratch):
     assert {r["file_name"] for r in picked.select("file_name").distinct().collect()} == {"tweet_02_03_2020.nljson"}
     with pytest.raises(Exception):
         read_days(spark, scratch, [dt.date(2020, 3, 3)]).count()
+
+
+def test_stored_files_cover_separate_key_ranges(spark, scratch):
+    conf = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(conf, "false")
+    try:
+        df = spark.range(1000).select(F.format_string("%04d", "id").alias("lang"), F.col("id").alias("n_tweets"))
+        store.publish_folders(spark, scratch, {"language_activity": store.stage_table(df, scratch, "language_activity")})
+    finally:
+        spark.conf.set(conf, "true")
+    stored = store.read_table(spark, scratch, "language_activity").groupBy(F.input_file_name())
+    ranges = sorted((r["low"], r["high"]) for r in stored.agg(F.min("lang").alias("low"), F.max("lang").alias("high")).collect())
+    assert len(ranges) > 1
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))

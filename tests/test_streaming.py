@@ -1,11 +1,14 @@
 """Streaming jobs: many micro-batches, lines out of order, and a restart in
 the middle must end with the batch results, each line counted once."""
 
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import lines_df, rows
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
@@ -107,3 +110,34 @@ def test_hourly_windows_never_exceed_exact_counts(spark, landing):
     joined = got.join(exact.withColumnRenamed("n_uses", "exact"), ["hour", "hashtag"], "left")
     assert joined.where(F.col("exact").isNull() | (F.col("n_uses") > F.col("exact"))).count() == 0
     assert got.groupBy("hour", "hashtag").count().where("count > 1").count() == 0
+
+
+def test_hourly_windows_are_whole_whatever_dates_the_posts_claim(spark, scratch):
+    # Posts made up for the test, one of them dated 2038 and one days late.
+    def post(created, tag):
+        return json.dumps({"created_at": created, "user": {"id": 1}, "entities": {"hashtags": [{"text": tag}]}})
+
+    times = {
+        1: ["Sun Mar 01 23:10:00 +0000 2020", "Fri Jan 01 05:00:00 +0000 2038"],
+        2: ["Mon Mar 02 08:00:00 +0000 2020", "Sun Mar 01 23:50:00 +0000 2020"],
+        3: ["Tue Mar 03 09:00:00 +0000 2020"],
+    }
+    for day, created in times.items():
+        lines = lines_df(spark, {f"tweet_0{day}_03_2020.nljson": [post(c, "a") for c in created]})
+        lines.coalesce(1).write.mode("append").parquet(scratch + "/in")
+        streams.stream_hourly_hashtag_windows(streams.line_stream(spark, scratch + "/in"), scratch + "/out", scratch + "/ckpt")
+    assert rows(streams.read_hourly_windows(spark, scratch + "/out")) == sorted([
+        (dt.datetime(2020, 3, 1, 23), "a", 2), (dt.datetime(2038, 1, 1, 5), "a", 1), (dt.datetime(2020, 3, 2, 8), "a", 1),
+    ], key=repr)
+
+
+def test_user_totals_are_saved_with_every_batch(spark, scratch):
+    stored = spark.createDataFrame(
+        [("1", "feb", dt.date(2020, 2, 9), 5), ("2", "idle", dt.date(2020, 2, 8), 3)],
+        "user_id string, user_name string, last_day date, n_tweets bigint")
+    for day in (1, 2):
+        lines = lines_df(spark, {f"tweet_0{day}_03_2020.nljson": [json.dumps({"user": {"id": 1, "name": f"n{day}"}})]})
+        lines.coalesce(1).write.mode("append").parquet(scratch + "/in")
+        streams.stream_user_totals(streams.line_stream(spark, scratch + "/in"), stored, scratch + "/out", scratch + "/ckpt")
+        assert rows(streams.read_user_totals(stored, scratch + "/out")) == [
+            ("1", f"n{day}", dt.date(2020, 3, day), 5 + day), ("2", "idle", dt.date(2020, 2, 8), 3)]
