@@ -102,15 +102,21 @@ def bag_from_counts(long_form: DataFrame, key: str, item: str, n: str = "n_uses"
 
 def user_hashtags(tweets: DataFrame) -> DataFrame:
     """Per user with hashtags, every occurrence, sorted in code-point order."""
-    long_form = user_hashtag_counts(hashtag_occurrences(tweets))
-    return bag_from_counts(long_form, "user_id", "hashtag").select(
-        "user_id", F.col("bag").alias("hashtags")
-    )
+    return user_hashtag_lists(user_hashtag_counts(hashtag_occurrences(tweets)))
+
+
+def user_hashtag_lists(user_hashtag_counts: DataFrame) -> DataFrame:
+    """``user_hashtags`` from its long form."""
+    return bag_from_counts(user_hashtag_counts, "user_id", "hashtag").select("user_id", F.col("bag").alias("hashtags"))
 
 
 def hashtag_users(tweets: DataFrame) -> DataFrame:
     """Per hashtag, its occurrence count and the author name of each occurrence."""
-    long_form = hashtag_user_counts(hashtag_occurrences(tweets))
-    return bag_from_counts(long_form, "hashtag", "user_name").select(
-        "hashtag", F.col("n_total").alias("n_uses"), F.col("bag").alias("user_names")
+    return hashtag_user_lists(hashtag_user_counts(hashtag_occurrences(tweets)))
+
+
+def hashtag_user_lists(hashtag_user_counts: DataFrame) -> DataFrame:
+    """``hashtag_users`` from its long form."""
+    return bag_from_counts(hashtag_user_counts, "hashtag", "user_name").select(
+        "hashtag", F.col("n_total").cast("bigint").alias("n_uses"), F.col("bag").alias("user_names")
     )

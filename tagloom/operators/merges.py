@@ -75,3 +75,9 @@ def hashtag_totals_from_daily(daily_counts: DataFrame) -> DataFrame:
     return daily_counts.groupBy("hashtag").agg(
         F.sum("n_uses").cast("bigint").alias("n_uses"), F.max("day").alias("last_day")
     )
+
+
+def merge_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Long-form occurrence counts add per key, whatever its columns."""
+    keys = [c for c in stored.columns if c != "n_uses"]
+    return stored.unionByName(new).groupBy(*keys).agg(F.sum("n_uses").cast("bigint").alias("n_uses"))

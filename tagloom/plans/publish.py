@@ -4,9 +4,10 @@ Lines are parsed once, into a columnar copy that holds the canonical tweets and
 the quarantined lines; every table is computed from the tweets in it. A run's
 tables become visible together, once all of them are written (see ``store``).
 
-Besides the six tables a published state keeps the full per-day hashtag counts
-(``daily_hashtag_counts``), the full totals (``hashtag_counts``) and the list of
-included ``days``, so a new day can be added from complete counts, and only once.
+Besides the six tables a published state keeps the full hashtag counts by day, by
+user and by author name, their totals, and the list of included ``days``, so a new
+day is added to complete counts, and only once. Whole lists are built from the
+counts and never taken apart again.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ _COUNTED = {
 
 def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFrame]:
     """The six published tables plus the state kept for adding days."""
-    daily = agg.daily_hashtag_counts(agg.hashtag_occurrences(tweets))
+    occurrences = agg.hashtag_occurrences(tweets)
+    daily = agg.daily_hashtag_counts(occurrences)
     totals = merges.hashtag_totals_from_daily(daily)
     return {
         "user_activity": agg.user_activity(tweets),
@@ -49,6 +51,8 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
         "daily_top_hashtags": daily_top_hashtags(daily, k),
         "hashtag_counts": totals,
         "daily_hashtag_counts": daily,
+        "user_hashtag_counts": agg.user_hashtag_counts(occurrences),
+        "hashtag_user_counts": agg.hashtag_user_counts(occurrences),
         "days": tweets.groupBy("day").agg(F.count(F.lit(1)).alias("n_tweets")),
     }
 
@@ -62,22 +66,30 @@ def _stage(tables: dict[str, DataFrame], root: str) -> dict[str, list[str]]:
 
 
 def _stage_results(spark: SparkSession, tweets: DataFrame, root: str, k: int) -> dict[str, list[str]]:
-    """Write all result tables. Hashtag totals and rankings are derived from the
-    written per-day counts instead of counting the tweets again."""
+    """Write all result tables. Totals, rankings and lists are derived from the
+    written counts instead of counting the tweets again."""
     tables = result_tables(tweets, k)
-    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags"):
+    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags", "user_hashtags", "hashtag_users"):
         del tables[name]
     staged = _stage(tables, root)
     daily = store.read_folders(spark, root, "daily_hashtag_counts", staged["daily_hashtag_counts"])
     staged |= _stage(
         {"hashtag_counts": merges.hashtag_totals_from_daily(daily), "daily_top_hashtags": daily_top_hashtags(daily, k)}, root
     )
-    return staged | _stage_overall_ranking(spark, root, staged["hashtag_counts"], k)
+    return staged | _stage_from_counts(spark, root, staged, k)
 
 
-def _stage_overall_ranking(spark: SparkSession, root: str, counts: list[str], k: int) -> dict[str, list[str]]:
-    totals = store.read_folders(spark, root, "hashtag_counts", counts)
-    return _stage({"top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k)}, root)
+def _stage_from_counts(spark: SparkSession, root: str, staged: dict[str, list[str]], k: int) -> dict[str, list[str]]:
+    """The overall ranking and the two list tables, from the written counts."""
+    totals, by_user, by_name = (
+        store.read_folders(spark, root, name, staged[name])
+        for name in ("hashtag_counts", "user_hashtag_counts", "hashtag_user_counts")
+    )
+    return _stage({
+        "top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k),
+        "user_hashtags": agg.user_hashtag_lists(by_user),
+        "hashtag_users": agg.hashtag_user_lists(by_name),
+    }, root)
 
 
 def _stage_lines(spark: SparkSession, lines: DataFrame, root: str) -> dict[str, list[str]]:
@@ -154,15 +166,15 @@ def incremental_publish_day(spark: SparkSession, root: str, new_lines: DataFrame
     merged = {
         "user_activity": merges.merge_user_activity,
         "language_activity": merges.merge_language_activity,
-        "user_hashtags": merges.merge_user_hashtags,
-        "hashtag_users": merges.merge_hashtag_users,
+        "user_hashtag_counts": merges.merge_counts,
+        "hashtag_user_counts": merges.merge_counts,
         "hashtag_counts": merges.merge_hashtag_counts,
         "days": DataFrame.unionByName,
     }
     written = _stage({name: merge(old[name], fresh[name]) for name, merge in merged.items()}, root)
     added = staged | _stage({name: fresh[name] for name in store.BY_DAY}, root)
     written |= {name: current[name] + folders for name, folders in added.items()}
-    store.publish_folders(spark, root, written | _stage_overall_ranking(spark, root, written["hashtag_counts"], k))
+    store.publish_folders(spark, root, written | _stage_from_counts(spark, root, written, k))
     return published_sizes(spark, root)
 
 

@@ -22,6 +22,8 @@ SCHEMAS = {
     **PUBLISHED,
     "hashtag_counts": "hashtag string, n_uses bigint, last_day date",
     "daily_hashtag_counts": "day date, hashtag string, n_uses bigint",
+    "user_hashtag_counts": "user_id string, hashtag string, n_uses bigint",
+    "hashtag_user_counts": "hashtag string, user_name string, n_uses bigint",
     "days": "day date, n_tweets bigint",
     "tweets": "tweet_id string, day date, lang string, user_id string, user_name string, hashtags array<string>",
     "quarantine": "file_name string, line_no bigint, line string, reason string",
@@ -38,6 +40,8 @@ SORT = {
     "daily_top_hashtags": ["day", "rank"],
     "hashtag_counts": ["hashtag"],
     "daily_hashtag_counts": ["day", "hashtag"],
+    "user_hashtag_counts": ["user_id", "hashtag"],
+    "hashtag_user_counts": ["hashtag", "user_name"],
     "days": ["day"],
 }
 BY_DAY = {"daily_top_hashtags", "daily_hashtag_counts"}

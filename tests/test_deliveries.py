@@ -33,7 +33,7 @@ def test_a_stopped_run_leaves_the_earlier_version(spark, scratch, monkeypatch):
     def stop(*args):
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(publish, "_stage_overall_ranking", stop)
+    monkeypatch.setattr(publish, "_stage_from_counts", stop)
     with pytest.raises(RuntimeError):
         publish.publish_all(spark, lines_df(spark, {DAY3: [post(9, 9, "z", "c")]}), scratch)
     assert _all(spark, scratch) == before
