@@ -254,7 +254,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     target = work_dir(spark, "publish")
     publish.publish_all(spark, lines(spark, data_dir), target)
-    return requests.answer_page_requests(_requests(spark, data_dir), publish.read_published(spark, target))
+    return requests.answer_page_requests(_requests(spark, data_dir), store.read_tables(spark, target, requests.ANSWERED_FROM))
 
 
 def hashtag_request_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

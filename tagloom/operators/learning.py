@@ -132,22 +132,19 @@ def predict_language(model: dict, rows: DataFrame) -> DataFrame:
     )
 
 
-def _sign_vector(token: Column, dim: int, seed: int) -> Column:
-    """A fixed pseudo-random vector of +1/-1 entries for a token."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda i: F.when(F.pmod(F.xxhash64(F.lit(seed), token, i), F.lit(2)) == 0, F.lit(1.0)).otherwise(F.lit(-1.0)),
-    )
-
+def _sum_signs(rows: DataFrame, key: str, token: str, weight: Column, dim: int, seed: int) -> DataFrame:
+    """Per key, the unit vector of the weighted sum of its tokens' sign vectors.
 
-def _sum_vectors(weighted: DataFrame, key: str, dim: int) -> DataFrame:
-    """Element-wise sum of ``vec`` arrays per key, then unit length."""
-    parts = weighted.select(key, F.posexplode("vec").alias("i", "x")).groupBy(key, "i").agg(F.sum("x").alias("x"))
-    vec = parts.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("i", "x"))).alias("v")).select(
-        key, F.transform("v", lambda e: e["x"]).alias("vec")
-    )
+    A token's fixed pseudo-random signs are the bits of its hashes, 64 to a hash.
+    All entries are summed in one aggregation with a single row for each token.
+    """
+    hashes = [F.xxhash64(F.lit(seed + i), F.col(token)).alias(f"bits{i}") for i in range((dim + 63) // 64)]
+    bit = lambda i: F.getbit(F.col(f"bits{i // 64}"), F.lit(i % 64))
+    signed = rows.select(key, weight.alias("weight"), *hashes)
+    sums = [F.sum(F.when(bit(i) == 1, F.col("weight")).otherwise(-F.col("weight"))) for i in range(dim)]
+    summed = signed.groupBy(key).agg(F.array(*sums).alias("vec"))
     norm = F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x))
-    return vec.select(key, F.when(norm > 0, F.transform("vec", lambda x: x / norm)).otherwise(F.col("vec")).alias("vector"))
+    return summed.select(key, F.when(norm > 0, F.transform("vec", lambda x: x / norm)).otherwise(F.col("vec")).alias("vector"))
 
 
 def ppmi(cooccurrence: DataFrame) -> DataFrame:
@@ -165,20 +162,13 @@ def ppmi(cooccurrence: DataFrame) -> DataFrame:
 
 def hashtag_embeddings(cooccurrence: DataFrame, dim: int = 64, seed: int = 17) -> DataFrame:
     """One unit vector per co-used hashtag: ``hashtag, vector array<double>``."""
-    weights = ppmi(cooccurrence)
-    weighted = weights.select(
-        F.col("tag").alias("hashtag"),
-        F.transform(_sign_vector(F.col("ctx"), dim, seed), lambda s: s * F.col("pmi")).alias("vec"),
-    )
-    return _sum_vectors(weighted, "hashtag", dim)
+    weights = ppmi(cooccurrence).withColumnRenamed("tag", "hashtag")
+    return _sum_signs(weights, "hashtag", "ctx", F.col("pmi"), dim, seed)
 
 
 def user_overlap_vectors(user_hashtag_counts: DataFrame, dim: int = 32, seed: int = 29) -> DataFrame:
     """Per hashtag, the normalised random-indexing vector of its users."""
-    weighted = user_hashtag_counts.select(
-        "hashtag", F.transform(_sign_vector(F.col("user_id"), dim, seed), lambda s: s * F.log1p("n_uses")).alias("vec")
-    )
-    return _sum_vectors(weighted, "hashtag", dim)
+    return _sum_signs(user_hashtag_counts, "hashtag", "user_id", F.log1p("n_uses"), dim, seed)
 
 
 def hashtag_topic_clusters(

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from tagloom.plans.store import exists
 
 
-def write_batch(df: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Write one micro-batch's rows to its own folder, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, batch_id: int, out_dir: str, *folders: str) -> None:
+    """Write one micro-batch's rows to its own folder, replacing any earlier attempt.
+
+    Readers that filter on the columns named in ``folders`` open only what they need."""
+    df.write.mode("overwrite").partitionBy(*folders).parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
 
 def _rows(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:

@@ -55,34 +55,25 @@ def _run(query_df: DataFrame, checkpoint: str, sink, output_mode: str = "append"
 
 
 def stream_ingest(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Append valid tweets to ``out_dir/tweets`` and dropped lines to
-    ``out_dir/quarantine``, one folder per micro-batch."""
+    """Append every parsed line to ``out_dir``, one folder per micro-batch, in which
+    valid tweets and dropped lines lie apart."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = ing.parsed_for_reuse(batch).persist()
-        try:
-            tweets = parsed.where(F.col("rec.reason").isNull()).select(
-                F.col("rec.tweet_id").alias("tweet_id"), "day", F.col("rec.lang").alias("lang"),
-                F.col("rec.user_id").alias("user_id"), F.col("rec.user_name").alias("user_name"),
-                F.col("rec.hashtags").alias("hashtags"),
-            )
-            bad = parsed.where(F.col("rec.reason").isNotNull()).select(
-                "file_name", "line_no", "line", F.col("rec.reason").alias("reason")
-            )
-            changelog.write_batch(tweets, batch_id, os.path.join(out_dir, "tweets"))
-            changelog.write_batch(bad, batch_id, os.path.join(out_dir, "quarantine"))
-        finally:
-            parsed.unpersist()
+        parsed = ing.parsed_for_reuse(batch).select(
+            *[F.col(f"rec.{c}").alias(c) for c in ("tweet_id", "lang", "user_id", "user_name", "hashtags", "reason")],
+            "day", "file_name", "line_no", "line", F.col("rec.reason").isNull().alias("valid"),
+        )
+        changelog.write_batch(parsed, batch_id, out_dir, "valid")
 
     _run(lines, checkpoint, sink)
 
 
 def read_stream_tweets(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.read_appended(spark, os.path.join(out_dir, "tweets"), TWEETS_SCHEMA).select(*TWEET_COLUMNS)
+    return changelog.read_appended(spark, out_dir, f"{TWEETS_SCHEMA}, valid boolean").where("valid").select(*TWEET_COLUMNS)
 
 
 def read_stream_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return changelog.read_appended(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_SCHEMA)
+    return changelog.read_appended(spark, out_dir, f"{QUARANTINE_SCHEMA}, valid boolean").where("NOT valid").drop("valid")
 
 
 def _keyed_totals(aggregated: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -131,7 +122,7 @@ def stream_daily_rankings(lines: DataFrame, out_dir: str, checkpoint: str, k: in
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changelog.write_batch(batch, batch_id, counts_dir)
+        changelog.write_batch(batch, batch_id, counts_dir, "day")  # so that only touched days are read again
         # The days of one batch are few (bounded by the days its files cover).
         days = [r["day"] for r in changelog.read_appended(spark, os.path.join(counts_dir, f"batch_id={batch_id}"), _DAILY_COUNTS)
                 .select("day").distinct().collect()]

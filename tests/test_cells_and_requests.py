@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from tagloom import jobs
-from tagloom.plans import cells, requests
+from tagloom.plans import cells, publish, requests
 
 
 def test_cells_round_trip(spark, sf_dir, scratch):
@@ -66,7 +66,7 @@ def test_request_validation(request_df):
 
 
 def test_answers(spark, sf_dir, request_df):
-    tables = jobs._tables(spark, sf_dir)
+    tables = publish.result_tables(jobs.staged_tweets(spark, sf_dir))
     ans = requests.answer_page_requests(request_df, tables).cache()
     per = {r["request_id"]: r["n"] for r in ans.groupBy("request_id").agg(F.count("*").alias("n")).collect()}
     assert per.get(4) == 7
@@ -78,6 +78,31 @@ def test_answers(spark, sf_dir, request_df):
     assert per.get(8) == day7
 
 
+def test_list_answers_number_every_use(spark):
+    # Requests and counts made up for the test.
+    asked = spark.createDataFrame(
+        [(1, requests.USER_HASHTAGS, "7", None), (2, requests.USER_HASHTAGS, "7", None), (3, requests.USER_HASHTAGS, "8", None),
+         (4, requests.USERS_BY_HASHTAG, None, "t"), (5, requests.HASHTAG_COUNT, None, "t"), (6, requests.HASHTAG_COUNT, None, "T")],
+        "request_id bigint, route string, user_id string, hashtag string",
+    ).withColumns({"day": F.lit(None).cast("string"), "k": F.lit(None).cast("string")})
+    ranking = "rank bigint, hashtag string, n_uses bigint"
+    tables = {
+        "user_activity": spark.createDataFrame([], "user_id string, user_name string, n_tweets bigint"),
+        "language_activity": spark.createDataFrame([], "lang string, n_tweets bigint"),
+        "top_hashtags": spark.createDataFrame([], ranking),
+        "daily_top_hashtags": spark.createDataFrame([], f"day date, {ranking}"),
+        "hashtag_counts": spark.createDataFrame([("t", 6)], "hashtag string, n_uses bigint"),
+        "user_hashtag_counts": spark.createDataFrame(
+            [("7", "b", 1), ("7", "a", 2), ("7", "Z", 1), ("9", "a", 4)], "user_id string, hashtag string, n_uses bigint"),
+        "hashtag_user_counts": spark.createDataFrame(
+            [("t", "", 3), ("t", "Bo", 2), ("t", "Al", 1)], "hashtag string, user_name string, n_uses bigint"),
+    }
+    tags = [(0, "Z"), (1, "a"), (2, "a"), (3, "b")]
+    assert rows(requests.answer_page_requests(asked, tables)) == sorted(
+        [(r, i, tag, None) for r in (1, 2) for i, tag in tags]
+        + [(4, 0, "Al", None), (4, 1, "Bo", None), (4, 2, "Bo", None), (5, 0, "t", 6)], key=repr)
+
+
 def test_cells_as_bytes(spark):
     la = spark.createDataFrame([("ja", 2)], "lang string, n_tweets bigint")
     empty = {
