@@ -10,26 +10,24 @@ from tagloom.llm.staging import stored
 
 def drop_boilerplate(
     pages: DataFrame, site_col: str, text_col: str,
-    ratio: float = 0.02, min_pages: int = 5, max_share: float = 0.5,
+    ratio: float = 0.02, min_pages: int = 5,
 ) -> DataFrame:
     """The pages, in all their columns, without the boilerplate lines of their text.
 
-    A line is boilerplate on a site if more than ``ratio`` of the site's pages,
-    and at least ``min_pages`` of them, contain it; white space around a line
-    does not matter and blank lines always stay. A page of which boilerplate
-    makes up more than ``max_share`` of the characters is left as it is: it is a
-    copy of other pages, which is for near-duplicate removal to decide, rather
-    than text within a frame.
+    A line is boilerplate on a site if more than ``ratio`` of the site's distinct
+    texts, and at least ``min_pages`` of them, contain it; white space around a
+    line does not matter and blank lines always stay. Pages of one site with the
+    same text count once, so copies of a page do not make its lines boilerplate.
+    Boilerplate goes from every page, also where nothing else is left.
 
     A null text stays null and an empty one empty. Pages without a site are left
-    as they are. Repeated rows count as separate pages. Other columns are not
-    read, whatever their names.
+    as they are. Other columns are not read, whatever their names.
 
     Lines are counted as 64-bit hashes with partial sums before the shuffle, so
     a site that holds much of the data costs no task more than others. What
     comes back to the pages is one short list per site: as each of its lines
-    is on more than ``ratio`` of the pages, it has at most (mean lines of a
-    page) / ``ratio`` entries.
+    is in more than ``ratio`` of the texts, it has at most (mean lines of a
+    text) / ``ratio`` entries.
     """
     rows = pages.select(
         F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
@@ -39,7 +37,7 @@ def drop_boilerplate(
     boilerplate = stored(boilerplate_lines(rows, ratio, min_pages), "boilerplate")
     return (
         rows.join(boilerplate, "site", "left")
-        .withColumn("text", _without(F.col("text"), F.col("boilerplate"), max_share))
+        .withColumn("text", _without(F.col("text"), F.col("boilerplate")))
         .select(*[F.col("text").alias(c) if c == text_col else F.col("page")[c].alias(c) for c in pages.columns])
     )
 
@@ -48,11 +46,14 @@ def boilerplate_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFram
     """``(site, boilerplate)``: the line hashes of each site of ``rows(site, text)``
     that has any."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    # The null entry stands for the page itself, so one pass counts both.
+    # The null entry stands for the text itself, so one pass counts both.
     entries = F.concat(F.array_distinct(F.transform(lines, line_hash)), F.array(F.lit(None).cast("bigint")))
+    texts = (
+        rows.where("site IS NOT NULL AND text IS NOT NULL")
+        .select("site", F.xxhash64("text").alias("text_hash"), entries.alias("entries")).distinct()
+    )
     counts = (
-        rows.where(F.col("site").isNotNull())
-        .select("site", F.explode(F.coalesce(entries, F.array(F.lit(None).cast("bigint")))).alias("line"))
+        texts.select("site", F.explode("entries").alias("line"))
         .groupBy("site", "line").agg(F.count(F.lit(1)).alias("n_pages"))
     )
     totals = counts.where("line IS NULL").select("site", F.col("n_pages").alias("total"))
@@ -68,13 +69,12 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _without(text: Column, boilerplate: Column, max_share: float) -> Column:
+def _without(text: Column, boilerplate: Column) -> Column:
     kept = F.array_join(
         F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(boilerplate, line_hash(line)) | (F.trim(line) == "")),
         "\n",
     )
-    framed = boilerplate.isNotNull() & (F.length(kept) >= F.length(text) * F.lit(1 - max_share))
-    return F.when(framed, kept).otherwise(text)
+    return F.when(boilerplate.isNotNull(), kept).otherwise(text)
 
 
 def html_lines(html: Column) -> Column:
