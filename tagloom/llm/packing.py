@@ -13,7 +13,6 @@ and the longest document.
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,11 +24,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 SCHEMA = (
-    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+    "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"
 )
 END = b"\0\0\0\0"
 ID_BYTES = 4
+ROWS_AT_ONCE = 4096
 # Between two visible characters, a single space always begins a new piece of a
 # byte-level tokenizer, so what lies between such spaces can be encoded apart.
 WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -74,11 +74,12 @@ def pack_documents(
     docs: DataFrame, id_col: str, text_col: str, tokenizer_file: str,
     max_tokens: int = 1024, sequences_at_once: int = 1024,
 ) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence.
+    """One row per piece of a document, with its token ids and its place in a sequence.
 
-    ``start`` counts the document's ids before the piece, ``offset`` the ids
-    before it in its sequence; ``ids_crc32`` is taken over the piece's ids as
-    little-endian unsigned 32-bit numbers; ``doc_tokens`` includes the end id.
+    ``ids`` are the piece's ids as little-endian unsigned 32-bit numbers; the
+    pieces of a ``sequence_id`` joined by ``offset`` are the sequence. ``start``
+    counts the document's ids before the piece, ``offset`` the ids before it in
+    its sequence; ``doc_tokens`` includes the end id.
     Every id of every document is in exactly one piece. Null and empty texts are
     their end id alone; null ids and repeated rows are packed like others. Other
     columns are not read.
@@ -98,10 +99,11 @@ def pack_documents(
                 packer.add(doc_id, words.of_text(text))
                 if packer.waiting >= sequences_at_once * max_tokens:
                     packer.fill_sequences()
-                    yield packer.take()
+                if len(packer.placed) >= sequences_at_once:
+                    yield from packer.take()
         packer.fill_sequences()
         packer.finish()
-        yield packer.take()
+        yield from packer.take()
 
     return docs.select(id_col, text_col).mapInArrow(pack, SCHEMA)
 
@@ -169,11 +171,13 @@ class Packer:
                     self.pieces.append(tail)
             self.next_sequence += 1
 
-    def take(self) -> pa.RecordBatch:
-        columns = list(zip(*self.placed)) or [[]] * 7
-        self.placed = []
+    def take(self) -> Iterator[pa.RecordBatch]:
+        placed, self.placed = self.placed, []
         names = [field.split()[0] for field in SCHEMA.split(", ")]
-        return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
+        kinds = [pa.binary() if name == "ids" else pa.int64() for name in names]
+        for i in range(0, len(placed), ROWS_AT_ONCE):
+            columns = zip(*placed[i:i + ROWS_AT_ONCE])
+            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds)], names)
 
     def _put(self, piece: tuple, at: int, room: np.ndarray, cost: np.ndarray) -> None:
         length = len(piece[2]) // ID_BYTES
@@ -183,7 +187,7 @@ class Packer:
 
     def _place(self, piece: tuple, sequence: int, offset: int) -> None:
         doc_id, start, ids, total = piece
-        self.placed.append((doc_id, start, len(ids) // ID_BYTES, zlib.crc32(ids), total, sequence, offset))
+        self.placed.append((doc_id, start, len(ids) // ID_BYTES, ids, total, sequence, offset))
 
 
 def _cut(piece: tuple, length: int) -> tuple[tuple, tuple | None]:

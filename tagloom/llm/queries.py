@@ -45,8 +45,10 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in training sequences of at most 1024 tokens."""
-    return pack(table(spark, data_dir, "documents"))
+    """All documents in training sequences of at most 1024 tokens, with a checksum
+    of each piece's ids."""
+    return pack(table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack(documents: DataFrame) -> DataFrame:

@@ -19,3 +19,4 @@ def test_stages_over_a_folder(spark, data_root):
     assert 0 < len(left) < documents.count()
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == left
+    assert packed.where("ids IS NULL OR length(ids) != 4 * length").count() == 0

@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -37,7 +36,7 @@ def test_every_id_is_in_one_piece(spark, tokenizer_file):
         at = 0
         for r in sorted(by_doc[i], key=lambda r: r.start):
             part = np.array(ids[at:at + r.length], "<u4").tobytes()
-            assert (r.start, r.doc_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(part))
+            assert (r.start, r.doc_tokens, r.ids) == (at, len(ids), part)
             at += r.length
         assert at == len(ids)
     for pieces in by_sequence.values():
