@@ -81,9 +81,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's slot in an order that holds the sources by weight throughout."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
-    return source_mix.mix_sources(documents, "source", "doc_id")
+    """Every document, whole, with its slot in an order that holds the sources by weight throughout."""
+    return source_mix.mix_sources(table(spark, data_dir, "documents"), "source", "doc_id")
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
