@@ -8,10 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import backoff_lm, line_dedup, nearest, packing, secret_scan, simhash, source_mix, toxicity, winnowing
+from tagloom.llm import (
+    backoff_lm, filter_audit, line_dedup, merkle, nearest, packing, secret_scan, simhash, source_mix, token_counts, toxicity, winnowing,
+)
 from tagloom.llm.staging import stored
 
 TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,7 +55,19 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack(documents: DataFrame) -> DataFrame:
-    return packing.pack_documents(documents, "doc_id", "text", os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return packing.pack_documents(documents, "doc_id", "text", tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it is longer than a training sequence."""
+    return table(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+        token_counts.count_tokens(F.col("text"), tokenizer_file()).alias("n_tokens"),
+    ).withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +103,37 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all vectors to each whose id is divisible by 50."""
     return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+
+
+def filter_interplay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in all orders of application.
+
+    A: under 50 words; B: under 65% of the words are different; C: over 5% of the characters
+    are capitals A-Z; D: a sign of code or markup; E: a copy of an earlier document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words, different = filter_audit.word_counts(text)
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
+    judged = stored(table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("content"),
+        (words < 50).alias("A"), (100 * different < 65 * words).alias("B"), (100 * capitals > 5 * F.length(text)).alias("C"),
+        text.rlike("[#$%&*|]").alias("D"),
+    ), "judged-documents")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    verdicts = filter_audit.mark_repeats(judged, "doc_id", "content", "E").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(verdicts, "part", list("ABCDE"), ("good", "toxic")).withColumnsRenamed(
+        {"good_removed": "good_lost", "toxic_removed": "toxic_lost"})
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, checked against a delivery in which half of the
+    documents have lost their line breaks."""
+    delivered = F.when(id_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proofs = merkle.prove_rows(
+        table(spark, data_dir, "documents"), "source", "doc_id", ["doc_id", "source", "lang", "n_chars", "text"], {"text": delivered})
+    siblings = F.translate("proof", "*,/", "")
+    return proofs.select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
