@@ -15,22 +15,35 @@ def tokens(text):
 
 
 def brute_force(rows):
-    words, pairs = Counter(), Counter()
+    """The automaton as tables of arcs, walked word by word."""
+    seen = Counter()
     for _, text, held in rows:
         if not held:
-            t = tokens(text)
-            words.update(t)
-            pairs.update(zip([None] + t, t))
-    n, v = sum(words.values()), len(words)
+            read = (None,)
+            for w in tokens(text):
+                for k in range(len(read) + 1):
+                    seen[(*read[k:], w)] += 1
+                read = (*read, w)[-2:]
+    visits = Counter()
+    for gram, n in seen.items():
+        visits[gram[:-1]] += n
+    n, v = visits[()], sum(1 for gram in seen if len(gram) == 1)
+
+    def chance(state, w):
+        if not state:
+            return (seen[w,] + 1) / (n + v + 1)
+        if not visits[state]:
+            return chance(state[1:], w)
+        return 0.5 * seen[(*state, w)] / visits[state] + 0.5 * chance(state[1:], w)
+
     out = []
     for i, text, held in rows:
-        t = tokens(text)
-        base = score = 0.0
-        for before, w in zip([None] + t, t):
-            alone = (words[w] + 1) / (n + v + 1)
-            base += math.log10(alone)
-            score += math.log10(0.5 * pairs[before, w] / words[before] + 0.5 * alone if words[before] else alone)
-        out.append((i, held, len(t), sum(words[w] > 0 for w in t), n, base, score))
+        read, base, score = (None,), 0.0, 0.0
+        for w in tokens(text):
+            base += math.log10(chance((), w))
+            score += math.log10(chance(read, w))
+            read = (*read, w)[-2:]
+        out.append((i, held, len(tokens(text)), sum(seen[w,] > 0 for w in tokens(text)), n, base, score))
     return out
 
 
