@@ -12,17 +12,18 @@ and the longest document.
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from tagloom.llm.byte_pairs import WORDS, Vocabulary
+
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
     "sequence_id bigint, offset bigint"
@@ -30,44 +31,31 @@ SCHEMA = (
 END = b"\0\0\0\0"
 ID_BYTES = 4
 ROWS_AT_ONCE = 4096
-# Between two visible characters, a single space always begins a new piece of a
-# byte-level tokenizer, so what lies between such spaces can be encoded apart.
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-CACHED_WORDS, CACHED_CHARS = 1_000_000, 40
-
-
-class WordIds(dict):
-    """The token ids, as bytes, of words that follow a space; filled on demand
-    and emptied when full."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
 
-    def encode(self, text: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
-        return ids.tobytes()
+class Encoder:
+    """Token ids as bytes, as the ``tokenizers`` library gives them. ``tiktoken`` finds
+    the same ids faster, but refuses texts with very long runs of white space."""
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= CACHED_CHARS:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+    def __init__(self, content: str):
+        vocabulary = Vocabulary(content)
+        self.fast = tiktoken.Encoding(
+            "file", pat_str=WORDS, mergeable_ranks=vocabulary.token_bytes(), special_tokens=vocabulary.special)
+        self.library = Tokenizer.from_str(content)
 
-    def of_text(self, text: str | None) -> bytes:
+    def encode(self, text: str | None) -> bytes:
         """All ids of a text (null: none), then the end id 0."""
-        first, *rest = WORD_GAP.split(text or "")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest)) + END
+        try:
+            ids = self.fast.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+        except ValueError:
+            ids = np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return ids.astype("<u4", copy=False).tobytes() + END
 
 
 @lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
-    """The words known to this process, which it keeps from one task to the next."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
-    return WordIds(tokenizer)
+def encoder(content: str) -> Encoder:
+    """The process's encoder, which it keeps from one task to the next."""
+    return Encoder(content)
 
 
 def pack_documents(
@@ -81,22 +69,22 @@ def pack_documents(
     counts the document's ids before the piece, ``offset`` the ids before it in
     its sequence; ``doc_tokens`` includes the end id.
     Every id of every document is in exactly one piece. Null and empty texts are
-    their end id alone; null ids and repeated rows are packed like others. Other
-    columns are not read.
+    their end id alone; null ids and repeated rows are packed like others. A special
+    token's string in a text is that token. Other columns are not read.
 
     A document is cut at multiples of ``max_tokens``; of the rest, only pieces
     that fit nowhere whole are cut. All sequences are full but the last few of
     a task, whose lengths are powers of two. ``sequence_id`` is unique, not dense.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = file.read()
+        content = file.read()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(vocabulary)
+        encode = encoder(content).encode
         packer = Packer(max_tokens, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                packer.add(doc_id, words.of_text(text))
+                packer.add(doc_id, encode(text))
                 if packer.waiting >= sequences_at_once * max_tokens:
                     packer.fill_sequences()
                 if len(packer.placed) >= sequences_at_once:

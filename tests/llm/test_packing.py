@@ -1,32 +1,21 @@
-import os
 import random
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from tokenizers import Tokenizer
 
 from tagloom.llm import packing
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return os.path.join(folder, "byte_bpe_50k.json")
-
-
 def test_every_id_is_in_one_piece(spark, tokenizer_file):
     rng = random.Random(1)
-    glue = [" ", "  ", "\n ", " \n", "\t", " ", " \x1c ", "　"]
+    glue = [" ", "  ", "\n ", " \n", "\t", " ", " \x1c ", "　", "<|endoftext|>"]
     texts = ["".join(rng.choice(["don't", "été", "x1y2", "...", "日本", "word"]) + rng.choice(glue)
                      for _ in range(rng.choice([1, 30, 900, 4000]))) for _ in range(120)]
-    texts += ["", None, " ", "  a", "word " * 30_000, "x" * 9_000, "word", "word"]
+    texts += ["", None, " ", "  a", "word " * 30_000, "x" * 9_000, " " * 1_500_000 + "a", "<|endoftext|>", "word", "word"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumnRenamed("doc_id", "start")
     rows = packing.pack_documents(df.repartition(2), "start", "text", tokenizer_file, sequences_at_once=8).collect()
     plain = Tokenizer.from_file(tokenizer_file)
-    plain.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)
