@@ -29,15 +29,16 @@ def test_every_character_is_cut_like_the_library(counter):
     for code in (c for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000):
         text = "a{0} {0}1{0}{0}!{0}  b".format(chr(code))
         if token_counts.SETTLED.fullmatch(text):
-            assert counter.split(text) == [text[a:b] for _, (a, b) in counter.library_words.pre_tokenize_str(text)], hex(code)
+            assert counter.split(text) == [text[a:b] for _, (a, b) in counter.library_cut.pre_tokenize_str(text)], hex(code)
 
 
 def test_words_are_forgotten_when_too_many(counter, monkeypatch):
     monkeypatch.setattr(token_counts, "KNOWN_WORDS", 3)
-    counter.clear()
-    texts = ["one two three four five", "five six one"] * 3
-    assert [counter.count_text(text) for text in texts] == [5, 3] * 3
-    assert len(counter) <= 3
+    counter.words.clear()
+    counter.after_space.clear()
+    texts = ["one two three four five", "five,six,one"] * 3
+    assert [counter.count_text(text) for text in texts] == [5, 5] * 3
+    assert len(counter.words) <= 3 and len(counter.after_space) <= 3
 
 
 def test_empty_table(spark, tokenizer_file):
