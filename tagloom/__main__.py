@@ -49,9 +49,9 @@ def _lines(spark, path: str):
 # Read queries answered from the published tables.
 _LOOKUPS = {
     "user": lambda t, a: lookups.lookup_user(t["user_activity"], a.key),
-    "user-hashtags": lambda t, a: lookups.lookup_user_hashtags(t["user_hashtags"], a.key),
+    "user-hashtags": lambda t, a: lookups.lookup_user_hashtags(t["user_hashtag_segments"], a.key),
     "languages": lambda t, a: lookups.language_ranking(t["language_activity"]).orderBy("rank"),
-    "hashtag-users": lambda t, a: lookups.lookup_hashtag_users(t["hashtag_users"], a.key),
+    "hashtag-users": lambda t, a: lookups.lookup_hashtag_users(t["hashtag_user_segments"], a.key),
     "hashtag-count": lambda t, a: lookups.lookup_hashtag_count(t["hashtag_users"], a.key),
     "top": lambda t, a: lookups.lookup_top(t["top_hashtags"], a.k),
     "daily-top": lambda t, a: lookups.lookup_daily_top(t["daily_top_hashtags"], a.day, a.k),
@@ -115,7 +115,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             publish.incremental_publish_day(spark, args.state, lines).show(truncate=False)
     elif args.command == "lookup":
-        tables = publish.read_published(spark, args.state)
+        tables = store.read_tables(spark, args.state, [*PUBLISHED, *(stored for stored, _, _ in store.LISTS.values())])
         _LOOKUPS[args.what](tables, args).show(n=max(args.k, 20), truncate=False)
     elif args.command == "export":
         cells.export_cells(publish.read_published(spark, args.state)).write.mode("errorifexists").parquet(args.out)

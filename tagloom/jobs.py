@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
-from tagloom.operators import graph, learning, lookups, merges, reports, sampling, sketches
+from tagloom.operators import graph, learning, lookups, merges, reports, sampling, segments, sketches
 from tagloom.operators import ingest as ing
 from tagloom.operators import rankings as rk
 from tagloom.plans import cells, publish, requests, store
@@ -211,7 +211,8 @@ def lookup_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_user_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the one user's tweets reach the list: the key is filtered before grouping."""
     top = _most_active_user(_user_activity(spark, data_dir)) or ""
-    return lookups.lookup_user_hashtags(agg.user_hashtags(tweets(spark, data_dir)), top)
+    counts = agg.user_hashtag_counts(occurrences(spark, data_dir).where(F.col("user_id") == F.lit(top)))
+    return lookups.lookup_user_hashtags(segments.segmented(counts, "user_id", "hashtag"), top)
 
 
 def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +221,8 @@ def language_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_hashtag_users(spark: SparkSession, data_dir: str) -> DataFrame:
     top = _most_used_hashtag(_hashtag_counts(spark, data_dir)) or ""
-    return lookups.lookup_hashtag_users(agg.hashtag_users(tweets(spark, data_dir)), top)
+    counts = agg.hashtag_user_counts(occurrences(spark, data_dir).where(F.col("hashtag") == F.lit(top)))
+    return lookups.lookup_hashtag_users(segments.segmented(counts, "hashtag", "user_name"), top)
 
 
 def lookup_hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:

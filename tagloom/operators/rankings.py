@@ -7,7 +7,7 @@ result for k + 1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,14 +23,35 @@ def check_depth(k: int) -> int:
     return k
 
 
+def _rounded(count: Column) -> Column:
+    """A count cut to its seven leading binary digits: below it by less than 2%, and one of
+    a few thousand values however large counts get."""
+    step = F.floor(F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(count)) - 6, F.lit(0))))
+    return F.when(count > 0, count - count % step).otherwise(count).cast("bigint")
+
+
+def _last_places(counts: DataFrame, k: int, count_col: str, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """``(*group_cols, least)``: a count that at least k rows of the group reach. Groups with
+    fewer rows have none.
+
+    It comes from a histogram, to which every task sends a few thousand rows at most.
+    """
+    histogram = counts.groupBy(*group_cols, _rounded(F.col(count_col)).alias("least")).agg(F.count(F.lit(1)).alias("n_rows"))
+    reaching = F.sum("n_rows").over(Window.partitionBy(*group_cols).orderBy(F.desc("least")))
+    return histogram.withColumn("reaching", reaching).where(F.col("reaching") >= k).groupBy(*group_cols).agg(
+        F.max("least").alias("least"))
+
+
 def top_k(counts: DataFrame, k: int, count_col: str, item_col: str) -> DataFrame:
     """The k rows with the largest counts, ranked 0..k-1.
 
-    ``orderBy().limit()`` plans as a bounded top-k (each task keeps at most k
-    rows, one task merges them), so only k rows ever reach the single-partition
-    numbering window.
+    Rows below a bound on the last place are left out where they are, so the task that
+    merges the others receives about k rows, and those that tie with the last one,
+    from however many tasks.
     """
     check_depth(k)
+    least = _last_places(counts, k, count_col).select("least").scalar()
+    counts = counts.where(F.col(count_col) >= F.coalesce(least, F.lit(0)))
     order = [F.col(count_col).desc(), F.col(item_col).asc()]
     best = counts.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)) - 1
@@ -59,6 +80,15 @@ def top_k_per_group(counts: DataFrame, k: int, group_cols: list[str], count_col:
     return ranked.select(*group_cols, (F.col("_rn") - 1).cast("bigint").alias("rank"), *others)
 
 
+def deep_top_k_per_group(counts: DataFrame, k: int, group_cols: list[str], count_col: str, item_col: str) -> DataFrame:
+    """``top_k_per_group`` for few groups and a large k: only rows that reach a bound on
+    their group's last place are sent to it."""
+    check_depth(k)
+    least = F.broadcast(_last_places(counts, k, count_col, tuple(group_cols)))  # one row for each group
+    leading = counts.join(least, group_cols, "left").where(F.col(count_col) >= F.coalesce("least", F.lit(0)))
+    return top_k_per_group(leading.select(*counts.columns), k, group_cols, count_col, item_col)
+
+
 def top_hashtags(hashtag_counts: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
     """Overall hashtag ranking: rank, hashtag, n_uses."""
     return top_k(hashtag_counts.select("hashtag", "n_uses"), k, "n_uses", "hashtag").select(
@@ -68,4 +98,4 @@ def top_hashtags(hashtag_counts: DataFrame, k: int = RANKING_DEPTH) -> DataFrame
 
 def daily_top_hashtags(daily_counts: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
     """Per file day hashtag ranking: day, rank, hashtag, n_uses."""
-    return top_k_per_group(daily_counts.select("day", "hashtag", "n_uses"), k, ["day"], "n_uses", "hashtag")
+    return deep_top_k_per_group(daily_counts.select("day", "hashtag", "n_uses"), k, ["day"], "n_uses", "hashtag")

@@ -6,8 +6,8 @@ tables become visible together, once all of them are written (see ``store``).
 
 Besides the six tables a published state keeps the full hashtag counts by day, by
 user and by author name, their totals, and the list of included ``days``, so a new
-day is added to complete counts, and only once. Whole lists are built from the
-counts and never taken apart again.
+day is added to complete counts, and only once. Lists are built from the counts in
+segments, which lookups read, and are never taken apart again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
 from tagloom.operators import ingest as ing
-from tagloom.operators import merges
+from tagloom.operators import merges, segments
 from tagloom.operators.rankings import daily_top_hashtags, top_hashtags
 from tagloom.plans import store
 from tagloom.schemas import PUBLISHED, RANKING_DEPTH
@@ -69,7 +69,7 @@ def _stage_results(spark: SparkSession, tweets: DataFrame, root: str, k: int) ->
     """Write all result tables. Totals, rankings and lists are derived from the
     written counts instead of counting the tweets again."""
     tables = result_tables(tweets, k)
-    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags", "user_hashtags", "hashtag_users"):
+    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags", *store.LISTS):
         del tables[name]
     staged = _stage(tables, root)
     daily = store.read_folders(spark, root, "daily_hashtag_counts", staged["daily_hashtag_counts"])
@@ -80,15 +80,15 @@ def _stage_results(spark: SparkSession, tweets: DataFrame, root: str, k: int) ->
 
 
 def _stage_from_counts(spark: SparkSession, root: str, staged: dict[str, list[str]], k: int) -> dict[str, list[str]]:
-    """The overall ranking and the two list tables, from the written counts."""
+    """The overall ranking and the lists, from the written counts."""
     totals, by_user, by_name = (
         store.read_folders(spark, root, name, staged[name])
         for name in ("hashtag_counts", "user_hashtag_counts", "hashtag_user_counts")
     )
     return _stage({
         "top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k),
-        "user_hashtags": agg.user_hashtag_lists(by_user),
-        "hashtag_users": agg.hashtag_user_lists(by_name),
+        "user_hashtag_segments": segments.segmented(by_user, "user_id", "hashtag"),
+        "hashtag_user_segments": segments.segmented(by_name, "hashtag", "user_name"),
     }, root)
 
 
@@ -139,8 +139,13 @@ def publish_tables(
     unknown = sorted(set(names) - set(PUBLISHED))
     if unknown:
         raise ValueError("unknown table(s): " + ", ".join(unknown))
-    tables = result_tables(tweets, k)
-    store.publish_folders(spark, root, _stage({name: tables[name] for name in names}, root), dropped=("days",))
+    occurrences = agg.hashtag_occurrences(tweets)
+    tables = result_tables(tweets, k) | {
+        "user_hashtag_segments": segments.segmented(agg.user_hashtag_counts(occurrences), "user_id", "hashtag"),
+        "hashtag_user_segments": segments.segmented(agg.hashtag_user_counts(occurrences), "hashtag", "user_name"),
+    }
+    store.publish_folders(
+        spark, root, _stage({name: tables[name] for name in map(store.stored_as, names)}, root), dropped=("days",))
 
 
 def _included_days(spark: SparkSession, root: str) -> set[dt.date]:

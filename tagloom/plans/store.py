@@ -15,13 +15,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators import segments
 from tagloom.schemas import PUBLISHED
 
+_SEGMENT = "segment bigint, first_position bigint, n_items bigint, items array<string>"
+
 # Column layouts of stored tables, so empty tables read back with their schema.
 SCHEMAS = {
     **PUBLISHED,
     "hashtag_counts": "hashtag string, n_uses bigint, last_day date",
     "daily_hashtag_counts": "day date, hashtag string, n_uses bigint",
+    "user_hashtag_segments": f"user_id string, {_SEGMENT}",
+    "hashtag_user_segments": f"hashtag string, {_SEGMENT}",
     "user_hashtag_counts": "user_id string, hashtag string, n_uses bigint",
     "hashtag_user_counts": "hashtag string, user_name string, n_uses bigint",
     "days": "day date, n_tweets bigint",
@@ -34,8 +39,8 @@ SCHEMAS = {
 SORT = {
     "user_activity": ["user_id"],
     "language_activity": ["lang"],
-    "user_hashtags": ["user_id"],
-    "hashtag_users": ["hashtag"],
+    "user_hashtag_segments": ["user_id", "segment"],
+    "hashtag_user_segments": ["hashtag", "segment"],
     "top_hashtags": ["rank"],
     "daily_top_hashtags": ["day", "rank"],
     "hashtag_counts": ["hashtag"],
@@ -46,6 +51,12 @@ SORT = {
 }
 BY_DAY = {"daily_top_hashtags", "daily_hashtag_counts"}
 
+# Published lists are stored in segments and joined when they are read as tables.
+LISTS = {
+    "user_hashtags": ("user_hashtag_segments", "user_id", "hashtags"),
+    "hashtag_users": ("hashtag_user_segments", "hashtag", "user_names"),
+}
+
 _VERSIONS = "version bigint, table_name string, folder string"
 
 
@@ -106,10 +117,22 @@ def publish_folders(spark: SparkSession, root: str, changed: dict[str, list[str]
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     """Tables of the newest version. Raises ``ValueError`` for one never published."""
     _, tables = current_folders(spark, root)
-    missing = [name for name in names if name not in tables]
+    missing = [name for name in names if stored_as(name) not in tables]
     if missing:
         raise ValueError(f"not published under {root}: {', '.join(missing)}")
-    return {name: read_folders(spark, root, name, tables[name]) for name in names}
+    found = {name: read_folders(spark, root, stored_as(name), tables[stored_as(name)]) for name in names}
+    return {name: _whole_lists(df, name) if name in LISTS else df for name, df in found.items()}
+
+
+def stored_as(name: str) -> str:
+    """The stored table that holds the rows of a published one."""
+    return LISTS[name][0] if name in LISTS else name
+
+
+def _whole_lists(stored: DataFrame, name: str) -> DataFrame:
+    _, key, items = LISTS[name]
+    columns = [column.split()[0] for column in PUBLISHED[name].split(", ")]
+    return segments.joined(stored, key, items).select(*columns)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

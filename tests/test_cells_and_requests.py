@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows
 from tagloom import jobs
+from tagloom.operators import segments
 from tagloom.plans import cells, publish, requests
 
 
@@ -67,6 +68,8 @@ def test_request_validation(request_df):
 
 def test_answers(spark, sf_dir, request_df):
     tables = publish.result_tables(jobs.staged_tweets(spark, sf_dir))
+    tables["user_hashtag_segments"] = segments.segmented(tables["user_hashtag_counts"], "user_id", "hashtag")
+    tables["hashtag_user_segments"] = segments.segmented(tables["hashtag_user_counts"], "hashtag", "user_name")
     ans = requests.answer_page_requests(request_df, tables).cache()
     per = {r["request_id"]: r["n"] for r in ans.groupBy("request_id").agg(F.count("*").alias("n")).collect()}
     assert per.get(4) == 7
@@ -92,10 +95,11 @@ def test_list_answers_number_every_use(spark):
         "top_hashtags": spark.createDataFrame([], ranking),
         "daily_top_hashtags": spark.createDataFrame([], f"day date, {ranking}"),
         "hashtag_counts": spark.createDataFrame([("t", 6)], "hashtag string, n_uses bigint"),
-        "user_hashtag_counts": spark.createDataFrame(
-            [("7", "b", 1), ("7", "a", 2), ("7", "Z", 1), ("9", "a", 4)], "user_id string, hashtag string, n_uses bigint"),
-        "hashtag_user_counts": spark.createDataFrame(
-            [("t", "", 3), ("t", "Bo", 2), ("t", "Al", 1)], "hashtag string, user_name string, n_uses bigint"),
+        # Segments of two items, so the lists take several.
+        "user_hashtag_segments": segments.segmented(spark.createDataFrame(
+            [("7", "b", 1), ("7", "a", 2), ("7", "Z", 1), ("9", "a", 4)], "user_id string, hashtag string, n_uses bigint"), "user_id", "hashtag", 2),
+        "hashtag_user_segments": segments.segmented(spark.createDataFrame(
+            [("t", "", 3), ("t", "Bo", 2), ("t", "Al", 1)], "hashtag string, user_name string, n_uses bigint"), "hashtag", "user_name", 2),
     }
     tags = [(0, "Z"), (1, "a"), (2, "a"), (3, "b")]
     assert rows(requests.answer_page_requests(asked, tables)) == sorted(

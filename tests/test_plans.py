@@ -18,6 +18,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _run_steps(df) -> str:
+    """The compiled steps of the plan that was run, in which reused exchanges have none."""
+    df.collect()
+    return "\n".join(line for line in _plan(df).splitlines() if "*(" in line)
+
+
 def _computed(spark, sf_dir, name):
     """A job's result as computed from the lines, before it is stored."""
     tweets = jobs.tweets(spark, sf_dir)
@@ -34,8 +40,9 @@ def no_cached_plans(spark):
 @pytest.mark.parametrize("name", ["ingest_tweets", "user_activity", "hashtag_users", "daily_top_hashtags",
                                   "top_hashtags", "hashtag_cooccurrence", "dedup_tweets"])
 def test_one_parse_and_no_python(spark, sf_dir, name):
-    plan = _plan(_computed(spark, sf_dir, name))
-    assert plan.count("parseJson") == 1
+    result = _computed(spark, sf_dir, name)
+    assert _run_steps(result).count("parseJson") == 1
+    plan = _plan(result)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
