@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tagloom.functions.days import as_date
 from tagloom.functions.tweet_json import BAD_TYPE, NO_USER, is_text_or_number, parse_records
 from tagloom.schemas import TWEET_COLUMNS
-from tagloom.sources.lines import day_range, file_day, require_days, select_days
+from tagloom.session import stored
+from tagloom.sources.lines import day_range, file_day, read_placed_lines, require_days, select_days
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -90,6 +92,26 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def locate_bad_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of raw daily files that ingest drops, with its number in its file.
+
+    ``file_line`` counts all lines from 1; a line ends at LF, CR or CRLF. Files are read in
+    splits of any size. What is kept of a good line is only its place, so that lines
+    can be counted for each split; a file's earlier splits then tell where one begins.
+    """
+    read = read_placed_lines(spark, paths)
+    parsed = parse_records(read.withColumn("day", file_day(F.col("file_name"))), "line")
+    reason = F.col("rec.reason")
+    placed = stored(parsed.select(
+        "file_path", "file_name", "split", "place", reason.alias("reason"), F.when(reason.isNotNull(), F.col("line")).alias("line"),
+    ), "placed-lines")
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    begins = placed.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n_lines")).select(
+        "file_path", "split", (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return placed.where("reason IS NOT NULL").join(begins, ["file_path", "split"]).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("file_line"), "line", "reason")
+
+
 def ingest_file_report(lines: DataFrame) -> DataFrame:
     """Per daily file: lines read, tweets kept, lines dropped, tweets with
     hashtags and distinct tweet ids among the kept rows."""

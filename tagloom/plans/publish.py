@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from tagloom.operators import ingest as ing
 from tagloom.operators import merges, segments
 from tagloom.operators.rankings import daily_top_hashtags, top_hashtags
 from tagloom.plans import store
+from tagloom.plans.journal import Journal, input_digest
 from tagloom.schemas import PUBLISHED, RANKING_DEPTH
 
 # Independent table writes submitted at once.
@@ -57,30 +58,48 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
     }
 
 
-def _stage(tables: dict[str, DataFrame], root: str) -> dict[str, list[str]]:
+def _stage(
+    tables: dict[str, DataFrame], root: str, journal: Journal | None = None, starting: Callable[[str], None] | None = None
+) -> dict[str, list[str]]:
     """Write independent tables as concurrent Spark jobs, so that the tasks of
-    several small jobs fill the cluster together. The first failure is raised."""
+    several small jobs fill the cluster together. The first failure is raised.
+    Tables that the journal has are left as they are."""
+    def stage(name: str, df: DataFrame) -> list[str]:
+        if journal and name in journal.finished:
+            return journal.finished[name]
+        if starting:
+            starting(name)
+        folders = store.stage_table(df, root, name)
+        if journal:
+            journal.note(name, folders)
+        return folders
+
     with ThreadPoolExecutor(max_workers=_CONCURRENT_WRITES) as pool:
-        staged = {name: pool.submit(store.stage_table, df, root, name) for name, df in tables.items()}
+        staged = {name: pool.submit(stage, name, df) for name, df in tables.items()}
         return {name: folders.result() for name, folders in staged.items()}
 
 
-def _stage_results(spark: SparkSession, tweets: DataFrame, root: str, k: int) -> dict[str, list[str]]:
+def _stage_results(
+    spark: SparkSession, tweets: DataFrame, root: str, k: int,
+    journal: Journal | None = None, starting: Callable[[str], None] | None = None,
+) -> dict[str, list[str]]:
     """Write all result tables. Totals, rankings and lists are derived from the
     written counts instead of counting the tweets again."""
     tables = result_tables(tweets, k)
     for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags", *store.LISTS):
         del tables[name]
-    staged = _stage(tables, root)
+    staged = _stage(tables, root, journal, starting)
     daily = store.read_folders(spark, root, "daily_hashtag_counts", staged["daily_hashtag_counts"])
-    staged |= _stage(
-        {"hashtag_counts": merges.hashtag_totals_from_daily(daily), "daily_top_hashtags": daily_top_hashtags(daily, k)}, root
-    )
-    return staged | _stage_from_counts(spark, root, staged, k)
+    staged |= _stage({"hashtag_counts": merges.hashtag_totals_from_daily(daily)}, root, journal, starting)
+    return staged | _stage_from_counts(
+        spark, root, staged, k, {"daily_top_hashtags": daily_top_hashtags(daily, k)}, journal, starting)
 
 
-def _stage_from_counts(spark: SparkSession, root: str, staged: dict[str, list[str]], k: int) -> dict[str, list[str]]:
-    """The overall ranking and the lists, from the written counts."""
+def _stage_from_counts(
+    spark: SparkSession, root: str, staged: dict[str, list[str]], k: int, others: dict[str, DataFrame] | None = None,
+    journal: Journal | None = None, starting: Callable[[str], None] | None = None,
+) -> dict[str, list[str]]:
+    """The overall ranking and the lists, from the written counts, along with other tables."""
     totals, by_user, by_name = (
         store.read_folders(spark, root, name, staged[name])
         for name in ("hashtag_counts", "user_hashtag_counts", "hashtag_user_counts")
@@ -89,7 +108,7 @@ def _stage_from_counts(spark: SparkSession, root: str, staged: dict[str, list[st
         "top_hashtags": top_hashtags(totals.select("hashtag", "n_uses"), k),
         "user_hashtag_segments": segments.segmented(by_user, "user_id", "hashtag"),
         "hashtag_user_segments": segments.segmented(by_name, "hashtag", "user_name"),
-    }, root)
+    } | (others or {}), root, journal, starting)
 
 
 def _stage_lines(spark: SparkSession, lines: DataFrame, root: str) -> dict[str, list[str]]:
@@ -115,14 +134,30 @@ def ingest_to_tables(spark: SparkSession, lines: DataFrame, root: str) -> None:
     store.publish_folders(spark, root, _stage_lines(spark, lines, root), dropped=("days",))
 
 
-def publish_all(spark: SparkSession, lines: DataFrame, root: str, k: int = RANKING_DEPTH) -> DataFrame:
+def publish_all(
+    spark: SparkSession, lines: DataFrame, root: str, k: int = RANKING_DEPTH,
+    resumable: bool = False, starting: Callable[[str], None] | None = None,
+) -> DataFrame:
     """Ingest ``lines`` once and replace all tables under ``root`` together.
 
+    A ``resumable`` publish keeps a journal of its finished tables. If it stops, the next
+    resumable one over the same lines goes on from there; if a line has changed, all are
+    made anew. The comparison costs one more read of the lines, without parsing them.
+    ``starting`` is called with the name of each table before it is written.
+
     Returns ``(table_name, n_rows)`` for the six tables.
     """
-    staged = _stage_lines(spark, lines, root)
+    journal = Journal(spark, root, input_digest(lines, k)) if resumable else None
+    staged = {name: journal.finished[name] for name in ("tweets", "quarantine") if journal and name in journal.finished}
+    if len(staged) < 2:
+        staged = _stage_lines(spark, lines, root)
+        if journal:
+            for name, folders in staged.items():
+                journal.note(name, folders)
     tweets = store.read_folders(spark, root, "tweets", staged["tweets"])
-    store.publish_folders(spark, root, staged | _stage_results(spark, tweets, root, k))
+    store.publish_folders(spark, root, staged | _stage_results(spark, tweets, root, k, journal, starting))
+    if journal:
+        journal.close()
     return published_sizes(spark, root)
 
 

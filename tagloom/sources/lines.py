@@ -29,8 +29,8 @@ def read_daily_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of raw daily NDJSON files, one row per physical line.
 
     The file name comes from the scan's file metadata, so the day never depends
-    on the record content. Line numbers are not recoverable from a split text
-    scan and are left null.
+    on the record content. Line numbers are left null, since a split does not know how
+    many lines come before it; ``read_placed_lines`` gives what they can be told from.
     """
     raw = spark.read.text(paths)
     return raw.select(
@@ -40,6 +40,20 @@ def read_daily_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def read_placed_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of raw daily files with where they were read: ``file_path``, ``file_name``, the
+    ``split`` of the file as the byte it begins at, a ``place`` and the ``line``.
+
+    Places ascend by one from line to line of a split, but begin anywhere. They hold for
+    one run of the scan, so store them before reading them twice.
+    """
+    return spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_days(spark: SparkSession, folder: str, days: Iterable[dt.date]) -> DataFrame:
     """Lines of the raw daily files of the given days in ``folder``.
 

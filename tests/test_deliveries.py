@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 
@@ -92,3 +93,57 @@ def test_jobs_read_daily_files_and_stored_tweets(spark, scratch):
     assert rows(jobs.user_activity(spark, scratch + "/stored")) == expected
     with pytest.raises(Exception, match="tweet_03_03_2020"):
         read_days(spark, scratch, [dt.date(2020, 3, 3)])
+
+
+def test_a_stopped_publish_is_continued(spark, scratch):
+    publish.publish_all(spark, lines_df(spark, FILES), scratch)
+    before = _all(spark, scratch)
+    new = {DAY1: FILES[DAY1], DAY3: [post(9, 9, "z", "c"), "damaged"]}
+    publish.publish_all(spark, lines_df(spark, new), scratch + "/right")
+    started = []
+
+    def stop_at(*names):
+        def starting(name):
+            started.append(name)
+            if name in names:
+                raise RuntimeError(name)
+        return starting
+
+    def run(files, *names):
+        started.clear()
+        publish.publish_all(spark, lines_df(spark, files), scratch, resumable=True, starting=stop_at(*names))
+
+    with pytest.raises(RuntimeError):
+        run(new, "top_hashtags", "daily_top_hashtags")
+    assert _all(spark, scratch) == before
+    with pytest.raises(RuntimeError):
+        run(new, "daily_top_hashtags")
+    assert sorted(started) == ["daily_top_hashtags", "top_hashtags"]
+    # Other lines reuse nothing, and leave the stopped run as it is.
+    run(FILES)
+    assert len(started) == 11 and _all(spark, scratch) == before
+    run(new)
+    assert started == ["daily_top_hashtags"]
+    assert _all(spark, scratch) == _all(spark, scratch + "/right")
+    run(new)  # a finished run is not continued
+    assert len(started) == 11
+
+
+@pytest.mark.parametrize("split_bytes", ["100", "128m"])
+def test_bad_lines_are_numbered_in_their_file(spark, scratch, split_bytes):
+    good = post(1, 7, "x", "a")
+    texts = {DAY1: f"{good}\nbad 1\r\n\r{good}\rbad 2\n\n" + f"{good}\n" * 40 + "bad 3", DAY2: "bad 1\n" * 30, DAY3: ""}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            out.write(text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        found = rows(ingest.locate_bad_lines(spark, scratch + "/*.nljson"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = []
+    for name, text in texts.items():
+        lines = re.split("\r\n|\r|\n", text)
+        want += [(name, i, line, "unparsed" if line else "blank") for i, line in enumerate(lines, 1)
+                 if line != good and (line or i < len(lines))]
+    assert found == sorted(want, key=repr)
