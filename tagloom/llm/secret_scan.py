@@ -79,30 +79,37 @@ def _distinct_per_value(uses: DataFrame, what: str) -> DataFrame:
 def _candidates(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """The leftmost non-overlapping matches of one kind whose secret is long enough.
 
-    The pieces between matches give the places: a match starts where everything
-    before it ends.
+    The pieces between matches give the places: a match ends where all pieces and
+    matches up to it do.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     secrets = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     steps = F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("match"), secrets.alias("secret"))
-    place = lambda start, step: F.struct(
-        start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-        (start + F.length(step["match"])).alias("stop"), F.xxhash64(step["secret"]).alias("value_hash"),
-    )
-    nothing = F.array().cast("array<struct<start:bigint,rank:int,kind:string,stop:bigint,value_hash:bigint>>")
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + F.length(step["gap"])
+    def place(step: Column, stop: Column) -> Column:
         good = F.length(step["secret"]) >= least
         if kind == OPAQUE[0]:
             good &= step["secret"].rlike(MIXED)
-        return F.struct(
-            (start + F.coalesce(F.length(step["match"]), F.lit(0))).alias("at"),
-            F.when(good, F.concat(state["found"], F.array(place(start, step)))).otherwise(state["found"]).alias("found"),
-        )
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda s: s["found"])).otherwise(nothing)
+        return F.when(good, F.struct(
+            (stop - F.length(step["match"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+            stop.alias("stop"), F.xxhash64(step["secret"]).alias("value_hash"),
+        ))
+
+    def places(steps: Column) -> Column:
+        lengths = F.transform(steps, lambda s: (F.length(s["gap"]) + F.coalesce(F.length(s["match"]), F.lit(0))).cast("bigint"))
+        return F.filter(F.zip_with(steps, running_totals(lengths), place), lambda p: p.isNotNull())
+
+    # Within an array, the pieces are made once and then used twice.
+    found = F.flatten(F.transform(F.array(steps), places))
+    return F.when(text.rlike(pattern), found).otherwise(F.array())
+
+
+def running_totals(lengths: Column) -> Column:
+    """Each number plus all before it. Sums of one number become sums of two, of four and
+    so on, so a long array is gone through a few times rather than copied at every entry."""
+    spans = F.filter(F.array(*[F.lit(1 << i) for i in range(31)]), lambda span: span < F.size(lengths))
+    return F.aggregate(spans, lengths, lambda sums, span: F.transform(
+        sums, lambda total, i: total + F.when(i >= span, F.get(sums, i - span)).otherwise(F.lit(0))))
 
 
 def span_text(found: Column, keep=lambda place: F.lit(True)) -> Column:

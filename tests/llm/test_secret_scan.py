@@ -1,4 +1,5 @@
 import re
+import time
 
 from tagloom.llm import secret_scan
 from pyspark.sql import functions as F
@@ -32,6 +33,16 @@ def test_base_spans_match_plain_search(spark):
     assert secret_scan.scan_secrets(df.limit(0), "doc_id", "text", "found", "row").count() == 0
 
 
+def test_hundreds_of_thousands_of_matches_in_one_text(spark):
+    text = " ".join(f"{'é' * (i % 3)}token={i:012d}" for i in range(200_000))
+    df = spark.createDataFrame([(1, text, "r", "o")], "doc_id long, text string, repo string, owner string")
+    start = time.monotonic()
+    spans = secret_scan.span_text(F.col("found"), lambda p: p["kind"] != "opaque")
+    found = secret_scan.scan_secrets(df, "doc_id", "text", "repo", "owner").select(spans.alias("spans")).first()
+    assert found.spans == brute_force(text)
+    assert time.monotonic() - start < 120
+
+
 def test_copied_values_are_shared(spark):
     own, copied, opaque = "token=ownerOnlyValue1", "token=copiedExample12", "Ab1" * 10
     rows = [(i, f"{copied} {opaque if i < 2 else ''}", f"r{i}", f"o{i}") for i in range(5)]
