@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.staging import stored
+from tagloom.session import stored
 
 
 def drop_boilerplate(
@@ -45,7 +45,7 @@ def drop_boilerplate(
 def boilerplate_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFrame:
     """``(site, boilerplate)``: the line hashes of each site of ``rows(site, text)``
     that has any."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split("text", "\n"), lambda line: bare(line) != "")
     # The null entry stands for the text itself, so one pass counts both.
     entries = F.concat(F.array_distinct(F.transform(lines, line_hash)), F.array(F.lit(None).cast("bigint")))
     texts = (
@@ -65,13 +65,18 @@ def boilerplate_lines(rows: DataFrame, ratio: float, min_pages: int) -> DataFram
     )
 
 
+def bare(line: Column) -> Column:
+    """A line without the ASCII white space around it."""
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(bare(line))
 
 
 def _without(text: Column, boilerplate: Column) -> Column:
     kept = F.array_join(
-        F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(boilerplate, line_hash(line)) | (F.trim(line) == "")),
+        F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(boilerplate, line_hash(line)) | (bare(line) == "")),
         "\n",
     )
     return F.when(boilerplate.isNotNull(), kept).otherwise(text)

@@ -5,23 +5,26 @@ from pyspark.sql import functions as F
 from tagloom.llm import line_dedup
 
 
+WHITE = " \t\r\x0b\x0c"
+
+
 def brute_force(rows, ratio, min_pages):
     pages, counts = Counter(), Counter()
     for site, text in {r for r in rows if r[1] is not None}:
         pages[site] += 1
-        counts.update({(site, x.strip(" ")) for x in text.split("\n") if x.strip(" ")})
+        counts.update({(site, x.strip(WHITE)) for x in text.split("\n") if x.strip(WHITE)})
     out = []
     for site, text in rows:
         if site is not None and text is not None:
-            text = "\n".join(x for x in text.split("\n") if not x.strip(" ") or not (
-                counts[site, x.strip(" ")] >= min_pages and counts[site, x.strip(" ")] > ratio * pages[site]))
+            text = "\n".join(x for x in text.split("\n") if not x.strip(WHITE) or not (
+                counts[site, x.strip(WHITE)] >= min_pages and counts[site, x.strip(WHITE)] > ratio * pages[site]))
         out.append((site, text))
     return sorted(out, key=repr)
 
 
 def test_matches_brute_force(spark):
     rows = [("a", f"Menu\n text of page {i}, which is long\n\nFooter " + ("x" if i % 3 else "")) for i in range(30)]
-    rows += [("b", "Menu\nsomething else\r"), ("b", ""), ("b", None), (None, "Menu\nmore"), ("a", "Menu"), ("a", "Menu")]
+    rows += [("b", "Menu\nsomething else\r"), ("b", ""), ("b", None), (None, "Menu\nmore"), ("a", "Menu"), ("a", "Menu"), ("a", "Menu\t\r\n\rMenu\n\t\r\nnew")]
     rows += [("a", "Menu\nMenu\n" + "long " * 5000)]
     # Clashing names: the operator uses these itself.
     df = spark.createDataFrame(rows, "site string, text string").withColumn("line", F.lit(1)).withColumn("page", F.lit("p"))
