@@ -1,9 +1,9 @@
 """Strict, single-pass reading of one raw line as a post record.
 
-A line is wrapped as ``[line]`` and parsed once into a variant. The wrapper
-turns "exactly one complete JSON value" into "an array of exactly one element":
-trailing junk or a second value makes the wrapped text invalid or longer, which
-a plain parse would silently ignore. Everything else (kinds of fields, texts,
+A line is wrapped as ``[[line],hash]`` and parsed once into a variant. Only a line that
+is exactly one complete JSON value leaves an array of one element followed by the
+line's hash; trailing junk or a second value, which a plain parse would silently
+ignore, makes the wrapped text invalid or longer. Everything else (kinds of fields, texts,
 hashtags) is read from that single variant, so no line is parsed twice.
 """
 
