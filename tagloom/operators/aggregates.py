@@ -33,11 +33,20 @@ def user_activity(tweets: DataFrame) -> DataFrame:
     Tweets are first counted per (user, day, name) with a hash aggregate, so
     the sort-based maximum over a string only sees those few distinct triples.
     """
-    per_day_name = tweets.groupBy("user_id", "day", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    return user_activity_from_names(daily_user_names(tweets))
+
+
+def daily_user_names(tweets: DataFrame) -> DataFrame:
+    """Tweets per file day, user and display name."""
+    return tweets.groupBy("day", "user_id", "user_name").agg(F.count(F.lit(1)).alias("n_tweets"))
+
+
+def user_activity_from_names(daily_user_names: DataFrame) -> DataFrame:
+    """``user_activity`` from its counts by day and name."""
     latest = F.max(F.struct("day", "user_name"))
     return (
-        per_day_name.groupBy("user_id")
-        .agg(latest.alias("latest"), F.sum("n").cast("bigint").alias("n_tweets"))
+        daily_user_names.groupBy("user_id")
+        .agg(latest.alias("latest"), F.sum("n_tweets").cast("bigint").alias("n_tweets"))
         .select(
             "user_id",
             F.col("latest.user_name").alias("user_name"),

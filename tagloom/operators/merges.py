@@ -81,3 +81,12 @@ def merge_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Long-form occurrence counts add per key, whatever its columns."""
     keys = [c for c in stored.columns if c != "n_uses"]
     return stored.unionByName(new).groupBy(*keys).agg(F.sum("n_uses").cast("bigint").alias("n_uses"))
+
+
+def replace_counts(stored: DataFrame, before: DataFrame, after: DataFrame, count: str = "n_uses") -> DataFrame:
+    """Stored counts without those of ``before`` and with those of ``after``. Keys that
+    nothing is left of go. What ``before`` holds must once have been counted."""
+    keys = [c for c in stored.columns if c != count]
+    changes = after.select(*keys, count).unionByName(before.select(*keys, (-F.col(count)).alias(count)))
+    totals = stored.unionByName(changes).groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+    return totals.where(F.col(count) != 0)

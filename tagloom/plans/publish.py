@@ -5,9 +5,11 @@ the quarantined lines; every table is computed from the tweets in it. A run's
 tables become visible together, once all of them are written (see ``store``).
 
 Besides the six tables a published state keeps the full hashtag counts by day, by
-user and by author name, their totals, and the list of included ``days``, so a new
-day is added to complete counts, and only once. Lists are built from the counts in
-segments, which lookups read, and are never taken apart again.
+user and by author name, their totals, the users' names by day, and the list of
+included ``days``, so a new day is added to complete counts, and only once. A day
+that changes later is taken out of the counts and added anew, without a look at the
+tweets of other days. Lists are built from the counts in segments, which lookups
+read, and are never taken apart again.
 """
 
 from __future__ import annotations
@@ -54,6 +56,7 @@ def result_tables(tweets: DataFrame, k: int = RANKING_DEPTH) -> dict[str, DataFr
         "daily_hashtag_counts": daily,
         "user_hashtag_counts": agg.user_hashtag_counts(occurrences),
         "hashtag_user_counts": agg.hashtag_user_counts(occurrences),
+        "daily_user_names": agg.daily_user_names(tweets),
         "days": tweets.groupBy("day").agg(F.count(F.lit(1)).alias("n_tweets")),
     }
 
@@ -86,15 +89,21 @@ def _stage_results(
     """Write all result tables. Totals, rankings and lists are derived from the
     written counts instead of counting the tweets again."""
     tables = result_tables(tweets, k)
-    for name in ("hashtag_counts", "top_hashtags", "daily_top_hashtags", *store.LISTS):
+    for name in ("user_activity", "hashtag_counts", "top_hashtags", "daily_top_hashtags", *store.LISTS):
         del tables[name]
     staged = _stage(tables, root, journal, starting)
     daily = store.read_folders(spark, root, "daily_hashtag_counts", staged["daily_hashtag_counts"])
-    staged |= _stage({"hashtag_counts": merges.hashtag_totals_from_daily(daily)}, root, journal, starting)
+    staged |= _stage(_totals_from_days(spark, root, staged), root, journal, starting)
     return staged | _stage_from_counts(
         spark, root, staged, k, {"daily_top_hashtags": daily_top_hashtags(daily, k)}, journal, starting)
 
 
+def _totals_from_days(spark: SparkSession, root: str, staged: dict[str, list[str]]) -> dict[str, DataFrame]:
+    """The totals that also say what was last: they are made from all days' counts."""
+    daily, names = (store.read_folders(spark, root, name, staged[name]) for name in ("daily_hashtag_counts", "daily_user_names"))
+    return {"hashtag_counts": merges.hashtag_totals_from_daily(daily), "user_activity": agg.user_activity_from_names(names)}
+
+
 def _stage_from_counts(
     spark: SparkSession, root: str, staged: dict[str, list[str]], k: int, others: dict[str, DataFrame] | None = None,
     journal: Journal | None = None, starting: Callable[[str], None] | None = None,
@@ -221,40 +230,67 @@ def incremental_publish_day(spark: SparkSession, root: str, new_lines: DataFrame
 def republish_day(spark: SparkSession, root: str, day: dt.date, lines: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
     """Replace one published day by the lines of its corrected file.
 
-    Names, last days and lists cannot be subtracted, so the tables are computed
-    again from the stored tweets, with the other days' raw files left unread.
-    Applying a correction twice changes nothing. Raises ``ValueError`` for a day
-    never published or lines of another day.
+    Of the other days neither raw files nor tweets are read. Applying a correction
+    twice changes nothing. Raises ``ValueError`` for a day never published or lines
+    of another day.
     """
     if day not in _included_days(spark, root):
         raise ValueError(f"day {day} was never published")
-    _, current = store.current_folders(spark, root)
     staged = _stage_lines(spark, lines, root)
-    suffix = f"/day={day}"
-    if any(not folder.endswith(suffix) for folders in staged.values() for folder in folders):
+    if any(not folder.endswith(f"/day={day}") for folders in staged.values() for folder in folders):
         raise ValueError(f"the corrected file holds lines of other days than {day}")
-    for name, folders in staged.items():
-        staged[name] = [folder for folder in current[name] if not folder.endswith(suffix)] + folders
-    tweets = store.read_folders(spark, root, "tweets", staged["tweets"])
-    store.publish_folders(spark, root, staged | _stage_results(spark, tweets, root, k))
+    _replace_days(spark, root, [day], staged, k)
     return published_sizes(spark, root)
 
 
+def _replace_days(spark: SparkSession, root: str, days: list[dt.date], staged: dict[str, list[str]], k: int) -> None:
+    """Publish the ``staged`` tweets (and dropped lines) of ``days`` in place of the stored ones.
+
+    Plain counts lose what the old tweets of these days added and gain what the new ones
+    do. Names and last days cannot be subtracted; they come from the counts of all days.
+    """
+    _, current = store.current_folders(spark, root)
+    changed = tuple(f"/day={day}" for day in days)
+    replaced = [folder for folder in current["tweets"] if folder.endswith(changed)]
+    before, after = (
+        result_tables(store.read_folders(spark, root, "tweets", folders), k) for folders in (replaced, staged["tweets"])
+    )
+    by_day = staged | _stage({name: after[name] for name in store.BY_DAY}, root)
+    written = {
+        name: [folder for folder in current[name] if not folder.endswith(changed)] + folders for name, folders in by_day.items()
+    }
+    counted = {"language_activity": "n_tweets", "user_hashtag_counts": "n_uses", "hashtag_user_counts": "n_uses", "days": "n_tweets"}
+    stored = store.read_tables(spark, root, counted)
+    written |= _stage({
+        name: merges.replace_counts(stored[name], before[name], after[name], count) for name, count in counted.items()
+    } | _totals_from_days(spark, root, written), root)
+    store.publish_folders(spark, root, written | _stage_from_counts(spark, root, written, k))
+
+
 def remove_tweets(spark: SparkSession, root: str, tweet_ids: DataFrame, k: int = RANKING_DEPTH) -> DataFrame:
     """Remove every copy of the tweets named in ``tweet_ids`` from the stored
     tweets and from all result tables; returns the tweets that stay.
 
-    Tweets without an id always stay.
+    Tweets without an id always stay. Only days that lose a tweet are written again. Where
+    the result tables may cover different days, all are made anew.
     """
     named = tweet_ids.select("tweet_id").where(F.col("tweet_id") != F.lit("")).distinct()
     folder = store.new_folder("ingest") + "/valid=true"
     path = os.path.join(root, folder)
-    store.read_table(spark, root, "tweets").join(named, "tweet_id", "left_anti").hint("rebalance", "day").write.partitionBy(
+    tweets = store.read_table(spark, root, "tweets")
+    days = [r["day"] for r in tweets.join(named, "tweet_id", "left_semi").select("day").distinct().collect()]
+    tweets.where(F.col("day").isin(days)).join(named, "tweet_id", "left_anti").hint("rebalance", "day").write.partitionBy(
         "day"
     ).parquet(path)
-    folders = store.day_folders(spark.read.schema("day date").parquet(path), folder)
-    tweets = store.read_folders(spark, root, "tweets", folders)
-    store.publish_folders(spark, root, {"tweets": folders} | _stage_results(spark, tweets, root, k))
+    staged = {"tweets": store.day_folders(spark.read.schema("day date").parquet(path), folder)}
+    _, current = store.current_folders(spark, root)
+    if "days" in current:
+        _replace_days(spark, root, days, staged, k)
+    else:
+        changed = tuple(f"/day={day}" for day in days)
+        staged["tweets"] += [kept for kept in current["tweets"] if not kept.endswith(changed)]
+        left = store.read_folders(spark, root, "tweets", staged["tweets"])
+        store.publish_folders(spark, root, staged | _stage_results(spark, left, root, k))
     return store.read_table(spark, root, "tweets")
 
 

@@ -29,6 +29,7 @@ SCHEMAS = {
     "hashtag_user_segments": f"hashtag string, {_SEGMENT}",
     "user_hashtag_counts": "user_id string, hashtag string, n_uses bigint",
     "hashtag_user_counts": "hashtag string, user_name string, n_uses bigint",
+    "daily_user_names": "day date, user_id string, user_name string, n_tweets bigint",
     "days": "day date, n_tweets bigint",
     "tweets": "tweet_id string, day date, lang string, user_id string, user_name string, hashtags array<string>",
     "quarantine": "file_name string, line_no bigint, line string, reason string",
@@ -47,9 +48,10 @@ SORT = {
     "daily_hashtag_counts": ["day", "hashtag"],
     "user_hashtag_counts": ["user_id", "hashtag"],
     "hashtag_user_counts": ["hashtag", "user_name"],
+    "daily_user_names": ["day", "user_id", "user_name"],
     "days": ["day"],
 }
-BY_DAY = {"daily_top_hashtags", "daily_hashtag_counts"}
+BY_DAY = {"daily_top_hashtags", "daily_hashtag_counts", "daily_user_names"}
 
 # Published lists are stored in segments and joined when they are read as tables.
 LISTS = {

@@ -68,6 +68,47 @@ def test_corrected_day_leaves_nothing_of_the_wrong_file(spark, scratch):
         publish.republish_day(spark, scratch + "/corrected", dt.date(2020, 3, 1), right)
 
 
+def _stored(spark, root):
+    """Everything that a published state keeps, its tweets included."""
+    return {name: rows(df) for name, df in store.read_tables(spark, root, [*store.SORT, "tweets"]).items()}
+
+
+def test_changed_days_equal_a_full_publish_without_other_days_tweets(spark, scratch, monkeypatch):
+    files = {
+        DAY1: [post(1, 7, "first", "a", "a", "b"), post(2, 8, "x", "c"), post(3, 9, "gone", "d")],
+        DAY2: [post(4, 7, "second", "a"), post(5, 8, "y", "c"), post(6, 5, None, "b")],
+        DAY3: [post(7, 7, "third", "a", "e")],
+    }
+    corrected = [post(8, 7, "2nd", "b", "b"), post(9, 6, "new", "a")]
+    publish.publish_all(spark, lines_df(spark, files), scratch + "/kept")
+    read, read_folders = set(), store.read_folders
+
+    def noting(spark, root, name, folders):
+        read.update(folder[-10:] for folder in folders if name == "tweets")
+        return read_folders(spark, root, name, folders)
+
+    monkeypatch.setattr(store, "read_folders", noting)
+    publish.republish_day(spark, scratch + "/kept", dt.date(2020, 3, 2), lines_df(spark, {DAY2: corrected}))
+    assert read == {"2020-03-02"}
+    publish.publish_all(spark, lines_df(spark, files | {DAY2: corrected}), scratch + "/full")
+    assert _stored(spark, scratch + "/kept") == _stored(spark, scratch + "/full")
+
+    # The third day loses its only tweet, the first one of three.
+    publish.remove_tweets(spark, scratch + "/kept", spark.createDataFrame([("7",), ("3",), ("404",)], "tweet_id string"))
+    left = {DAY1: files[DAY1][:2], DAY2: corrected}
+    publish.publish_all(spark, lines_df(spark, left), scratch + "/left")
+    assert _stored(spark, scratch + "/kept") == _stored(spark, scratch + "/left")
+
+
+def test_deleted_tweets_leave_tables_of_different_days(spark, scratch):
+    publish.publish_all(spark, lines_df(spark, FILES), scratch)
+    other = ingest.ingest_tweets(lines_df(spark, {DAY3: [post(4, 9, "z", "c")]}))
+    publish.publish_tables(spark, other, scratch, ["user_activity"])
+    publish.remove_tweets(spark, scratch, spark.createDataFrame([("3",)], "tweet_id string"))
+    publish.publish_all(spark, lines_df(spark, {DAY1: FILES[DAY1]}), scratch + "/left")
+    assert _stored(spark, scratch) == _stored(spark, scratch + "/left")
+
+
 def test_deleted_tweets_leave_every_table(spark, scratch):
     big = "1" * 50
     files = {DAY1: FILES[DAY1] + [post(int(big), 8, "x", "b"), post("", 8, "x")], DAY2: FILES[DAY2] + [post(1, 7, "old", "a")]}
@@ -121,12 +162,12 @@ def test_a_stopped_publish_is_continued(spark, scratch):
     assert sorted(started) == ["daily_top_hashtags", "top_hashtags"]
     # Other lines reuse nothing, and leave the stopped run as it is.
     run(FILES)
-    assert len(started) == 11 and _all(spark, scratch) == before
+    assert len(started) == 12 and _all(spark, scratch) == before
     run(new)
     assert started == ["daily_top_hashtags"]
     assert _all(spark, scratch) == _all(spark, scratch + "/right")
     run(new)  # a finished run is not continued
-    assert len(started) == 11
+    assert len(started) == 12
 
 
 @pytest.mark.parametrize("split_bytes", ["100", "128m"])
