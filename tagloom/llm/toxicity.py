@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted grammar of clauses.
 
-Small transducers label the words of a clause: insults, threats, whom they are
-aimed at, negation and reported speech. Composed, they score a clause as a
-whole: an insult counts differently where someone is addressed, where it is
-denied and where it is quoted. A text's score follows from its clauses.
+A lexicon labels words as insults, threats, people they may be aimed at, negations
+and verbs of speech. Three transducers then read the labels in order, each the
+output of the one before: what a negation reaches, what is reported, and what is
+aimed at someone. So "you are not a ..." denies an insult and "don't be shy, you
+..." does not. A text's score follows from the matches in its clauses.
 
 The stems of insults and all weights are learned from labelled documents; the
 short lists below only name function words and verbs.
@@ -29,11 +30,20 @@ THREATS = "kill hurt burn destroy beat stab shoot crush strangle töten umbringe
 TARGETS = "you your yourself u he she they him her them du dich dir ihr euch sie tu toi te vous ils elles tú ti usted ustedes ellos ellas"
 NEGATIONS = "not no never nobody isn't aren't don't won't nicht kein keine nie ne pas jamais aucun nunca jamás ningún"
 REPORTS = "said says say wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
-INSULT, THREAT, TARGET, NEGATION, REPORT, END = 1, 2, 4, 8, 16, 32
+
+# Labels of words, and the marks that transducers add to them.
+INSULT, THREAT, TARGET, NEGATION, REPORT, END, PAUSE, DENIED, REPORTED = (1 << bit for bit in range(9))
+MATCH = INSULT | THREAT
+# Features of a text; a match is held while it is open whether it is plain or aimed.
+PLAIN_INSULT, AIMED_INSULT, DENIED_INSULT, REPORTED_INSULT, AIMED_THREAT, INSULT_SHARE, N_FEATURES = range(7)
+HELD = N_FEATURES
+NEGATION_REACH, TARGET_REACH = 4, 6
+
 WORDS = {w: code for words, code in ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)) for w in words.split()}
 
 LETTERS = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:|]\W*$")
+CLAUSE_END = re.compile(r"[.!?;|]\W*$")
+CLAUSE_PAUSE = re.compile(r"[,:()\u2013\u2014-]\W*$")
 SHORTEST, LONGEST = 4, 10
 CACHED_WORDS = 400_000
 
@@ -59,42 +69,108 @@ class Labels(dict):
     def __missing__(self, written: str) -> int:
         found = LETTERS.search(written)
         word = found[0].lower() if found else ""
-        label = WORDS.get(word, 0) | (INSULT if self.stem(word) else 0) | (END if CLAUSE_END.search(written) else 0)
+        label = WORDS.get(word, 0) | (INSULT if self.stem(word) else 0)
+        label |= END if CLAUSE_END.search(written) else PAUSE if CLAUSE_PAUSE.search(written) else 0
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[written] = label
         return label
 
     def stem(self, word: str) -> str | None:
-        """The longest learned stem that the word begins with."""
+        """The longest learned stem that the word begins with; a short word must be one itself."""
+        if len(word) < SHORTEST:
+            return word if word in self.stems else None
         return next((word[:n] for n in range(min(len(word), LONGEST), SHORTEST - 1, -1) if word[:n] in self.stems), None)
 
+    def weight(self, written: str) -> float:
+        """The weight of a word that is labelled as an insult."""
+        return self.stems[self.stem(LETTERS.search(written)[0].lower())]
+
+
+def negate(reach: int, symbol: int) -> tuple[int, int]:
+    """Marks matches that a negation reaches: at most ``NEGATION_REACH`` words on, in the same part of a clause."""
+    marked = symbol | DENIED if reach and symbol & MATCH else symbol
+    reach = NEGATION_REACH if symbol & NEGATION else max(reach - 1, 0)
+    return 0 if symbol & (PAUSE | END) else reach, marked
+
+
+def report(reported: int, symbol: int) -> tuple[int, int]:
+    """Marks matches that follow a verb of speech in their clause."""
+    marked = symbol | REPORTED if reported and symbol & MATCH else symbol
+    return 0 if symbol & END else int(reported or symbol & REPORT > 0), marked
+
+
+def aim(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], tuple[int | None, int | None]]:
+    """Says what becomes of matches: ``(taken, released)``.
+
+    Denied and reported ones are taken as such. Others are held until someone they are
+    aimed at turns up, at most ``TARGET_REACH`` words before or after, and are then released
+    as aimed, or else as plain.
+    """
+    near, wait = state
+    taken = None
+    if symbol & MATCH:
+        taken = REPORTED_INSULT if symbol & REPORTED else DENIED_INSULT if symbol & DENIED else HELD
+    released = None
+    if wait or taken == HELD:
+        if near or symbol & TARGET:
+            released = AIMED_INSULT
+        elif symbol & END or (wait == 1 and taken != HELD):
+            released = PLAIN_INSULT
+    if symbol & END:
+        return (0, 0), (taken, released)
+    wait = 0 if released is not None else TARGET_REACH if taken == HELD else max(wait - 1, 0)
+    return (TARGET_REACH if symbol & TARGET else max(near - 1, 0), wait), (taken, released)
+
+
+class State(dict):
+    """A state of the composition of the three transducers: each reads what the one before
+    it writes. An arc, by the label of a word, is worked out when it is first taken."""
+
+    def __init__(self, parts: tuple = (0, 0, (0, 0)), known: dict | None = None):
+        super().__init__()
+        self.parts, self.known = parts, {parts: self} if known is None else known
+
+    def __missing__(self, label: int) -> tuple[State, int | None, int | None]:
+        symbol, parts = label, []
+        for transducer, part in zip((negate, report, aim), self.parts):
+            part, symbol = transducer(part, symbol)
+            parts.append(part)
+        parts = tuple(parts)
+        if parts not in self.known:
+            self.known[parts] = State(parts, self.known)
+        self[label] = (self.known[parts], *symbol)
+        return self[label]
+
 
-N_FEATURES = 6
+START = State()
 
 
 def clause_features(text: str | None, labels: Labels) -> np.ndarray:
-    """What the clauses of a text add up to: insults that stand plain, are aimed
-    at someone, denied or reported, threats, and insults for each word."""
+    """What the clauses of a text add up to: the weights of insults that stand plain, are
+    aimed at someone, denied or reported, the threats aimed at someone, and the weight of
+    insults for each hundred words."""
     words = (text or "").replace("\n", " . ").split()
     marks = [labels[w] for w in words]
     out = np.zeros(N_FEATURES)
-    if not any(m & (INSULT | THREAT) for m in marks):
+    if not any(m & MATCH for m in marks):
         return out
-    state, weight, threats = 0, 0.0, 0
+    state, held, threats = START, 0.0, 0
     for written, mark in zip(words + ["."], marks + [END]):
-        state |= mark
-        if mark & INSULT:
-            weight += labels.stems[labels.stem(LETTERS.search(written)[0].lower())]
-        threats += bool(mark & THREAT)
-        if mark & END:
-            kind = 3 if state & REPORT else 2 if state & NEGATION else 1 if state & TARGET else 0
-            out[kind] += weight
-            if threats and state & TARGET and not state & (REPORT | NEGATION):
-                out[4] += threats
-            state, weight, threats = 0, 0.0, 0
-    out[5] = 100 * out[:4].sum() / len(words)
-    out[:5] = np.log1p(out[:5])
+        state, taken, released = state[mark]
+        if taken is not None:
+            weight = labels.weight(written) if mark & INSULT else 0.0
+            if taken == HELD:
+                held += weight
+                threats += mark & THREAT > 0
+            else:
+                out[taken] += weight
+        if released is not None:
+            out[released] += held
+            out[AIMED_THREAT] += threats if released == AIMED_INSULT else 0
+            held, threats = 0.0, 0
+    out[INSULT_SHARE] = 100 * out[:AIMED_THREAT].sum() / len(words)
+    out[:INSULT_SHARE] = np.log1p(out[:INSULT_SHARE])
     return out
 
 
@@ -105,10 +181,11 @@ def learn_grammar(
     """A grammar learned from ``labels(doc_id, toxic)`` and the documents' texts.
 
     At most ``max_documents`` labelled documents are used, chosen by a hash of
-    their id. An insult stem is the shortest beginning of words that at least
-    ``least_documents`` of them have and of which the share of toxic ones is at
-    least ``purity``. Labels that are null are ignored; of several for one id,
-    the highest holds. With no toxic or no other documents to learn from, every
+    their id. An insult stem is the shortest beginning of words, of four letters or
+    more, that at least ``least_documents`` of them have and of which the share of
+    toxic ones is at least ``purity``; shorter words can be stems as a whole. Labels
+    that are null are ignored; of several for one id, the highest holds. A document
+    that is repeated counts as often as it is there. With no toxic or no other documents to learn from, every
     text scores the share of toxic labels, or 0.
     """
     shared_dir(docs.sparkSession)
@@ -125,7 +202,7 @@ def learn_grammar(
         sample.mapInArrow(_count_beginnings, "stem string, toxic bigint, clean bigint")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= least_documents) & (F.col("toxic") >= purity * (F.col("toxic") + F.col("clean"))))
-        .orderBy(F.desc("toxic"), "stem").limit(max_documents).collect()
+        .collect()  # words of the chosen documents only
     )
     pure = {r.stem: math.log((r.toxic + 0.5) / (r.clean + 0.5)) for r in found}
     stems = {s: w for s, w in pure.items() if not any(s[:n] in pure for n in range(SHORTEST, len(s)))}
@@ -140,7 +217,7 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             words = {w.lower() for w in LETTERS.findall(text or "")}
-            counts[toxic].update({w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)})
+            counts[toxic].update({w[:n] for w in words for n in range(min(len(w), SHORTEST), min(len(w), LONGEST) + 1)})
     clean, toxic = counts
     stems = list(toxic)
     yield pa.record_batch({"stem": pa.array(stems, pa.string()), "toxic": pa.array([toxic[s] for s in stems], pa.int64()),
