@@ -1,7 +1,9 @@
 """Spark must not take parsed tables for small ones and copy them to every task."""
 
+import datetime as dt
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import aggregates as agg
 from tagloom.operators import reports, segments
 from tagloom.operators import ingest as ing
+from tagloom.plans import requests, store
 from tagloom.sources.lines import read_line_table
 
 
@@ -50,3 +53,17 @@ def test_where_lists_begin_is_not_sent_to_every_task(spark, scratch):
     lists = segments.segmented(spark.read.parquet(path), "user_id", "hashtag")
     assert [r["items"] for r in lists.collect()] == [["a", "a", "b"]]
     assert "Broadcast" not in plan_of(lists)
+
+
+def test_requested_ranks_are_not_sent_to_every_task(spark):
+    day = dt.date(2020, 3, 1)
+    made = {name: spark.createDataFrame([], store.SCHEMAS[name]) for name in requests.ANSWERED_FROM}
+    made["top_hashtags"] = spark.createDataFrame([(i, f"t{i}", 9) for i in range(50)], store.SCHEMAS["top_hashtags"])
+    made["daily_top_hashtags"] = spark.createDataFrame([(day, i, f"t{i}", 9) for i in range(50)], store.SCHEMAS["daily_top_hashtags"])
+    asked = spark.createDataFrame(
+        [(1, requests.TOPK, None, None, None, "2"), (2, requests.TOPK_BY_DAY, None, None, "01", "3")],
+        "request_id bigint, route string, user_id string, hashtag string, day string, k string")
+    answers = requests.answer_page_requests(asked, made)
+    assert sorted((r["request_id"], r["position"]) for r in answers.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
+    assert re.search(r"BroadcastHashJoin \[rank#\w+\], \[rank#\w+\], Inner, BuildRight", plan_of(answers))
+    assert re.search(r"BroadcastHashJoin \[day#\w+, rank#\w+\], \[day#\w+, rank#\w+\], Inner, BuildRight", plan_of(answers))
