@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tagloom.operators import aggregates as agg
-from tagloom.operators import reports, segments
+from tagloom.operators import graph, reports, segments
 from tagloom.operators import ingest as ing
 from tagloom.plans import requests, store
 from tagloom.sources.lines import read_line_table
@@ -67,3 +67,11 @@ def test_requested_ranks_are_not_sent_to_every_task(spark):
     assert sorted((r["request_id"], r["position"]) for r in answers.collect()) == [(1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
     assert re.search(r"BroadcastHashJoin \[rank#\w+\], \[rank#\w+\], Inner, BuildRight", plan_of(answers))
     assert re.search(r"BroadcastHashJoin \[day#\w+, rank#\w+\], \[day#\w+, rank#\w+\], Inner, BuildRight", plan_of(answers))
+
+
+def test_a_round_of_pagerank_broadcasts_no_scores(spark):
+    scores = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "node string, score double")
+    transitions = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, p double")
+    after = graph._next_scores(scores, transitions, scores.select("node"), 0.075, 0.85)
+    assert {tuple(r) for r in after.collect()} == {("a", 0.5), ("b", 0.5)}
+    assert "SortMergeJoin" in plan_of(after) and "Broadcast" not in plan_of(after)
